@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
+
+    Beyond that bound the frame is returned unhinted and the planner (with AQE)
+    picks a shuffle join. The check runs a count, so use it on small reference
+    tables such as catalogs, not on facts.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
