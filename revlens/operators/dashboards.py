@@ -195,8 +195,17 @@ def active_users(activity: DataFrame) -> DataFrame:
     +1/-1 events, summed per day and accumulated over the day series, so the cost
     is one pass over user-days, not user-days x 30.
     """
-    user_days = (activity.where(F.col("user_id").isNotNull())
-                 .select("user_id", F.to_date(F.col("ts")).alias("day")).distinct())
+    return active_users_from_days(user_days(activity))
+
+
+def user_days(activity: DataFrame) -> DataFrame:
+    """Distinct (user, calendar day of ``ts``) pairs of events with a user."""
+    return (activity.where(F.col("user_id").isNotNull())
+            .select("user_id", F.to_date(F.col("ts")).alias("day")).distinct())
+
+
+def active_users_from_days(user_days: DataFrame) -> DataFrame:
+    """``active_users`` from distinct (user_id, day) pairs."""
     nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
     spans = user_days.select("day", nxt.alias("next_day"))
     events = []
