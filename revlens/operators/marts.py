@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import month_start, months_between_starts
+from revlens.functions.money import div0
 from revlens.functions.versions import latest_by_key
 from revlens.operators.staging import ACCOUNT_COLUMNS
 
@@ -164,10 +165,7 @@ def _active_months(start: Column, end: Column, spine_start: dt.date, as_of: dt.d
 
 def monthly_amount(total: Column, term_months: Column) -> Column:
     """Value divided by the term, rounded half up to 6 places; 0 for a zero term; null stays null."""
-    exact = F.try_divide(total, term_months.cast("decimal(10,0)"))
-    return (F.when(total.isNull(), F.lit(None))
-            .when(term_months == 0, F.lit(0))
-            .otherwise(F.round(exact, 6))).cast("decimal(18,6)")
+    return F.round(div0(total, term_months.cast("decimal(10,0)")), 6).cast("decimal(18,6)")
 
 
 CONTRACT_MONTH_COLUMNS = ["contract_id", "arr_month", "account_id", "contract_name", "contract_status",
