@@ -8,6 +8,12 @@ which numbers rows in partition order. A table with one row per partition
 (its size is bounded by the partition count, not by the data) turns those local
 positions into global ranks through cumulative partition sizes. The ordering
 must be total (end it with a unique key) for ranks to be deterministic.
+
+The partitioned, sorted frame is read twice (for partition sizes and for the
+rows), so it is materialised once with a reliable ``checkpoint()`` into the
+session's checkpoint folder: both reads then see the same partitions even if
+range sampling or adaptive planning would differ between two computations,
+and a lost executor recovers from the checkpoint files.
 """
 
 from __future__ import annotations
@@ -28,7 +34,8 @@ def global_rank(df: DataFrame, order: list[Column], rank_name: str = "rank", par
     flags = [c.alias(f"_x_{name}") for name, c in extra_counts.items()]
     ordered = (df.select("*", *flags).repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)))
+               .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
+               .checkpoint(eager=True))
     sizes = ordered.groupBy("_pid").agg(
         F.count("*").alias("_n"),
         *[F.count_if(F.col(f"_x_{name}")).alias(f"_c_{name}") for name in extra_counts])
