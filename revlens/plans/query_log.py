@@ -21,7 +21,7 @@ def normalize_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _normalised(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.log_fields(_log(spark, folder)).withColumn("norm", Q.normalize_sql(F.col("query_text")))
+    return Q.stage_text(Q.log_fields(_log(spark, folder))).withColumnRenamed("_norm", "norm")
 
 
 def signal_no_cross_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,18 +37,15 @@ def signal_large_table_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signal_qualified_names(spark: SparkSession, folder: str) -> DataFrame:
-    s = Q.signal_qualified_names(F.col("norm"))
-    refs = Q.table_refs(F.col("norm"))
+    s = Q.signal_qualified_names(F.col("_refs"), F.col("_unqualified"))
     return _normalised(spark, folder).select(
-        "query_id", refs.alias("refs"), Q.unqualified_refs(refs).alias("unqualified"),
+        "query_id", F.col("_refs").alias("refs"), F.col("_unqualified").alias("unqualified"),
         *[s[f].alias(f) for f in ("passed", "weight", "score", "detail")])
 
 
 def signal_prompt_match(spark: SparkSession, folder: str) -> DataFrame:
-    base = (_normalised(spark, folder).withColumn("keywords", Q.prompt_keywords(F.col("prompt")))
-            .withColumn("matched", Q.matched_keywords(F.col("keywords"), F.col("norm"))))
-    s = Q.signal_prompt_match(F.col("keywords"), F.col("matched"))
-    return base.select("query_id", "keywords", "matched",
+    s = Q.signal_prompt_match(F.col("_kw"), F.col("_matched"))
+    return _normalised(spark, folder).select("query_id", F.col("_kw").alias("keywords"), F.col("_matched").alias("matched"),
                        *[s[f].alias(f) for f in ("passed", "weight", "score", "detail")])
 
 
