@@ -125,12 +125,25 @@ def bookings_waterfall(opp_fact: DataFrame) -> DataFrame:
                     "new_bookings", "expansion_bookings", "closing"))
 
 
+def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left join where rows with a null key bypass the shuffle join.
+
+    A null key never matches, but in a shuffle join all null keys hash to the
+    same task; unconverted leads (most of them) would all land there. They are
+    unioned back with null right-side columns instead.
+    """
+    matched = left.where(F.col(left_key).isNotNull()).join(right, F.col(left_key) == right[right_key], "left")
+    unmatched = left.where(F.col(left_key).isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
+    return matched.unionByName(unmatched)
+
+
 def lead_to_close_funnel(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Per lead source: leads, converted, with an existing opportunity, won; and step rates."""
     opps = latest_by_key(opportunities, ["opportunity_id"]).select(
         F.col("opportunity_id").alias("o_id"), F.col("is_won").alias("o_won"))
     distinct_leads = leads.dropDuplicates(["lead_id"])
-    joined = distinct_leads.join(opps, distinct_leads.converted_opportunity_id == opps.o_id, "left")
+    joined = left_join_skipping_null_keys(distinct_leads, opps, "converted_opportunity_id", "o_id")
     conv = F.col("is_converted").eqNullSafe(F.lit(True))
     has_opp = conv & F.col("o_id").isNotNull()
     counts = joined.groupBy("lead_source").agg(

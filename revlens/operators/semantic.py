@@ -16,7 +16,7 @@ per question, the scores are computed exactly with joins on the term:
 
 idf is ``ln((1 + N) / (1 + df)) + 1`` and vectors are L2-normalised, the usual
 smoothed TF-IDF. Catalog-side frames are small and fixed in size; they are
-broadcast after a checked row count.
+computed once, checkpointed, and broadcast after a checked row count.
 """
 
 from __future__ import annotations
@@ -60,43 +60,57 @@ def _idf(n: Column, df: Column) -> Column:
     return F.log((F.lit(1.0) + n) / (F.lit(1.0) + df)) + F.lit(1.0)
 
 
-def score_relevance(questions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Score of every (question, column of its model); zeros included.
+def catalog_weights(catalog: DataFrame) -> DataFrame:
+    """Per (model, position, term): ``tf``, ``w0``, ``w1`` and the description's ``base`` norm.
 
-    ``catalog`` is ``extract_columns`` output. Questions with no model in the
-    catalog are dropped. Returns question_id, model_id, position, match_score
-    and the question's tokens.
+    The frame depends only on the catalog, which is small and fixed, so it is
+    materialised once with ``checkpoint()`` and shared by every question.
+    The window for ``base`` spans one description's terms.
     """
     cat = catalog.select("model_id", "position", "description", "total_columns")
-    models = broadcast_if_small(cat.select("model_id", (F.col("total_columns") + 1).alias("n_docs")).distinct())
+    n_docs = cat.groupBy("model_id").agg((F.max("total_columns") + 1).alias("n_docs"))
     desc_terms = (cat.select("model_id", "position", F.explode(terms(tokens(F.col("description")))).alias("term"))
                   .groupBy("model_id", "position", "term").agg(F.count("*").alias("tf")))
     doc_freq = desc_terms.groupBy("model_id", "term").agg(F.count("*").alias("df"))
-    weighted = (desc_terms.join(doc_freq, ["model_id", "term"]).join(models, "model_id")
-                .select("model_id", "position", "term", "tf",
+    per_doc = Window.partitionBy("model_id", "position")
+    weighted = (desc_terms.join(doc_freq, ["model_id", "term"]).join(n_docs, "model_id")
+                .select("model_id", "position", "term", "tf", "n_docs",
                         _idf(F.col("n_docs"), F.col("df")).alias("w0"),
                         _idf(F.col("n_docs"), F.col("df") + 1).alias("w1")))
-    weighted = broadcast_if_small(weighted)
-    base = broadcast_if_small(weighted.groupBy("model_id", "position").agg(
-        F.sum((F.col("tf") * F.col("w0")) ** 2).alias("base")))
+    return weighted.withColumn("base", F.sum((F.col("tf") * F.col("w0")) ** 2).over(per_doc)).checkpoint(eager=True)
+
+
+def score_relevance(questions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Score of every (question, column of its model); zeros included.
+
+    ``catalog`` is ``extract_columns`` output. Questions with no model in the
+    catalog are dropped. Returns question_id, model_id, position, match_score
+    and the question's tokens.
+    """
+    positions = broadcast_if_small(catalog.select("model_id", "position",
+                                                  (F.col("total_columns") + 1).alias("n_docs")))
+    models = positions.select("model_id", "n_docs").distinct()
+    weighted = broadcast_if_small(catalog_weights(catalog))
+    term_weights = weighted.select("model_id", "term", "w1").distinct()
+    bases = weighted.select("model_id", "position", "base").distinct()
 
     qs = (questions.dropDuplicates(["question_id"])
           .select("question_id", "model_id", tokens(F.col("question")).alias("query_tokens"))
           .join(models, "model_id", "left_semi"))
     q_terms = (qs.select("question_id", "model_id", F.explode(terms(F.col("query_tokens"))).alias("term"))
                .groupBy("question_id", "model_id", "term").agg(F.count("*").alias("tf_q")))
-    q_weighted = (q_terms.join(broadcast_if_small(doc_freq), ["model_id", "term"], "left").join(models, "model_id")
+    q_weighted = (q_terms.join(term_weights, ["model_id", "term"], "left").join(models, "model_id")
                   .select("question_id", "model_id", "term", "tf_q",
-                          _idf(F.col("n_docs"), F.coalesce(F.col("df"), F.lit(0)) + 1).alias("w1q")))
+                          F.coalesce(F.col("w1"), _idf(F.col("n_docs"), F.lit(1))).alias("w1q")))
     q_norm = q_weighted.groupBy("question_id").agg(F.sum((F.col("tf_q") * F.col("w1q")) ** 2).alias("q2"))
-    shared = (q_weighted.join(weighted, ["model_id", "term"])
+    shared = (q_weighted.join(weighted.drop("n_docs"), ["model_id", "term"])
               .groupBy("question_id", "position").agg(
                   F.sum(F.col("tf_q") * F.col("tf") * F.col("w1") ** 2).alias("dot"),
                   F.sum(F.col("tf") ** 2 * (F.col("w1") ** 2 - F.col("w0") ** 2)).alias("fix")))
-    pairs = qs.join(broadcast_if_small(cat.select("model_id", "position")), "model_id")
+    pairs = qs.join(positions.drop("n_docs"), "model_id")
     scored = (pairs.join(shared, ["question_id", "position"], "left")
               .join(q_norm, "question_id", "left")
-              .join(base, ["model_id", "position"], "left"))
+              .join(bases, ["model_id", "position"], "left"))
     denom = F.sqrt(F.col("q2") * (F.coalesce(F.col("base"), F.lit(0.0)) + F.coalesce(F.col("fix"), F.lit(0.0))))
     score = F.when(F.col("dot").isNull() | (denom == 0) | denom.isNull(), F.lit(0.0)).otherwise(F.col("dot") / denom)
     return scored.select("question_id", "model_id", "position", F.bround(score, 4).alias("match_score"),
