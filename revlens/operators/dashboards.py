@@ -202,13 +202,18 @@ def at_risk_opportunities(opp_fact: DataFrame, as_of: dt.date, idle_days: int =
 def active_users(activity: DataFrame) -> DataFrame:
     """Distinct users active on each day and over the trailing 7 and 30 days.
 
-    Each user's distinct active days are ordered (one window per user, at most one
-    row per day). A day d followed by the user's next active day n covers the
-    targets [d, min(n - 1, d + w - 1)] of a w-day window. Those intervals become
-    +1/-1 events, summed per day and accumulated over the day series, so the cost
-    is one pass over user-days, not user-days x 30.
+    Each user's active days are collected as a sorted set: a map-side-combined
+    aggregate shuffled once by user, with at most one entry per calendar day.
+    A day d followed by the user's next active day n covers the targets
+    [d, min(n - 1, d + w - 1)] of a w-day window. Those intervals become +1/-1
+    events, summed per day and accumulated over the day series, so the cost is
+    one pass over user-days, not user-days x 30.
     """
-    return active_users_from_days(user_days(activity))
+    per_user = (activity.where(F.col("user_id").isNotNull())
+                .groupBy("user_id").agg(F.array_sort(F.collect_set(F.to_date(F.col("ts")))).alias("days")))
+    spans = per_user.select(F.posexplode("days").alias("i", "day"), "days").select(
+        "day", F.try_element_at(F.col("days"), F.col("i") + 2).alias("next_day"))
+    return _active_from_spans(spans)
 
 
 def user_days(activity: DataFrame) -> DataFrame:
@@ -220,7 +225,11 @@ def user_days(activity: DataFrame) -> DataFrame:
 def active_users_from_days(user_days: DataFrame) -> DataFrame:
     """``active_users`` from distinct (user_id, day) pairs."""
     nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
-    spans = user_days.select("day", nxt.alias("next_day"))
+    return _active_from_spans(user_days.select("day", nxt.alias("next_day")))
+
+
+def _active_from_spans(spans: DataFrame) -> DataFrame:
+    """Daily, weekly and monthly actives from (active day, the user's next active day) rows."""
     events = []
     for name, width in (("dau", 1), ("wau", 7), ("mau", 30)):
         end_excl = F.least(F.coalesce(F.col("next_day"), F.date_add("day", width)), F.date_add("day", width))
@@ -229,8 +238,9 @@ def active_users_from_days(user_days: DataFrame) -> DataFrame:
     deltas = (spans.select(F.explode(F.array(*events)).alias("e"))
               .groupBy(F.col("e.at").alias("at"))
               .agg(*[F.sum(F.when(F.col("e.w") == n, F.col("e.d")).otherwise(0)).alias(n)
-                     for n in ("dau", "wau", "mau")]))
-    bounds = user_days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+                     for n in ("dau", "wau", "mau")],
+                   F.max(F.when(F.col("e.d") == 1, F.col("e.at"))).alias("active_at")))
+    bounds = deltas.agg(F.min("active_at").alias("lo"), F.max("active_at").alias("hi"))
     days = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     series = days.join(deltas, days.day == deltas.at, "left")
