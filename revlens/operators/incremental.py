@@ -133,7 +133,10 @@ def refresh_fct_arr(source: DataFrame, accounts: DataFrame, target: StoredTable,
         ids = selected.select(F.col("contract_id").alias("_sid"))
         kept = stored.join(ids, stored.contract_id == ids._sid, "left_anti")
         merged = kept.unionByName(rows)
-    return target.replace(merged, partition_by=["arr_month"])
+    # Range-partitioned on (month, contract): each task writes a contiguous block of
+    # months, so a version holds few files per month while a large month can still
+    # be spread over several tasks.
+    return target.replace(merged.repartitionByRange("arr_month", "contract_id"), partition_by=["arr_month"])
 
 
 def _run_time() -> Column:
