@@ -87,6 +87,38 @@ def arr_retention(arr_fact: DataFrame, first_month: dt.date, last_month: dt.date
                 F.try_divide(F.col("kept_total").cast("double"), F.col("start_arr").cast("double")).alias("gross_retention")))
 
 
+def arr_movements(arr_fact: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
+    """Monthly ARR movements: new, expansion, contraction and churn, annualised (x 12).
+
+    Per account, the month's recurring revenue is compared with the previous
+    month's: from zero to positive is new, growth is expansion, a fall that stays
+    positive is contraction, and a fall to zero is churn. Accounts are matched
+    with a full outer join on (account, month), so no account's history is held
+    in one place. Contracts without an account are left out.
+    """
+    acct = (arr_fact.where(F.col("account_id").isNotNull())
+            .groupBy("account_id", "arr_month").agg(F.sum("arr_usd").alias("arr")))
+    prev = acct.select(F.col("account_id").alias("p_account"), F.add_months("arr_month", 1).alias("p_month"),
+                       F.col("arr").alias("prev"))
+    both = acct.join(prev, (acct.account_id == prev.p_account) & (acct.arr_month == prev.p_month), "full")
+    month = F.coalesce(F.col("arr_month"), F.col("p_month"))
+    cur = F.coalesce(F.col("arr"), F.lit(0))
+    old = F.coalesce(F.col("prev"), F.lit(0))
+    delta = cur - old
+    moves = both.select(month.alias("month"), cur.alias("cur"), old.alias("old"), delta.alias("delta")).where(
+        F.col("month").between(F.lit(first_month), F.lit(last_month)))
+
+    def total(cond: Column) -> Column:
+        return (F.coalesce(F.sum(F.when(cond, F.col("delta"))), F.lit(0)) * 12).cast(MONEY)
+
+    return moves.groupBy("month").agg(
+        total((F.col("old") <= 0) & (F.col("cur") > 0)).alias("new_arr"),
+        total((F.col("old") > 0) & (F.col("cur") > F.col("old"))).alias("expansion_arr"),
+        total((F.col("cur") > 0) & (F.col("cur") < F.col("old"))).alias("contraction_arr"),
+        total((F.col("old") > 0) & (F.col("cur") <= 0)).alias("churned_arr"),
+        (F.sum("delta") * 12).cast(MONEY).alias("net_change_arr"))
+
+
 # ----------------------------------------------------------------------------- pipeline
 
 

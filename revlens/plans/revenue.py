@@ -167,6 +167,11 @@ def arr_retention(spark: SparkSession, folder: str) -> DataFrame:
     return D.arr_retention(fct_arr(spark, folder), dt.date(2021, 1, 1), dt.date(2025, 3, 1))
 
 
+def arr_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly new, expansion, contraction and churned ARR over the revenue spine."""
+    return D.arr_movements(fct_arr(spark, folder), SPINE_START, dt.date(AS_OF.year, AS_OF.month, 1))
+
+
 def bookings_waterfall(spark: SparkSession, folder: str) -> DataFrame:
     return D.bookings_waterfall(fct_opportunities(spark, folder))
 

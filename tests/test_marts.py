@@ -106,3 +106,16 @@ def test_ticket_timings_count_boundaries(spark):
 def test_month_spine(spark):
     months = [r.date_month for r in M.month_spine(spark, D(2020, 1, 1), D(2020, 3, 31)).collect()]
     assert months == [D(2020, 1, 1), D(2020, 2, 1), D(2020, 3, 1)]
+
+
+def test_arr_movements_add_up_to_the_change_in_total(spark, sf001):
+    from revlens.plans import revenue
+    moves = {r.month: r for r in revenue.arr_movements(spark, sf001).collect()}
+    totals = {}
+    for r in revenue.fct_arr(spark, sf001).where("account_id IS NOT NULL").collect():
+        totals[r.arr_month] = totals.get(r.arr_month, 0) + (r.arr_usd or 0)
+    for month, r in moves.items():
+        prev = totals.get(D(month.year - (month.month == 1), (month.month - 2) % 12 + 1, 1), 0)
+        assert r.new_arr + r.expansion_arr + r.contraction_arr + r.churned_arr == r.net_change_arr
+        assert r.net_change_arr == (totals.get(month, 0) - prev) * 12
+        assert r.new_arr >= 0 and r.churned_arr <= 0 and r.contraction_arr <= 0
