@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.dates import month_start, quarter_start
 from revlens.functions.text import strip_ws
-from revlens.functions.versions import latest_by_key
+from revlens.functions.versions import latest_by_key, one_row_per_key
 from revlens.operators.marts import SPINE_START, month_spine
 from revlens.operators.staging import TICKET_COLUMNS, ticket_timings
 
@@ -174,7 +174,7 @@ def lead_to_close_funnel(leads: DataFrame, opportunities: DataFrame) -> DataFram
     """Per lead source: leads, converted, with an existing opportunity, won; and step rates."""
     opps = latest_by_key(opportunities, ["opportunity_id"]).select(
         F.col("opportunity_id").alias("o_id"), F.col("is_won").alias("o_won"))
-    distinct_leads = leads.dropDuplicates(["lead_id"])
+    distinct_leads = one_row_per_key(leads, ["lead_id"])
     joined = left_join_skipping_null_keys(distinct_leads, opps, "converted_opportunity_id", "o_id")
     conv = F.col("is_converted").eqNullSafe(F.lit(True))
     has_opp = conv & F.col("o_id").isNotNull()
@@ -329,7 +329,7 @@ def run_volume_trend(usage_fact: DataFrame) -> DataFrame:
 def top_connectors(activity: DataFrame, k: int = 10, action: str = "recipe_run") -> DataFrame:
     """The ``k`` connectors with most runs (repeated events once), ties by name."""
     runs = (activity.where((F.col("action") == action) & F.col("connector").isNotNull())
-            .select("event_id", "connector").dropDuplicates(["event_id"])
+            .select("event_id", "connector").transform(lambda df: one_row_per_key(df, ["event_id"]))
             .groupBy("connector").agg(F.count("*").alias("runs")))
     top = runs.orderBy(F.col("runs").desc(), F.col("connector").asc()).limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.col("runs").desc(), F.col("connector").asc()))

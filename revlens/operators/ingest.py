@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.functions.versions import one_row_per_key
 from revlens.sources.stored import StoredTable
 
 COUNTERS = ("active_recipes", "total_recipes", "active_connections", "total_connections", "recipe_runs")
@@ -47,7 +48,7 @@ _INSTANT_RE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?
 
 def parse_landed(records: DataFrame) -> DataFrame:
     """Parsed fields plus ``reason`` (null for good records). Repeated record ids count once."""
-    distinct = records.dropDuplicates(["record_id"])
+    distinct = one_row_per_key(records, ["record_id"])
     p = F.from_json(F.col("payload"), PAYLOAD_SCHEMA,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
     parsed = distinct.select("record_id", "landed_at", "payload", p.alias("j"))

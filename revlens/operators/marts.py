@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.dates import month_start, months_between_starts
 from revlens.functions.money import div0
-from revlens.functions.versions import latest_by_key
+from revlens.functions.versions import latest_by_key, one_row_per_key
 from revlens.operators.staging import ACCOUNT_COLUMNS
 
 SPINE_START = dt.date(2020, 1, 1)
@@ -271,7 +271,7 @@ class WideParts:
             F.col("account_id").alias("accountid"), "account_name", "account_type", "industry",
             F.col("annual_revenue_usd").alias("annual_revenue"),
             F.col("created_at").alias("account_created_date"))
-        self.leads = (leads.dropDuplicates(["lead_id"])
+        self.leads = (one_row_per_key(leads, ["lead_id"])
                       .where(is_live() & F.col("is_converted").eqNullSafe(F.lit(True))
                              & F.col("account_id").isNotNull())
                       .select(F.col("account_id").alias("l_account_id"),
@@ -307,20 +307,52 @@ class WideParts:
     def account_leads(self) -> DataFrame:
         return self.accounts.join(self.leads, self.accounts.accountid == self.leads.l_account_id, "inner")
 
-    def wide(self, refreshed_at: Column | None = None) -> DataFrame:
+    def wide(self, refreshed_at: Column | None = None, deals_per_task: int | None = None) -> DataFrame:
         """Each live account left-joined, independently, to its converted leads, its
         opportunities and its contracts: max(1,L)·max(1,O)·max(1,C) rows per account.
 
         All three joins use the account id, so one hash partitioning of each input
-        serves the whole chain and no intermediate result is shuffled again.
+        serves the whole chain. With ``deals_per_task``, accounts holding more
+        deals than that are salted (see ``_salted``) so that one huge account's
+        product is spread over several tasks.
         """
         refreshed_at = refreshed_at if refreshed_at is not None else F.current_timestamp()
+        if deals_per_task:
+            return self._salted(refreshed_at, deals_per_task)
         a, l, o, c = self.accounts, self.leads, self.opportunities, self.contracts
         rows = (a.join(l, a.accountid == l.l_account_id, "left")
                 .join(o, a.accountid == o.o_account_id, "left")
                 .join(c, a.accountid == c.c_account_id, "left"))
-        return rows.select(*[F.col(x) for x in WIDE_COLUMNS[:-1]],
-                           refreshed_at.alias("last_refreshed_at"))
+        return rows.select(*[F.col(x) for x in WIDE_COLUMNS[:-1]], refreshed_at.alias("last_refreshed_at"))
+
+    def _salted(self, refreshed_at: Column, deals_per_task: int) -> DataFrame:
+        """The wide rows with hot accounts split into ``ceil(deals / deals_per_task)`` salts.
+
+        A hot account's deals are spread over its salts by a hash of the deal id;
+        its lead rows and its contracts are copied once per salt, and the joins
+        use (account, salt). A salt that received no deal would produce a row
+        with an empty deal side; such rows are dropped, since a salted account
+        has deals. Accounts under the threshold keep a single salt, so their
+        rows are exactly those of the plain joins.
+        """
+        a, l, o, c = self.accounts, self.leads, self.opportunities, self.contracts
+        counts = (o.groupBy(F.col("o_account_id").alias("s_account"))
+                  .agg(F.ceil(F.count("*") / F.lit(deals_per_task)).cast("int").alias("salts"))
+                  .where(F.col("salts") > 1))
+        acct = a.join(counts, a.accountid == counts.s_account, "left").select(
+            *a.columns, F.coalesce(F.col("salts"), F.lit(1)).alias("salts"))
+        with_leads = acct.join(l, acct.accountid == l.l_account_id, "left")
+        spread = with_leads.select("*", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
+        deals = o.join(counts, o.o_account_id == counts.s_account, "left").select(
+            *o.columns, F.pmod(F.xxhash64("opportunityid"), F.coalesce(F.col("salts"), F.lit(1))).cast("int")
+            .alias("o_salt"))
+        deals_joined = spread.join(deals, (spread.accountid == deals.o_account_id) & (spread.salt == deals.o_salt),
+                                   "left").where((F.col("salts") == 1) | F.col("opportunityid").isNotNull())
+        copies = c.join(counts, c.c_account_id == counts.s_account, "left").select(
+            *c.columns, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("c_salt"))
+        rows = deals_joined.join(copies, (deals_joined.accountid == copies.c_account_id)
+                                 & (deals_joined.salt == copies.c_salt), "left")
+        return rows.select(*[F.col(x) for x in WIDE_COLUMNS[:-1]], refreshed_at.alias("last_refreshed_at"))
 
 
 def account_wide_table(accounts: DataFrame, leads: DataFrame, opportunities: DataFrame,

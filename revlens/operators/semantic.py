@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.joins import broadcast_if_small
+from revlens.functions.versions import one_row_per_key
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -53,7 +54,7 @@ def extract_columns(models: DataFrame) -> DataFrame:
 
 
 def tokenize_questions(questions: DataFrame) -> DataFrame:
-    return questions.dropDuplicates(["question_id"]).select("question_id", tokens(F.col("question")).alias("tokens"))
+    return one_row_per_key(questions, ["question_id"]).select("question_id", tokens(F.col("question")).alias("tokens"))
 
 
 def _idf(n: Column, df: Column) -> Column:
@@ -94,7 +95,7 @@ def score_relevance(questions: DataFrame, catalog: DataFrame) -> DataFrame:
     term_weights = weighted.select("model_id", "term", "w1").distinct()
     bases = weighted.select("model_id", "position", "base").distinct()
 
-    qs = (questions.dropDuplicates(["question_id"])
+    qs = (one_row_per_key(questions, ["question_id"])
           .select("question_id", "model_id", tokens(F.col("question")).alias("query_tokens"))
           .join(models, "model_id", "left_semi"))
     q_terms = (qs.select("question_id", "model_id", F.explode(terms(F.col("query_tokens"))).alias("term"))

@@ -89,14 +89,19 @@ def account_wide_table(spark: SparkSession, folder: str) -> DataFrame:
     return wide_parts(spark, folder).wide()
 
 
-def build_account_wide_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+WIDE_DEALS_PER_TASK = 2000
+
+
+def build_account_wide_table(spark: SparkSession, folder: str, target: str | None = None,
+                             deals_per_task: int = WIDE_DEALS_PER_TASK) -> DataFrame:
     """Rebuild and replace the stored wide table; every row carries one refresh time.
 
     The refresh time is fixed on the driver before the write, so all tasks (and
-    any retried task) stamp the same value.
+    any retried task) stamp the same value. Accounts with more than
+    ``deals_per_task`` deals are salted so their fan-out spreads over tasks.
     """
     refreshed = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    wide = wide_parts(spark, folder).wide(refreshed)
+    wide = wide_parts(spark, folder).wide(refreshed, deals_per_task)
     table = StoredTable(spark, target or f"{run_dir(spark, 'account_wide')}/account_wide")
     return table.replace(wide)
 

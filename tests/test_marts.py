@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 
 from revlens.operators import marts as M
 from revlens.operators.staging import ticket_timings
@@ -119,3 +121,13 @@ def test_arr_movements_add_up_to_the_change_in_total(spark, sf001):
         assert r.new_arr + r.expansion_arr + r.contraction_arr + r.churned_arr == r.net_change_arr
         assert r.net_change_arr == (totals.get(month, 0) - prev) * 12
         assert r.new_arr >= 0 and r.churned_arr <= 0 and r.contraction_arr <= 0
+
+
+def test_salted_wide_table_equals_plain_joins(spark, odd):
+    from revlens.plans import revenue
+    parts = revenue.wide_parts(spark, odd)
+    plain = parts.wide(F.lit(None).cast("timestamp"))
+    for per_task in (1, 2, 3):
+        salted = parts.wide(F.lit(None).cast("timestamp"), deals_per_task=per_task)
+        assert salted.count() == plain.count()
+        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
