@@ -207,6 +207,22 @@ def quota_coverage_by_quarter(opp_fact: DataFrame, quota_base: int = 1_000_000,
                     F.try_divide(F.col("open_amount").cast("double"), F.col("quota").cast("double")).alias("coverage")))
 
 
+def pipeline_velocity(opp_fact: DataFrame) -> DataFrame:
+    """Per close quarter: closed deals, won deals, won amount, mean won deal size,
+    win rate (won over closed) and mean days to close of won deals."""
+    closed = opp_fact.where(F.col("opportunity_status").isin("Won", "Lost") & F.col("close_date").isNotNull())
+    won = F.col("opportunity_status") == "Won"
+    per_q = closed.groupBy(quarter_start(F.col("close_date")).alias("quarter")).agg(
+        F.count("*").alias("closed_deals"),
+        F.count_if(won).alias("won_deals"),
+        F.sum(F.when(won, F.col("arr_usd"))).cast("decimal(28,2)").alias("won_amount"),
+        F.avg(F.when(won, F.col("arr_usd"))).cast("double").alias("avg_won_deal"),
+        F.avg(F.when(won, F.col("days_to_close"))).cast("double").alias("avg_days_to_close"))
+    return per_q.select("quarter", "closed_deals", "won_deals", "won_amount", "avg_won_deal",
+                        (F.col("won_deals").cast("double") / F.col("closed_deals").cast("double")).alias("win_rate"),
+                        "avg_days_to_close")
+
+
 def avg_days_in_stage(stage_history: DataFrame, as_of: dt.date,
                       closed_stages: tuple[str, ...] = ("Closed Won", "Closed Lost")) -> DataFrame:
     """Mean days per open stage, from entering it to the next change (or ``as_of``)."""
@@ -326,6 +342,26 @@ def run_volume_trend(usage_fact: DataFrame) -> DataFrame:
                                                   / F.col("p_runs").cast("double")).alias("growth"))
 
 
+def workspace_adoption(usage_fact: DataFrame) -> DataFrame:
+    """Per workspace and calendar month: snapshots, mean active-to-total ratios of recipes
+    and connections (snapshots with a positive total), runs, and runs growth on the
+    calendar month before (null when that month has no snapshots or no runs)."""
+    def ratio(a: str, t: str) -> Column:
+        return F.avg(F.when(F.col(t) > 0, F.col(a).cast("double") / F.col(t).cast("double")))
+
+    per = usage_fact.groupBy("workspace_id", month_start(F.col("snapshot_date")).alias("month")).agg(
+        F.count("*").alias("snapshots"),
+        ratio("active_recipes", "total_recipes").alias("recipe_adoption"),
+        ratio("active_connections", "total_connections").alias("connection_adoption"),
+        F.coalesce(F.sum("recipe_runs"), F.lit(0)).cast("long").alias("runs"))
+    prev = per.select(F.col("workspace_id").alias("p_ws"), F.add_months("month", 1).alias("p_month"),
+                      F.col("runs").alias("p_runs"))
+    joined = per.join(prev, (per.workspace_id == prev.p_ws) & (per.month == prev.p_month), "left")
+    growth = F.when(F.col("p_runs") != 0, (F.col("runs") - F.col("p_runs")).cast("double") / F.col("p_runs").cast("double"))
+    return joined.select("workspace_id", "month", "snapshots", "recipe_adoption", "connection_adoption", "runs",
+                         growth.alias("runs_growth"))
+
+
 def top_connectors(activity: DataFrame, k: int = 10, action: str = "recipe_run") -> DataFrame:
     """The ``k`` connectors with most runs (repeated events once), ties by name."""
     runs = (activity.where((F.col("action") == action) & F.col("connector").isNotNull())

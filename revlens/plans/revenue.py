@@ -190,6 +190,10 @@ def quota_coverage_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return D.quota_coverage_by_quarter(fct_opportunities(spark, folder))
 
 
+def pipeline_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    return D.pipeline_velocity(fct_opportunities(spark, folder))
+
+
 def avg_days_in_stage(spark: SparkSession, folder: str) -> DataFrame:
     return D.avg_days_in_stage(Tables(spark, folder).stage_history, AS_OF)
 

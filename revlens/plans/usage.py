@@ -33,6 +33,10 @@ def run_volume_trend(spark: SparkSession, folder: str) -> DataFrame:
     return D.run_volume_trend(fct_platform_usage(spark, folder))
 
 
+def workspace_adoption(spark: SparkSession, folder: str) -> DataFrame:
+    return D.workspace_adoption(fct_platform_usage(spark, folder))
+
+
 def active_users(spark: SparkSession, folder: str) -> DataFrame:
     return D.active_users(Tables(spark, folder).user_activity)
 
