@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.session import reliable_checkpoint
+
 
 def global_rank(df: DataFrame, order: list[Column], rank_name: str = "rank", partitions: int | None = None,
                 extra_counts: dict[str, Column] | None = None, total_name: str | None = None) -> DataFrame:
@@ -34,8 +36,8 @@ def global_rank(df: DataFrame, order: list[Column], rank_name: str = "rank", par
     flags = [c.alias(f"_x_{name}") for name, c in extra_counts.items()]
     ordered = (df.select("*", *flags).repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
-               .checkpoint(eager=True))
+               .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)))
+    ordered = reliable_checkpoint(ordered)
     sizes = ordered.groupBy("_pid").agg(
         F.count("*").alias("_n"),
         *[F.count_if(F.col(f"_x_{name}")).alias(f"_c_{name}") for name in extra_counts])

@@ -140,5 +140,5 @@ def refresh_fct_arr(source: DataFrame, accounts: DataFrame, target: StoredTable,
 
 
 def _run_time() -> Column:
-    """One run time fixed on the driver, so every task and retry stamps the same value."""
+    """One run time fixed on the Spark driver, so every task and retry stamps the same value."""
     return F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.joins import broadcast_if_small
+from revlens.session import reliable_checkpoint
 from revlens.functions.versions import one_row_per_key
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -78,7 +79,7 @@ def catalog_weights(catalog: DataFrame) -> DataFrame:
                 .select("model_id", "position", "term", "tf", "n_docs",
                         _idf(F.col("n_docs"), F.col("df")).alias("w0"),
                         _idf(F.col("n_docs"), F.col("df") + 1).alias("w1")))
-    return weighted.withColumn("base", F.sum((F.col("tf") * F.col("w0")) ** 2).over(per_doc)).checkpoint(eager=True)
+    return reliable_checkpoint(weighted.withColumn("base", F.sum((F.col("tf") * F.col("w0")) ** 2).over(per_doc)))
 
 
 def score_relevance(questions: DataFrame, catalog: DataFrame) -> DataFrame:

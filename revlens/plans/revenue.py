@@ -96,7 +96,7 @@ def build_account_wide_table(spark: SparkSession, folder: str, target: str | Non
                              deals_per_task: int = WIDE_DEALS_PER_TASK) -> DataFrame:
     """Rebuild and replace the stored wide table; every row carries one refresh time.
 
-    The refresh time is fixed on the driver before the write, so all tasks (and
+    The refresh time is fixed on the Spark driver before the write, so all tasks (and
     any retried task) stamp the same value. Accounts with more than
     ``deals_per_task`` deals are salted so their fan-out spreads over tasks.
     """

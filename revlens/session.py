@@ -52,3 +52,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/revlens/{job}/{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint(eager=True)`` into the shared folder, whose name the context learns
+    from ``spark.checkpoint.dir`` when it was set after start-up."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
+    return df.checkpoint(eager=True)
