@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from revlens.functions.versions import latest_by_key
 from revlens.operators.marts import (SPINE_START, build_arr_rows, current_contracts, enrich_opportunities,
                                      month_start)
-from revlens.sources.stored import StoredTable
+from revlens.sources.stored import PartitionedTable, StoredTable
 
 
 def high_water_mark(target: DataFrame | None, column: str = "updated_at"):
@@ -85,16 +85,28 @@ def refresh_fct_opportunities(source: DataFrame, accounts: DataFrame, leads: Dat
     return target.replace(merged)
 
 
-def refresh_fct_platform_usage(source: DataFrame, target: StoredTable, lookback_days: int = 3,
+def refresh_fct_platform_usage(source: DataFrame, target: PartitionedTable, lookback_days: int = 3,
                                loaded_at: Column | None = None) -> DataFrame:
-    """One incremental run of the usage fact keyed by (workspace_id, snapshot_date)."""
+    """One incremental run of the usage fact keyed by (workspace_id, snapshot_date).
+
+    The target is partitioned by snapshot month. Only the months the delta
+    touches are read back, merged and rewritten, so a daily run costs the size
+    of its delta's months, not of the whole fact. Returns the stored fact.
+    """
     from revlens.operators.staging import USAGE_COLUMNS
     stored = target.read() if target.exists() else None
     delta = changed_since(source.select(*USAGE_COLUMNS), high_water_mark(stored), lookback_days)
-    rows = latest_by_key(delta, ["workspace_id", "snapshot_date"]).withColumn(
-        "loaded_at", loaded_at if loaded_at is not None else _run_time())
-    merged = rows if stored is None else upsert_by_key(stored, rows, ["workspace_id", "snapshot_date"], dedupe=False)
-    return target.replace(merged)
+    rows = (latest_by_key(delta, ["workspace_id", "snapshot_date"])
+            .withColumn("loaded_at", loaded_at if loaded_at is not None else _run_time())
+            .withColumn(target.partition_col, month_start(F.col("snapshot_date"))))
+    if stored is not None:
+        months = target.partitions_of(rows)
+        if not months:
+            return stored.select(*USAGE_COLUMNS, "loaded_at")
+        old = stored.where(F.col(target.partition_col).isin(months))
+        rows = upsert_by_key(old, rows, ["workspace_id", "snapshot_date"], dedupe=False)
+    target.overwrite_partitions(rows)
+    return target.read().select(*USAGE_COLUMNS, "loaded_at")
 
 
 def refresh_fct_arr(source: DataFrame, accounts: DataFrame, target: StoredTable, as_of: dt.date,

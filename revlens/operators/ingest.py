@@ -6,7 +6,8 @@ quarantined row with a reason and never stops the batch. Good records are
 folded into two daily tables (recipes, connections) keyed by workspace and
 date, keeping the record with the greatest ``updated_at`` (ties to the greatest
 record id); that rule is associative, so loading batch by batch, replaying a
-batch or loading everything at once all give the same tables.
+batch or loading everything at once all give the same tables. The daily tables
+are partitioned by month and a batch rewrites only the months it touches.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.functions.versions import one_row_per_key
-from revlens.sources.stored import StoredTable
+from revlens.sources.stored import PartitionedTable, StoredTable
 
 COUNTERS = ("active_recipes", "total_recipes", "active_connections", "total_connections", "recipe_runs")
 
@@ -106,8 +107,8 @@ class UsageStore:
 
     def __init__(self, spark, root: str, pipeline: str = "usage_daily"):
         self.pipeline = pipeline
-        self.recipes = StoredTable(spark, f"{root}/usage_recipes_daily")
-        self.connections = StoredTable(spark, f"{root}/usage_connections_daily")
+        self.recipes = PartitionedTable(spark, f"{root}/usage_recipes_daily", "month")
+        self.connections = PartitionedTable(spark, f"{root}/usage_connections_daily", "month")
         self.quarantine = StoredTable(spark, f"{root}/usage_quarantine")
         self.control = StoredTable(spark, f"{root}/usage_control")
 
@@ -118,11 +119,17 @@ class UsageStore:
         return self.control.read().where(F.col("pipeline") == self.pipeline).agg(F.max("high_water_mark")).first()[0]
 
 
-def _merge_latest(table: StoredTable, good: DataFrame, columns: list[str]) -> DataFrame:
-    rows = good.select(*columns, "record_id")
+def _merge_latest(table: PartitionedTable, good: DataFrame, columns: list[str]) -> None:
+    """Fold good records into the daily table, rewriting only the months they touch."""
+    rows = good.select(*columns, "record_id").withColumn("month", F.trunc(F.col("date"), "month"))
+    months = table.partitions_of(rows)
+    if not months:
+        return
     if table.exists():
-        rows = table.read().select(*columns, "record_id").unionByName(rows)
-    return keep_latest(rows, ["workspace_id", "date"], columns).select(*columns, "record_id")
+        old = table.read().where(F.col("month").isin(months)).select(*columns, "record_id", "month")
+        rows = old.unionByName(rows)
+    merged = keep_latest(rows, ["workspace_id", "date"], columns)
+    table.overwrite_partitions(merged.withColumn("month", F.trunc(F.col("date"), "month")))
 
 
 def load_usage_batch(records: DataFrame, store: UsageStore, apply_mark: bool = True) -> dict:
@@ -154,8 +161,8 @@ def load_usage_batch(records: DataFrame, store: UsageStore, apply_mark: bool = T
             quarantined = old.join(bad.select(F.col("record_id").alias("_b")), old.record_id == F.col("_b"),
                                    "left_anti").unionByName(bad)
         store.quarantine.replace(quarantined)
-        store.recipes.replace(_merge_latest(store.recipes, good, RECIPES))
-        store.connections.replace(_merge_latest(store.connections, good, CONNECTIONS))
+        _merge_latest(store.recipes, good, RECIPES)
+        _merge_latest(store.connections, good, CONNECTIONS)
         run_time = dt.datetime.now(dt.timezone.utc)
         spark = records.sparkSession
         rows = [(store.pipeline, r["batch_day"], r["high_water_mark"], r["loaded"], r["rejected"], run_time)

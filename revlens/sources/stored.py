@@ -87,3 +87,44 @@ class StoredTable:
         writer.parquet(f"{self.path}/{version}")
         _write_text(self.spark, f"{self.path}/{_POINTER}", version)
         return self.read()
+
+
+class PartitionedTable:
+    """A parquet table partitioned by one column whose runs rewrite only the partitions they touch.
+
+    Large facts that receive small, recent deltas (usage snapshots, daily usage
+    tables) are stored this way: a run reads only the affected partitions
+    (partition pruning), merges its delta into them, and replaces exactly those
+    partitions with Spark's dynamic partition overwrite. The merged rows are
+    checkpointed to the shared folder first, because a path cannot be
+    overwritten while it is being read. A run stopped during the commit leaves
+    some partitions new and some old; rerunning it converges because the merge
+    rules (keep the latest version per key) are idempotent.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_col: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_col = partition_col
+
+    def exists(self) -> bool:
+        """True once at least one partition folder has been committed."""
+        fs, hpath = _fs(self.spark, self.path)
+        if not fs.exists(hpath):
+            return False
+        prefix = f"{self.partition_col}="
+        return any(st.getPath().getName().startswith(prefix) for st in fs.listStatus(hpath))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def partitions_of(self, df: DataFrame) -> list:
+        """The distinct partition values of ``df`` (bounded by the partition count, e.g. months)."""
+        return [r[0] for r in df.select(self.partition_col).distinct().collect()]
+
+    def overwrite_partitions(self, df: DataFrame) -> None:
+        """Replace the partitions present in ``df``; every other partition is left as it is."""
+        from revlens.session import reliable_checkpoint
+        staged = reliable_checkpoint(df)
+        (staged.repartition(self.partition_col).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_col).parquet(self.path))

@@ -79,3 +79,16 @@ def test_stored_table_switches_versions_atomically(spark):
     first = t.replace(spark.range(3))
     second = t.replace(spark.range(5))
     assert first.count() == 3 and second.count() == 5 and t.read().count() == 5
+
+
+def test_partitioned_table_rewrites_only_touched_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from revlens.sources.stored import PartitionedTable
+    t = PartitionedTable(spark, f"{run_dir(spark, 'test_parts')}/t", "m")
+    assert not t.exists()
+    t.overwrite_partitions(spark.createDataFrame([(1, "a"), (2, "b")], "m int, v string"))
+    t.overwrite_partitions(spark.createDataFrame([(2, "c")], "m int, v string"))
+    assert t.exists()
+    assert sorted((r.m, r.v) for r in t.read().collect()) == [(1, "a"), (2, "c")]
+    assert t.partitions_of(t.read().where(F.col("m") > 1)) == [2]
