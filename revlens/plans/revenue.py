@@ -23,6 +23,8 @@ from revlens.sources.tables import Tables
 
 AS_OF = dt.date(2025, 3, 31)
 SPINE_START = M.SPINE_START
+# Accounts with more deals than this have their wide-table fan-out spread over several tasks.
+WIDE_DEALS_PER_TASK = 2000
 
 
 # ----------------------------------------------------------------------------- staging
@@ -84,12 +86,9 @@ def wide_parts(spark: SparkSession, folder: str) -> M.WideParts:
     return M.WideParts(t.accounts, t.leads, t.opportunities, t.contracts)
 
 
-def account_wide_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide table as a lazy frame (not stored)."""
-    return wide_parts(spark, folder).wide()
-
-
-WIDE_DEALS_PER_TASK = 2000
+def account_wide_table(spark: SparkSession, folder: str, deals_per_task: int | None = None) -> DataFrame:
+    """The wide table as a lazy frame (not stored), with hot accounts salted."""
+    return wide_parts(spark, folder).wide(deals_per_task=deals_per_task or WIDE_DEALS_PER_TASK)
 
 
 def build_account_wide_table(spark: SparkSession, folder: str, target: str | None = None,
