@@ -270,13 +270,21 @@ def user_days(activity: DataFrame) -> DataFrame:
             .select("user_id", F.to_date(F.col("ts")).alias("day")).distinct())
 
 
-def active_users_from_days(user_days: DataFrame) -> DataFrame:
-    """``active_users`` from distinct (user_id, day) pairs."""
+def active_users_from_days(user_days: DataFrame, first: dt.date | None = None,
+                           last: dt.date | None = None) -> DataFrame:
+    """``active_users`` from distinct (user_id, day) pairs.
+
+    With ``first`` and ``last`` only those days are returned, and only pairs from
+    ``first - 29`` to ``last`` are needed to make them exact; the series then
+    starts 30 days early so that activity just before ``first`` is counted.
+    """
+    if first is not None:
+        user_days = user_days.where(F.col("day").between(F.lit(first - dt.timedelta(days=29)), F.lit(last)))
     nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
-    return _active_from_spans(user_days.select("day", nxt.alias("next_day")))
+    return _active_from_spans(user_days.select("day", nxt.alias("next_day")), first, last)
 
 
-def _active_from_spans(spans: DataFrame) -> DataFrame:
+def _active_from_spans(spans: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Daily, weekly and monthly actives from (active day, the user's next active day) rows."""
     events = []
     for name, width in (("dau", 1), ("wau", 7), ("mau", 30)):
@@ -288,12 +296,17 @@ def _active_from_spans(spans: DataFrame) -> DataFrame:
               .agg(*[F.sum(F.when(F.col("e.w") == n, F.col("e.d")).otherwise(0)).alias(n)
                      for n in ("dau", "wau", "mau")],
                    F.max(F.when(F.col("e.d") == 1, F.col("e.at"))).alias("active_at")))
-    bounds = deltas.agg(F.min("active_at").alias("lo"), F.max("active_at").alias("hi"))
+    if first is None:
+        bounds = deltas.agg(F.min("active_at").alias("lo"), F.max("active_at").alias("hi"))
+    else:
+        bounds = deltas.sparkSession.range(1).select(
+            F.lit(first - dt.timedelta(days=30)).alias("lo"), F.lit(last).alias("hi"))
     days = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     series = days.join(deltas, days.day == deltas.at, "left")
-    return series.select("day", *[F.sum(F.coalesce(F.col(n), F.lit(0))).over(running).cast("long").alias(n)
-                                  for n in ("dau", "wau", "mau")])
+    out = series.select("day", *[F.sum(F.coalesce(F.col(n), F.lit(0))).over(running).cast("long").alias(n)
+                                 for n in ("dau", "wau", "mau")])
+    return out if first is None else out.where(F.col("day") >= F.lit(first))
 
 
 def approx_active_users(activity: DataFrame, lg_config_k: int = 16) -> DataFrame:

@@ -1,20 +1,24 @@
 """Daily, weekly and monthly active users kept current as activity events stream in.
 
 Exact distinct counts cannot be kept by a streaming aggregation, so the stream
-maintains the compact table of distinct (user, day) pairs instead: each batch
-adds its new pairs (late events land on the day of their ``ts``), and the
-metric table is recomputed from the pairs, one row per user and active day,
-never from raw events.
+keeps the compact table of distinct (user, day) pairs instead, partitioned by
+month. Each micro-batch merges its new pairs into their months (late events
+land on the day of their ``ts``) and recomputes only the metric months that the
+new days can change: from the month of the earliest new day through 29 days
+after the latest, clipped to the observed range. Both tables are rewritten
+only in those months, so a batch costs what it touches, not the whole history.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.operators.dashboards import active_users_from_days, user_days
-from revlens.sources.stored import StoredTable
+from revlens.sources.stored import PartitionedTable
 from revlens.streaming import file_stream, run_available
 
 ACTIVITY_SCHEMA = T.StructType([
@@ -23,25 +27,48 @@ ACTIVITY_SCHEMA = T.StructType([
     T.StructField("action", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
     T.StructField("received_at", T.TimestampType())])
 
-USER_DAY_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("day", T.DateType())])
+
+def _month_end(d: dt.date) -> dt.date:
+    nxt = dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
+    return nxt - dt.timedelta(days=1)
+
+
+def update_active_users(new_pairs: DataFrame, pairs: PartitionedTable, metric: PartitionedTable) -> None:
+    """Merge new (user, day) pairs and refresh the metric months they can change."""
+    bounds = new_pairs.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    if bounds["lo"] is None:
+        return
+    lo, hi = bounds["lo"], bounds["hi"]
+    tagged = new_pairs.withColumn("month", F.trunc("day", "month"))
+    if pairs.exists():
+        months = pairs.partitions_of(tagged)
+        old = pairs.read().where(F.col("month").isin(months)).select("user_id", "day", "month")
+        tagged = old.unionByName(tagged).distinct()
+    pairs.overwrite_partitions(tagged)
+    first, last = lo, hi
+    if metric.exists():
+        seen = metric.read().agg(F.min("day").alias("a"), F.max("day").alias("b")).first()
+        first, last = min(first, seen["a"]), max(last, seen["b"])
+    r_lo = max(dt.date(lo.year, lo.month, 1), first)
+    r_hi = min(_month_end(hi + dt.timedelta(days=29)), last)
+    since = r_lo - dt.timedelta(days=29)
+    window = (pairs.read().where(F.col("month").between(F.lit(dt.date(since.year, since.month, 1)), F.lit(r_hi)))
+              .select("user_id", "day"))
+    fresh = active_users_from_days(window, r_lo, r_hi).withColumn("month", F.trunc("day", "month"))
+    metric.overwrite_partitions(fresh)
 
 
 def active_users_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                         base_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process available activity files; returns the current metric table."""
-    pairs = StoredTable(spark, f"{root}/active_user_days")
-    metric = StoredTable(spark, f"{root}/active_users")
+    pairs = PartitionedTable(spark, f"{root}/active_user_days", "month")
+    metric = PartitionedTable(spark, f"{root}/active_users", "month")
     stream = file_stream(spark, source, ACTIVITY_SCHEMA, base_path, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = user_days(batch)
-        if pairs.exists():
-            old = pairs.read()
-            new = old.unionByName(new.join(old, ["user_id", "day"], "left_anti"))
-        stored = pairs.replace(new)
-        metric.replace(active_users_from_days(stored))
+        update_active_users(user_days(batch), pairs, metric)
 
     run_available(stream, handle, checkpoint, "active_users_stream")
     if not metric.exists():
         return spark.createDataFrame([], "day date, dau bigint, wau bigint, mau bigint")
-    return metric.read().select("day", "dau", "wau", "mau").orderBy(F.col("day"))
+    return metric.read().select("day", "dau", "wau", "mau")

@@ -42,3 +42,18 @@ def test_query_log_stream_scores_each_id_once(spark, sf001):
     want = Q.score_queries(log)
     assert got.count() == want.count() == again.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_late_days_refresh_only_their_months(spark, sf001):
+    from revlens.sources.stored import PartitionedTable
+    from revlens.streaming.activity import update_active_users
+    activity = read_table(spark, sf001, "user_activity")
+    pairs_all = D.user_days(activity)
+    root = run_dir(spark, "late_days")
+    pairs = PartitionedTable(spark, f"{root}/pairs", "month")
+    metric = PartitionedTable(spark, f"{root}/metric", "month")
+    update_active_users(pairs_all.where(F.dayofmonth("day") % 3 != 0), pairs, metric)
+    update_active_users(pairs_all.where(F.dayofmonth("day") % 3 == 0), pairs, metric)
+    got = metric.read().select("day", "dau", "wau", "mau")
+    want = D.active_users(activity)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
