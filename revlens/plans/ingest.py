@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.operators import ingest as G
 from revlens.operators import marts as M
 from revlens.session import run_dir
-from revlens.sources.stored import StoredTable
+from revlens.sources.stored import AppendOnlyTable, StoredTable
 from revlens.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -79,4 +79,4 @@ def score_query_log_stream(spark: SparkSession, folder: str, root: str | None =
     from revlens.streaming.query_log import score_query_log_stream as run
     base = root or run_dir(spark, "score_query_log_stream")
     src, base_path = landing_source(spark, folder, "query_history")
-    return run(spark, src, StoredTable(spark, f"{base}/query_scores"), f"{base}/_checkpoint", base_path)
+    return run(spark, src, AppendOnlyTable(spark, f"{base}/query_scores"), f"{base}/_checkpoint", base_path)

@@ -128,3 +128,29 @@ class PartitionedTable:
         staged = reliable_checkpoint(df)
         (staged.repartition(self.partition_col).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_col).parquet(self.path))
+
+
+class AppendOnlyTable:
+    """A parquet table that only grows, for records that never change once written.
+
+    Writers append rows whose keys are not stored yet; checking the keys reads
+    one column. A replayed batch finds its keys present and appends nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def exists(self) -> bool:
+        fs, hpath = _fs(self.spark, self.path)
+        return fs.exists(hpath) and any(st.getPath().getName().endswith(".parquet") for st in fs.listStatus(hpath))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def append_new(self, df: DataFrame, keys: list[str]) -> None:
+        """Append the rows of ``df`` whose keys are not stored yet."""
+        if self.exists():
+            stored = self.read().select(*keys)
+            df = df.join(stored, keys, "left_anti")
+        df.write.mode("append").parquet(self.path)

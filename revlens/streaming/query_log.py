@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from revlens.operators.query_log import score_queries
-from revlens.sources.stored import StoredTable
+from revlens.sources.stored import AppendOnlyTable
 from revlens.streaming import file_stream, run_available
 
 LOG_SCHEMA = T.StructType([
@@ -17,21 +17,18 @@ LOG_SCHEMA = T.StructType([
     T.StructField("warehouse_name", T.StringType())])
 
 
-def score_query_log_stream(spark: SparkSession, source: str, table: StoredTable, checkpoint: str,
+def score_query_log_stream(spark: SparkSession, source: str, table: AppendOnlyTable, checkpoint: str,
                            base_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score newly appended log rows; an id already in the score table is not scored again.
 
     The score table itself is the record of seen ids, so no unbounded
-    deduplication state is kept in the stream.
+    deduplication state is kept in the stream; it is append-only, and a batch
+    reads only its id column.
     """
     stream = file_stream(spark, source, LOG_SCHEMA, base_path, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_queries(batch)
-        if table.exists():
-            old = table.read()
-            scored = old.unionByName(scored.join(old.select("query_id"), "query_id", "left_anti"))
-        table.replace(scored)
+        table.append_new(score_queries(batch), ["query_id"])
 
     run_available(stream, handle, checkpoint, "score_query_log_stream")
     return table.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from revlens.operators import dashboards as D
 from revlens.operators import query_log as Q
 from revlens.session import run_dir
-from revlens.sources.stored import StoredTable
+from revlens.sources.stored import AppendOnlyTable
 from revlens.sources.tables import read_table
 from revlens.streaming.activity import active_users_stream
 from revlens.streaming.query_log import score_query_log_stream
@@ -36,7 +36,7 @@ def test_query_log_stream_scores_each_id_once(spark, sf001):
     root = run_dir(spark, "log_stream_test")
     src = f"{root}/landing"
     land_in_parts(log, src, "start_time", 3)
-    table = StoredTable(spark, f"{root}/scores")
+    table = AppendOnlyTable(spark, f"{root}/scores")
     got = score_query_log_stream(spark, src, table, f"{root}/ck", max_files_per_trigger=1)
     again = score_query_log_stream(spark, src, table, f"{root}/ck", max_files_per_trigger=1)
     want = Q.score_queries(log)
