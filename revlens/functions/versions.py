@@ -34,12 +34,14 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_col: str = "updated_
 def one_row_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key for tables whose rows with equal keys are exact copies.
 
-    The other columns travel as one struct through a map-side-combined
-    ``first`` aggregate. Columns keep their order.
+    The other columns travel as one struct through a map-side-combined ``max``
+    aggregate; the copies are equal, so any pick is the row itself, and unlike
+    ``first`` the aggregate is deterministic, so filters on the keys still
+    reach the scan. Columns keep their order.
     """
     cols = df.columns
     rest = [c for c in cols if c not in keys]
     packed = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(rest)])
     index = {c: i for i, c in enumerate(rest)}
-    return (df.groupBy(*[F.col(k) for k in keys]).agg(F.first(packed).alias("v"))
+    return (df.groupBy(*[F.col(k) for k in keys]).agg(F.max(packed).alias("v"))
             .select(*[F.col(c) if c in keys else F.col(f"v.c{index[c]}").alias(c) for c in cols]))
