@@ -21,6 +21,22 @@ from revlens.operators.staging import TICKET_COLUMNS, ticket_timings
 
 MONEY = "decimal(28,6)"
 
+GRAINS = ("week", "month", "quarter", "year")
+
+
+def period_start(c: Column, grain: str = "month") -> Column:
+    """First day of the week (Monday), month, quarter or year of ``c``."""
+    if grain not in GRAINS:
+        raise ValueError(f"unknown grain {grain!r}")
+    return F.trunc(c.cast("date"), grain)
+
+
+def next_period(c: Column, grain: str = "month") -> Column:
+    """The start of the period after the one starting at ``c``."""
+    if grain == "week":
+        return F.date_add(c, 7)
+    return F.add_months(c, {"month": 1, "quarter": 3, "year": 12}[grain])
+
 
 def _months_from(start: dt.date, c: Column) -> Column:
     return (F.year(c) - start.year) * 12 + (F.month(c) - start.month)
@@ -31,16 +47,26 @@ def _months_from(start: dt.date, c: Column) -> Column:
 
 def net_new_arr_vs_plan(spark: SparkSession, arr_fact: DataFrame, as_of: dt.date,
                         spine_start: dt.date = SPINE_START, plan_base: int = 50000,
-                        plan_step: int = 1000) -> DataFrame:
+                        plan_step: int = 1000, plan: DataFrame | None = None) -> DataFrame:
     """Per spine month: 12 x total monthly ARR, its change on the previous month, and the
-    plan ``plan_base + plan_step x months since the spine start`` with variance and attainment."""
+    plan with variance and attainment.
+
+    The plan is ``plan_base + plan_step x months since the spine start`` unless a
+    ``plan`` table (``month``, ``planned_net_new_arr``) is given; months it lacks
+    get a null plan.
+    """
     per_month = (arr_fact.groupBy("arr_month")
                  .agg((F.sum("arr_usd") * 12).cast(MONEY).alias("arr_total")))
     spine = month_spine(spark, spine_start, as_of).withColumnRenamed("date_month", "month")
     months = spine.join(per_month, spine.month == per_month.arr_month, "left").select(
         "month", F.coalesce(F.col("arr_total"), F.lit(0).cast(MONEY)).alias("total_arr"))
     prev = F.lag("total_arr", 1, 0).over(Window.orderBy("month"))
-    planned = (F.lit(plan_base) + F.lit(plan_step) * _months_from(spine_start, F.col("month"))).cast("decimal(18,2)")
+    if plan is None:
+        planned = (F.lit(plan_base) + F.lit(plan_step) * _months_from(spine_start, F.col("month"))).cast("decimal(18,2)")
+    else:
+        given = plan.select(F.col("month").alias("plan_month"), F.col("planned_net_new_arr").alias("given_plan"))
+        months = months.join(given, months.month == given.plan_month, "left")
+        planned = F.col("given_plan").cast("decimal(18,2)")
     return (months.select("month", "total_arr", (F.col("total_arr") - prev).cast(MONEY).alias("net_new_arr"),
                           planned.alias("planned_net_new_arr"))
             .select("month", "total_arr", "net_new_arr", "planned_net_new_arr",
@@ -194,15 +220,21 @@ def lead_to_close_funnel(leads: DataFrame, opportunities: DataFrame) -> DataFram
 
 
 def quota_coverage_by_quarter(opp_fact: DataFrame, quota_base: int = 1_000_000, quota_step: int = 100_000,
-                              quota_start: dt.date = SPINE_START) -> DataFrame:
-    """Open amount per close quarter divided by ``quota_base + quota_step x quarters since start``."""
+                              quota_start: dt.date = SPINE_START, quota: DataFrame | None = None) -> DataFrame:
+    """Open amount per close quarter divided by the quota: ``quota_base + quota_step x
+    quarters since start``, or the ``quota`` table (``quarter``, ``quota``) when given."""
     open_deals = opp_fact.where((F.col("opportunity_status") == "Open") & F.col("close_date").isNotNull())
     per_q = open_deals.groupBy(quarter_start(F.col("close_date")).alias("quarter")).agg(
         F.count("*").alias("deals"),
         F.coalesce(F.sum("arr_usd"), F.lit(0)).cast("decimal(28,2)").alias("open_amount"))
-    quarters = ((F.year("quarter") - quota_start.year) * 4 + (F.quarter("quarter") - ((quota_start.month - 1) // 3 + 1)))
-    quota = (F.lit(quota_base) + F.lit(quota_step) * quarters).cast("decimal(18,2)")
-    return (per_q.withColumn("quota", quota)
+    if quota is None:
+        quarters = ((F.year("quarter") - quota_start.year) * 4
+                    + (F.quarter("quarter") - ((quota_start.month - 1) // 3 + 1)))
+        per_q = per_q.withColumn("quota", (F.lit(quota_base) + F.lit(quota_step) * quarters).cast("decimal(18,2)"))
+    else:
+        given = quota.select(F.col("quarter").alias("q_quarter"), F.col("quota").cast("decimal(18,2)").alias("quota"))
+        per_q = per_q.join(given, per_q.quarter == given.q_quarter, "left").drop("q_quarter")
+    return (per_q
             .select("quarter", "deals", "open_amount", "quota",
                     F.try_divide(F.col("open_amount").cast("double"), F.col("quota").cast("double")).alias("coverage")))
 
@@ -345,11 +377,14 @@ def connections_by_workspace(usage_fact: DataFrame) -> DataFrame:
                          F.when(t != 0, a.cast("double") / t.cast("double")).alias("active_ratio"))
 
 
-def run_volume_trend(usage_fact: DataFrame) -> DataFrame:
-    """Runs per calendar month and growth on the calendar month before (null when that month is absent or 0)."""
-    per_month = usage_fact.groupBy(month_start(F.col("snapshot_date")).alias("month")).agg(
+def run_volume_trend(usage_fact: DataFrame, grain: str = "month") -> DataFrame:
+    """Runs per period and growth on the period before (null when that period is absent or 0).
+
+    The period column is named ``month`` whatever the grain (week, month, quarter, year).
+    """
+    per_month = usage_fact.groupBy(period_start(F.col("snapshot_date"), grain).alias("month")).agg(
         F.coalesce(F.sum("recipe_runs"), F.lit(0)).cast("long").alias("runs"))
-    prev = per_month.select(F.add_months("month", 1).alias("p_month"), F.col("runs").alias("p_runs"))
+    prev = per_month.select(next_period(F.col("month"), grain).alias("p_month"), F.col("runs").alias("p_runs"))
     joined = per_month.join(prev, per_month.month == prev.p_month, "left")
     return joined.select("month", "runs", F.when(F.col("p_runs") != 0, (F.col("runs") - F.col("p_runs")).cast("double")
                                                   / F.col("p_runs").cast("double")).alias("growth"))
@@ -422,18 +457,18 @@ def approx_first_response_percentiles(current: DataFrame, group: str = "priority
         F.percentile_approx(m, 0.95, accuracy).cast("long").alias("p95_minutes")))
 
 
-def csat_trend(current: DataFrame) -> DataFrame:
-    """Mean score and responses per creation month (months with at least one score)."""
+def csat_trend(current: DataFrame, grain: str = "month") -> DataFrame:
+    """Mean score and responses per creation period (periods with at least one score)."""
     return (current.where(F.col("csat_score").isNotNull())
-            .groupBy(month_start(F.col("created_at")).alias("month"))
+            .groupBy(period_start(F.col("created_at"), grain).alias("month"))
             .agg(F.count("*").alias("responses"), F.avg(F.col("csat_score").cast("double")).alias("avg_csat")))
 
 
-def escalation_rate(current: DataFrame, escalated: Column | None = None) -> DataFrame:
-    """Share of tickets per creation month meeting ``escalated`` (default: Urgent priority)."""
+def escalation_rate(current: DataFrame, escalated: Column | None = None, grain: str = "month") -> DataFrame:
+    """Share of tickets per creation period meeting ``escalated`` (default: Urgent priority)."""
     if escalated is None:
         escalated = F.lower(strip_ws(F.col("priority"))).eqNullSafe(F.lit("urgent"))
-    return (current.groupBy(month_start(F.col("created_at")).alias("month"))
+    return (current.groupBy(period_start(F.col("created_at"), grain).alias("month"))
             .agg(F.count("*").alias("tickets"), F.count_if(escalated).alias("escalated"))
             .select("month", "tickets", "escalated",
                     (F.col("escalated").cast("double") / F.col("tickets").cast("double")).alias("rate")))

@@ -131,3 +131,34 @@ def test_salted_wide_table_equals_plain_joins(spark, odd):
         salted = parts.wide(F.lit(None).cast("timestamp"), deals_per_task=per_task)
         assert salted.count() == plain.count()
         assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_grains_plan_and_quota_tables(spark, sf001):
+    from revlens.operators import dashboards as DB
+    from revlens.plans import revenue, usage
+    fact = usage.fct_platform_usage(spark, sf001)
+    months = {r.month: r.runs for r in DB.run_volume_trend(fact).collect()}
+    quarters = {r.month: r.runs for r in DB.run_volume_trend(fact, "quarter").collect()}
+    assert sum(months.values()) == sum(quarters.values())
+    assert all(m.month in (1, 4, 7, 10) for m in quarters)
+    weeks = DB.run_volume_trend(fact, "week").collect()
+    assert all(r.month.weekday() == 0 for r in weeks)
+    plan = spark.createDataFrame([(D(2024, 1, 1), Decimal("123.00"))], "month date, planned_net_new_arr decimal(18,2)")
+    rows = {r.month: r for r in DB.net_new_arr_vs_plan(spark, revenue.fct_arr(spark, sf001), D(2025, 3, 31),
+                                                       plan=plan).collect()}
+    assert rows[D(2024, 1, 1)].planned_net_new_arr == Decimal("123.00") and rows[D(2024, 2, 1)].planned_net_new_arr is None
+    quota = spark.createDataFrame([(D(2024, 1, 1), 1000)], "quarter date, quota int")
+    cov = {r.quarter: r for r in DB.quota_coverage_by_quarter(revenue.fct_opportunities(spark, sf001), quota=quota).collect()}
+    if D(2024, 1, 1) in cov:
+        assert cov[D(2024, 1, 1)].quota == Decimal("1000.00")
+
+
+def test_materialize_model(spark, sf001):
+    from revlens.plans import revenue
+    from revlens.session import run_dir
+    from revlens.sources.materialize import materialize_model
+    dim = revenue.dim_accounts(spark, sf001)
+    materialize_model(dim, "dim_accounts_view")
+    assert spark.table("dim_accounts_view").count() == dim.count()
+    stored = materialize_model(dim, "dim_accounts_table", "table", f"{run_dir(spark, 'mat')}/dim")
+    assert stored.select("loaded_at").distinct().count() == 1 and spark.table("dim_accounts_table").count() == dim.count()
