@@ -76,8 +76,20 @@ def _earliest_converted_lead(leads: DataFrame, key: str, out_key: str) -> DataFr
             .groupBy(F.col(key).alias(out_key)).agg(best))
 
 
-def lead_conversion(accounts: DataFrame, leads: DataFrame) -> DataFrame:
-    """Lead attribution per live account: its earliest converted lead, or nulls."""
+def lead_conversion(accounts: DataFrame, leads: DataFrame, grain: str = "account") -> DataFrame:
+    """Lead attribution: the earliest converted lead (then lowest lead id).
+
+    ``grain="account"``: one row per live account, with nulls when it has no
+    converted lead. ``grain="opportunity"``: one row per converted opportunity
+    id, as the opportunity fact attributes leads.
+    """
+    if grain == "opportunity":
+        firsts = _earliest_converted_lead(leads, "converted_opportunity_id", "opportunity_id")
+        return firsts.select("opportunity_id", F.col("b.lead_id").alias("lead_id"),
+                             F.col("b.lead_source").alias("lead_source"), F.col("b.lead_type").alias("lead_type"),
+                             F.col("b.converted_at").alias("converted_at"), F.col("b.account_id").alias("account_id"))
+    if grain != "account":
+        raise ValueError(f"unknown grain {grain!r}")
     firsts = _earliest_converted_lead(leads, "account_id", "k")
     dim = dim_accounts(accounts).select("account_id")
     return dim.join(firsts, dim.account_id == firsts.k, "left").select(

@@ -81,22 +81,26 @@ def accounts_by_industry(parts: WideParts) -> DataFrame:
             .orderBy(F.col("account_count").desc(), F.col("industry").asc_nulls_last()))
 
 
-def fanout_safe_totals(parts: WideParts, literal: bool = False) -> DataFrame:
-    """Per industry: distinct accounts, distinct deals, and the deal amount total.
+def fanout_safe_totals(parts: WideParts, literal: bool = False,
+                       groups: tuple[str, ...] = ("industry",)) -> DataFrame:
+    """Per group of account columns: distinct accounts, distinct deals, and the deal amount total.
 
     The entity form counts each deal once (two deals of equal amount both count);
     ``literal=True`` sums distinct amount values instead, as a plain
-    ``SUM(DISTINCT arr)`` over the wide table would.
+    ``SUM(DISTINCT arr)`` over the wide table would. Null group values form groups.
     """
-    per_industry_accounts = parts.accounts.groupBy("industry").agg(F.count("*").alias("accounts"))
+    groups = list(groups)
+    per_group_accounts = parts.accounts.groupBy(*groups).agg(F.count("*").alias("accounts"))
     deals = parts.account_opportunities()
     total = F.sum_distinct("arr") if literal else F.sum("arr")
-    per_industry_deals = deals.groupBy(F.col("industry").alias("d_industry")).agg(
+    per_group_deals = deals.groupBy(*[F.col(g).alias(f"d_{g}") for g in groups]).agg(
         F.count("*").alias("opportunities"), total.cast("decimal(28,2)").alias("total_arr"))
-    joined = per_industry_accounts.join(
-        per_industry_deals, per_industry_accounts.industry.eqNullSafe(per_industry_deals.d_industry), "left")
-    return joined.select("industry", "accounts",
-                         F.coalesce(F.col("opportunities"), F.lit(0)).alias("opportunities"),
+    cond = None
+    for g in groups:
+        c = per_group_accounts[g].eqNullSafe(per_group_deals[f"d_{g}"])
+        cond = c if cond is None else cond & c
+    joined = per_group_accounts.join(per_group_deals, cond, "left")
+    return joined.select(*groups, "accounts", F.coalesce(F.col("opportunities"), F.lit(0)).alias("opportunities"),
                          "total_arr")
 
 

@@ -162,3 +162,32 @@ def test_materialize_model(spark, sf001):
     assert spark.table("dim_accounts_view").count() == dim.count()
     stored = materialize_model(dim, "dim_accounts_table", "table", f"{run_dir(spark, 'mat')}/dim")
     assert stored.select("loaded_at").distinct().count() == 1 and spark.table("dim_accounts_table").count() == dim.count()
+
+
+def test_lead_conversion_grains_and_literal_totals(spark, sf001):
+    from revlens.operators import marts as MM
+    from revlens.operators import metrics as A
+    from revlens.plans import revenue
+    from revlens.sources.tables import read_table
+    accounts, leads = read_table(spark, sf001, "accounts"), read_table(spark, sf001, "leads")
+    per_opp = MM.lead_conversion(accounts, leads, "opportunity")
+    assert per_opp.count() == per_opp.select("opportunity_id").distinct().count()
+    fact = {r.opportunity_id: r.lead_id for r in revenue.fct_opportunities(spark, sf001).collect()}
+    for r in per_opp.collect():
+        if r.opportunity_id in fact:
+            assert fact[r.opportunity_id] == r.lead_id
+    parts = revenue.wide_parts(spark, sf001)
+    entity = {r.industry: r for r in A.fanout_safe_totals(parts).collect()}
+    literal = {r.industry: r for r in A.fanout_safe_totals(parts, literal=True).collect()}
+    assert all((literal[k].total_arr or 0) <= (entity[k].total_arr or 0) for k in entity)
+    by_type = A.fanout_safe_totals(parts, groups=("industry", "account_type")).collect()
+    assert sum(r.accounts for r in by_type) == sum(r.accounts for r in entity.values())
+
+
+def test_stop_words_are_optional(spark):
+    from revlens.operators import query_log as QQ
+    df = spark.createDataFrame([("q", "show accounts with revenue", "SELECT REVENUE FROM db.s.t", "SUCCESS")],
+                               "query_id string, prompt string, query_text string, execution_status string")
+    plain = QQ.score_queries(df).first().signals[3]
+    stopped = QQ.score_queries(df, stop_words=("show", "with", "accounts")).first().signals[3]
+    assert (plain.passed, stopped.passed) == (False, True)
