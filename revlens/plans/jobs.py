@@ -42,11 +42,14 @@ def build_revenue_marts(spark: SparkSession, folder: str, root: str | None = Non
     t = Tables(spark, folder)
     root = root or run_dir(spark, "revenue_marts")
     loaded = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    _store(spark, root, "dim_accounts", M.dim_accounts(t.accounts))
-    _store(spark, root, "fct_opportunities", M.fct_opportunities(t.opportunities, t.accounts, t.leads, loaded))
-    arr = _store(spark, root, "fct_arr", M.fct_arr(t.contracts, t.accounts, AS_OF, SPINE_START, loaded),
-                 partition_by=["arr_month"])
-    usage = _store(spark, root, "fct_platform_usage", M.fct_platform_usage(t.platform_usage))
+    store_concurrently(spark, root, {
+        "dim_accounts": M.dim_accounts(t.accounts),
+        "fct_opportunities": M.fct_opportunities(t.opportunities, t.accounts, t.leads, loaded),
+        "fct_arr": M.fct_arr(t.contracts, t.accounts, AS_OF, SPINE_START, loaded),
+        "fct_platform_usage": M.fct_platform_usage(t.platform_usage),
+    }, partitions={"fct_arr": ["arr_month"]})
+    arr = StoredTable(spark, f"{root}/fct_arr").read()
+    usage = StoredTable(spark, f"{root}/fct_platform_usage").read()
     tables = {
         "raw_accounts": t.accounts, "raw_leads": t.leads, "raw_opportunities": t.opportunities,
         "raw_contracts": t.contracts, "raw_usage": t.platform_usage, "raw_tickets": t.support_tickets,
@@ -98,10 +101,26 @@ def daily_dashboard_refresh(spark: SparkSession, folder: str, root: str | None =
         "usage_recipes_daily": recipes,
         "usage_connections_daily": connections,
     }
-    counts = []
-    for name, df in metrics.items():
-        counts.append((name, _store(spark, root, name, df).count()))
-    return spark.createDataFrame(counts, "metric string, rows bigint")
+    counts = store_concurrently(spark, root, metrics)
+    return spark.createDataFrame(sorted(counts.items()), "metric string, rows bigint")
+
+
+def store_concurrently(spark: SparkSession, root: str, frames: dict[str, DataFrame], workers: int = 4,
+                       partitions: dict[str, list[str]] | None = None) -> dict:
+    """Store independent frames as concurrent Spark jobs; returns each stored table's row count.
+
+    The metrics read only stored facts, so their jobs do not depend on one
+    another; submitting them from a few threads lets the cluster overlap them
+    instead of idling between small jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def store(item):
+        name, df = item
+        return name, _store(spark, root, name, df, (partitions or {}).get(name)).count()
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return dict(pool.map(store, frames.items()))
 
 
 def score_query_log(spark: SparkSession, folder: str, root: str | None = None, threshold: int = Q.THRESHOLD) -> DataFrame:
