@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from revlens.operators import query_log as Q
 from revlens.operators.incremental import upsert_by_key
+from revlens.session import reliable_checkpoint
 from revlens.sources.stored import StoredTable
 
 PREVIEW_CHARS = 300
@@ -48,12 +49,12 @@ def publish_verified_queries(scored: DataFrame, table: StoredTable, scored_at: s
                            "content")
     if dry_run:
         return report.drop("content")
+    # Scored and rendered once: the write and the returned report read the same rows.
+    report = reliable_checkpoint(report)
     published = (report.where(F.col("status").isin("pushed", "updated"))
                  .select("path", "query_id", "total_score", "content",
                          F.lit(scored_at).cast("timestamp").alias("scored_at")))
     current = table.read_or_empty(VERIFIED_SCHEMA)
     merged = upsert_by_key(current, published, ["path"], dedupe=True, order_col="query_id")
     table.replace(merged)
-    # The report was planned against the version stored before this run; versions
-    # are immutable folders, so it still describes that state after the switch.
     return report.drop("content")

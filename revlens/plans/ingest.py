@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.operators import ingest as G
 from revlens.operators import marts as M
-from revlens.session import run_dir
+from revlens.session import reliable_checkpoint, run_dir
 from revlens.sources.stored import AppendOnlyTable, StoredTable
 from revlens.sources.tables import Tables
 
@@ -16,8 +17,13 @@ log = logging.getLogger(__name__)
 
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed good records; bad ones are written with a reason to a quarantine table."""
-    good, bad = G.quarantine_bad_records(Tables(spark, folder).usage_landing)
+    """Parsed good records; bad ones are written with a reason to a quarantine table.
+
+    The landing records are parsed once and checkpointed; both outputs read that.
+    """
+    parsed = reliable_checkpoint(G.parse_landed(Tables(spark, folder).usage_landing))
+    good = parsed.where(F.col("reason").isNull()).select(*G.GOOD_COLUMNS)
+    bad = parsed.where(F.col("reason").isNotNull()).select("record_id", "landed_at", "payload", "reason")
     stored = StoredTable(spark, f"{run_dir(spark, 'quarantine')}/usage_quarantine").replace(bad)
     log.warning("quarantined %d landed usage records", stored.count())
     return good
