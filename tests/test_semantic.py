@@ -67,16 +67,19 @@ def test_match_columns_ranks_ties_by_position_and_caps_at_k(spark):
     assert q1[0].query_tokens == ["contract", "value"]
 
 
-def test_scores_match_dense_formula_on_the_catalog(spark, sf001):
-    models = read_table(spark, sf001, "semantic_models")
-    questions = read_table(spark, sf001, "questions")
-    got = {(r.question_id, r.position): r.match_score
-           for r in SM.score_relevance(questions, SM.extract_columns(models)).collect()}
-    cat = {m: [c["description"] if c else None for c in (cols or [])]
-           for m, cols in duckdb.sql(f"SELECT model_id, columns FROM '{sf001}/semantic_models.parquet'").fetchall()}
-    qs = duckdb.sql(f"SELECT DISTINCT question_id, model_id, question FROM '{sf001}/questions.parquet' "
-                    f"ORDER BY question_id LIMIT 60").fetchall()
-    for qid, mid, text in qs:
-        if mid in cat:
-            for pos, s in enumerate(dense_scores(text, cat[mid])):
-                assert abs(got[(qid, pos)] - s) < 1e-9
+def test_scores_match_dense_formula_on_the_catalog(spark, sf001, odd):
+    for folder in (sf001, odd):
+        models = read_table(spark, folder, "semantic_models")
+        questions = read_table(spark, folder, "questions")
+        got = {(r.question_id, r.position): r.match_score
+               for r in SM.score_relevance(questions, SM.extract_columns(models)).collect()}
+        cat = {m: [c["description"] if c else None for c in (cols or [])]
+               for m, cols in duckdb.sql(f"SELECT model_id, columns FROM '{folder}/semantic_models.parquet'").fetchall()}
+        qs = duckdb.sql(f"SELECT DISTINCT question_id, model_id, question FROM '{folder}/questions.parquet'").fetchall()
+        expected = 0
+        for qid, mid, text in qs:
+            if mid in cat:
+                for pos, s in enumerate(dense_scores(text, cat[mid])):
+                    expected += 1
+                    assert abs(got[(qid, pos)] - s) < 1e-9
+        assert len(got) == expected
