@@ -76,6 +76,9 @@ def test_batches_restarts_and_one_pass_agree(spark):
     b = {(r.workspace_id, r.date.isoformat()): (r.active_recipes, r.total_recipes) for r in G.recipes_view(daily).collect()}
     assert a == b == expected_recipes()
     assert G.recipes_view(daily).count() == len(expected_recipes())
+    conns = {(r.workspace_id, r.date.isoformat()): (r.active_connections, r.total_connections)
+             for r in G.connections_view(daily).collect()}
+    assert set(conns) == set(expected_recipes()) and conns[("W1", "2024-01-01")] == (3, 4)
     control = daily.control.read().where(F.col("loaded") + F.col("rejected") > 0)
     assert control.count() >= 5 and daily.mark() == max(r[1] for r in RECORDS).replace(tzinfo=None)
     assert daily.quarantine.read().count() == 10
