@@ -168,7 +168,14 @@ def load_usage_batch(records: DataFrame, store: UsageStore, apply_mark: bool = T
         rows = [(store.pipeline, r["batch_day"], r["high_water_mark"], r["loaded"], r["rejected"], run_time)
                 for r in audit]
         new_rows = spark.createDataFrame(rows, CONTROL_SCHEMA)
-        control = store.control.read().unionByName(new_rows) if store.control.exists() else new_rows
+        if store.control.exists():
+            # A replayed batch finds its audit rows (same day and mark) already stored.
+            old = store.control.read()
+            new_rows = new_rows.join(old.select("pipeline", "batch_day", "high_water_mark"),
+                                     ["pipeline", "batch_day", "high_water_mark"], "left_anti")
+            control = old.unionByName(new_rows)
+        else:
+            control = new_rows
         store.control.replace(control)
         loaded, rejected = sum(r["loaded"] for r in audit), sum(r["rejected"] for r in audit)
         return {"mark": max(r["high_water_mark"] for r in audit), "loaded": loaded, "rejected": rejected}

@@ -71,7 +71,9 @@ def test_batches_restarts_and_one_pass_agree(spark):
     daily = G.UsageStore(spark, run_dir(spark, "ingest_daily"))
     results = G.ingest_usage(records(spark), daily, batch_days=1)
     assert len([r for r in results if r["loaded"] + r["rejected"]]) == 5
+    audit_rows = daily.control.read().count()
     G.load_usage_batch(records(spark), daily, apply_mark=False)
+    assert daily.control.read().count() == audit_rows
     a = {(r.workspace_id, r.date.isoformat()): (r.active_recipes, r.total_recipes) for r in G.recipes_view(one).collect()}
     b = {(r.workspace_id, r.date.isoformat()): (r.active_recipes, r.total_recipes) for r in G.recipes_view(daily).collect()}
     assert a == b == expected_recipes()
