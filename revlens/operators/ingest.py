@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,17 @@ _DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
 _INSTANT_RE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
+def utc_day(instant: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
+def utc_instant(text: Column) -> Column:
+    """An ISO-8601 instant; text without a zone designator is read as UTC."""
+    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.try_to_timestamp(zoned)
+
+
 def parse_landed(records: DataFrame) -> DataFrame:
     """Parsed fields plus ``reason`` (null for good records). Repeated record ids count once."""
     distinct = one_row_per_key(records, ["record_id"])
@@ -64,14 +75,14 @@ def parse_landed(records: DataFrame) -> DataFrame:
                     F.lit("missing workspace_id"))
               .when(date.isNull() | ~date.rlike(_DATE_RE) | F.try_to_date(date, "yyyy-MM-dd").isNull(),
                     F.lit("invalid date"))
-              .when(updated.isNull() | ~updated.rlike(_INSTANT_RE) | F.try_to_timestamp(updated).isNull(),
+              .when(updated.isNull() | ~updated.rlike(_INSTANT_RE) | utc_instant(updated).isNull(),
                     F.lit("invalid updated_at")))
     return parsed.select(
         "record_id", "landed_at", "payload",
         ws.alias("workspace_id"), F.col("j.account_id").alias("account_id"),
         F.try_to_date(date, "yyyy-MM-dd").alias("date"),
         *[F.col(f"j.{c}").alias(c) for c in COUNTERS],
-        F.try_to_timestamp(updated).alias("updated_at"),
+        utc_instant(updated).alias("updated_at"),
         reason.alias("reason"))
 
 
@@ -148,7 +159,7 @@ def load_usage_batch(records: DataFrame, store: UsageStore, apply_mark: bool = T
     try:
         good = parsed.where(F.col("reason").isNull()).select(*GOOD_COLUMNS)
         bad = parsed.where(F.col("reason").isNotNull()).select("record_id", "landed_at", "payload", "reason")
-        days = (parsed.groupBy(F.to_date(F.col("landed_at")).alias("batch_day"))
+        days = (parsed.groupBy(utc_day(F.col("landed_at")).alias("batch_day"))
                 .agg(F.max("landed_at").alias("high_water_mark"),
                      F.count_if(F.col("reason").isNull()).alias("loaded"),
                      F.count_if(F.col("reason").isNotNull()).alias("rejected")))
@@ -193,10 +204,10 @@ def ingest_usage(records: DataFrame, store: UsageStore, batch_days: int | None =
         if batch_days is None:
             batch = pending
         else:
-            first = pending.agg(F.min(F.to_date("landed_at"))).first()[0]
+            first = pending.agg(F.min(utc_day(F.col("landed_at")))).first()[0]
             if first is None:
                 return results
-            batch = pending.where(F.to_date("landed_at") < F.lit(first + dt.timedelta(days=batch_days)))
+            batch = pending.where(utc_day(F.col("landed_at")) < F.lit(first + dt.timedelta(days=batch_days)))
         res = load_usage_batch(batch, store)
         results.append(res)
         if batch_days is None or res["loaded"] + res["rejected"] == 0:

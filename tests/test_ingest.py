@@ -93,3 +93,20 @@ def test_stream_equals_batch_load_on_the_landing_table(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.count() == a.select("workspace_id", "date").distinct().count()
     assert read_table(spark, sf001, "usage_landing").count() > a.count()
+
+
+def test_parsing_and_days_do_not_depend_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    # Made-up landed records for the test.
+    rows = [("z1", dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc), payload(updated_at="2024-01-02T00:00:00")),
+            ("z2", dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc), payload(updated_at="2024-01-02T01:00:00+01:00"))]
+    df = spark.createDataFrame(rows, "record_id string, landed_at timestamp, payload string")
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got = {r.record_id: (r.updated_at_utc, r.day) for r in G.parse_landed(df).select(
+                "record_id", F.unix_seconds("updated_at").alias("updated_at_utc"),
+                G.utc_day(F.col("landed_at")).alias("day")).collect()}
+            assert got == {"z1": (1704153600, dt.date(2024, 1, 1)), "z2": (1704153600, dt.date(2024, 1, 1))}, tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
