@@ -257,15 +257,22 @@ def pipeline_velocity(opp_fact: DataFrame) -> DataFrame:
 
 def avg_days_in_stage(stage_history: DataFrame, as_of: dt.date,
                       closed_stages: tuple[str, ...] = ("Closed Won", "Closed Lost")) -> DataFrame:
-    """Mean days per open stage, from entering it to the next change (or ``as_of``)."""
-    rows = stage_history.where(F.col("stage_name").isNotNull()).select(
-        "opportunity_id", "stage_name", "entered_at").distinct()
-    w = Window.partitionBy("opportunity_id").orderBy("entered_at", "stage_name")
-    nxt = F.lead("entered_at").over(w)
-    days = F.datediff(F.coalesce(nxt, F.lit(as_of)), F.col("entered_at"))
-    stints = rows.select("stage_name", days.alias("days")).where(~F.col("stage_name").isin(*closed_stages))
-    return stints.groupBy("stage_name").agg(F.avg(F.col("days").cast("double")).alias("avg_days"),
-                                            F.count("*").alias("stints"))
+    """Mean days per open stage, from entering it to the next change (or ``as_of``).
+
+    Each opportunity's distinct (date, stage) changes are collected as a sorted
+    set, combined on the map side so repeated rows never cross the shuffle, and
+    each change's successor is read from the array: one shuffle, no window.
+    """
+    per_opp = (stage_history.where(F.col("stage_name").isNotNull())
+               .groupBy("opportunity_id")
+               .agg(F.array_sort(F.collect_set(F.struct("entered_at", "stage_name"))).alias("changes")))
+    stints = per_opp.select(F.posexplode("changes").alias("i", "c"), "changes").select(
+        F.col("c.stage_name").alias("stage_name"),
+        F.datediff(F.coalesce(F.try_element_at(F.col("changes"), F.col("i") + 2)["entered_at"], F.lit(as_of)),
+                   F.col("c.entered_at")).alias("days"))
+    return (stints.where(~F.col("stage_name").isin(*closed_stages))
+            .groupBy("stage_name").agg(F.avg(F.col("days").cast("double")).alias("avg_days"),
+                                       F.count("*").alias("stints")))
 
 
 def at_risk_opportunities(opp_fact: DataFrame, as_of: dt.date, idle_days: int = 14) -> DataFrame:
