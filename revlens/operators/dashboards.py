@@ -296,11 +296,8 @@ def active_users(activity: DataFrame) -> DataFrame:
     events, summed per day and accumulated over the day series, so the cost is
     one pass over user-days, not user-days x 30.
     """
-    per_user = (activity.where(F.col("user_id").isNotNull())
-                .groupBy("user_id").agg(F.array_sort(F.collect_set(F.to_date(F.col("ts")))).alias("days")))
-    spans = per_user.select(F.posexplode("days").alias("i", "day"), "days").select(
-        "day", F.try_element_at(F.col("days"), F.col("i") + 2).alias("next_day"))
-    return _active_from_spans(spans)
+    events = activity.where(F.col("user_id").isNotNull()).select("user_id", F.to_date(F.col("ts")).alias("day"))
+    return active_users_from_days(events)
 
 
 def user_days(activity: DataFrame) -> DataFrame:
@@ -311,7 +308,7 @@ def user_days(activity: DataFrame) -> DataFrame:
 
 def active_users_from_days(user_days: DataFrame, first: dt.date | None = None,
                            last: dt.date | None = None) -> DataFrame:
-    """``active_users`` from distinct (user_id, day) pairs.
+    """``active_users`` from (user_id, day) rows; repeats are collapsed by the day set.
 
     With ``first`` and ``last`` only those days are returned, and only pairs from
     ``first - 29`` to ``last`` are needed to make them exact; the series then
@@ -319,8 +316,10 @@ def active_users_from_days(user_days: DataFrame, first: dt.date | None = None,
     """
     if first is not None:
         user_days = user_days.where(F.col("day").between(F.lit(first - dt.timedelta(days=29)), F.lit(last)))
-    nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
-    return _active_from_spans(user_days.select("day", nxt.alias("next_day")), first, last)
+    per_user = user_days.groupBy("user_id").agg(F.array_sort(F.collect_set("day")).alias("days"))
+    spans = per_user.select(F.posexplode("days").alias("i", "day"), "days").select(
+        "day", F.try_element_at(F.col("days"), F.col("i") + 2).alias("next_day"))
+    return _active_from_spans(spans, first, last)
 
 
 def _active_from_spans(spans: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
