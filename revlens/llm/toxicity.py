@@ -21,7 +21,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.labelled import held_out, labelled_sample
@@ -33,7 +33,7 @@ BEGINNINGS = (6, 5, 4)
 #: Documents a word or beginning must occur in to count, and the weight of the prior in documents.
 LEAST_DOCUMENTS, PRIOR = 8, 2.0
 #: Smallest log-odds that count as an effect, and what every other word costs.
-EFFECT, COST = 1.0, 0.5
+EFFECT, COST = 2.5, 0.5
 
 _NOT_WORD = re.compile(r"[\W_]+")
 _PASSAGE = "first_word int, last_word int, score double, surprise double, passage string"
@@ -121,8 +121,12 @@ def _log_odds(sample: DataFrame) -> dict[str, float]:
     """The words and beginnings of effect, and frequent words of none whose beginning has one."""
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda w: F.length(w) > 0)
     words = F.array_distinct(F.transform(words, lambda w: F.regexp_replace(w, r"[^\p{L}\p{N}\p{M}]+", "")))
-    forms = [words] + [F.transform(F.filter(words, lambda w, n=n: F.length(w) >= n),
-                                   lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in BEGINNINGS]
+
+    def beginnings(n: int) -> Column:
+        return F.transform(F.filter(words, lambda w: F.length(w) >= n),
+                           lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
+
+    forms = [words, *map(beginnings, BEGINNINGS)]
     seen = sample.select("label", F.explode(F.array_distinct(F.concat(*forms))).alias("form"))
     counts = (seen.groupBy("form").agg(F.sum("label").alias("toxic"), F.count("*").alias("docs"))
               .filter(F.col("docs") >= LEAST_DOCUMENTS))
