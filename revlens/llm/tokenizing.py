@@ -57,25 +57,36 @@ class TextEncoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self._lib.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _letters_only(self, word: str) -> bytes:
-        """The ids of a space and ``word``, which is one piece for the merges."""
+    def _merged(self, word: str, lead: str) -> bytes:
+        """The ids of ``lead`` and ``word``, which consists of letters and so is one piece for the merges."""
         spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
         width = self._width
-        return b"".join([t.id.to_bytes(width, "little") for t in self._merge(f"{self._letters[32]}{spelled}")])
+        return b"".join([t.id.to_bytes(width, "little") for t in self._merge(lead + spelled)])
+
+    def _mark(self, marks: str) -> bytes:
+        if marks not in self._marks:
+            self._marks = self._marks if len(self._marks) < 10_000 else {}
+            self._marks[marks] = self._whole(marks)
+        return self._marks[marks]
+
+    def _bare(self, word: str) -> bytes:
+        """The ids of ``word`` where no space precedes it."""
+        body = word.rstrip(_END_MARKS)
+        if not body.isalpha():
+            return self._whole(word)
+        return self._merged(body, "") + (self._mark(word[len(body):]) if body != word else b"")
 
     def _word(self, word: str) -> bytes:
         """The ids of a space and ``word``, remembered while there is room."""
         body = word.rstrip(_END_MARKS)
-        if not body.isalpha():
-            ids = self._whole(f" {word}")
-        elif body == word:
-            ids = self._letters_only(word)
+        if body == word and word.isalpha():
+            ids = self._merged(word, self._letters[32])
+        elif body.isalpha():
+            ids = (self._words.get(body) or self._word(body)) + self._mark(word[len(body):])
+        elif len(lines := word.split()) == 2 and word == "\n".join(lines):  # a line ends between two words
+            return (self._words.get(lines[0]) or self._word(lines[0])) + self._mark("\n") + self._bare(lines[1])
         else:
-            marks = word[len(body):]
-            if marks not in self._marks:
-                self._marks = self._marks if len(self._marks) < 10_000 else {}
-                self._marks[marks] = self._whole(marks)
-            ids = (self._words.get(body) or self._word(body)) + self._marks[marks]
+            ids = self._whole(f" {word}")
         if len(self._words) < self._remembered:
             self._words[word] = ids
         else:
@@ -94,7 +105,7 @@ class TextEncoder:
         parts = list(map(self._words.get, words))
         if None in parts:
             parts = [self._word(w) if p is None else p for w, p in zip(words, parts)]
-        return np.frombuffer(self._whole(first) + b"".join(parts), self.dtype)
+        return np.frombuffer(self._bare(first) + b"".join(parts), self.dtype)
 
 
 @lru_cache(maxsize=2)
