@@ -137,15 +137,18 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 
 
 def _leader_ties(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
-    """The ties (leader, class) in one bucket."""
-    ties, free = [], np.ones(len(ids), bool)
+    """The classes of one bucket that leaders tie together, each tied once to the first of them."""
+    family, free = np.arange(len(ids)), np.ones(len(ids), bool)
     while free.any():
         leader = int(np.argmax(free))
         alike = (sketches == sketches[leader]).mean(1)
         free &= alike < BELONGS
         free[leader] = False
-        ties += [(ids[leader], i) for i in ids[alike >= TIED] if i != ids[leader]]
-    return ties
+        joined = np.zeros(len(ids), bool)
+        joined[family[alike >= TIED]] = True
+        family[joined[family]] = np.argmax(joined)
+    tied = np.flatnonzero((family != np.arange(len(ids))) & (ids != ids[family]))
+    return list(zip(ids[family[tied]].tolist(), ids[tied].tolist()))
 
 
 def _bucket_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,7 @@ class PartitionModel:
         return np.maximum(vectors @ w1 + b1, 0) @ w2 + b2
 
 
-def neighbour_graph(vectors: np.ndarray, k: int = 10, rows: int = 1000) -> np.ndarray:
+def neighbour_graph(vectors: np.ndarray, k: int = 10, rows: int = 200) -> np.ndarray:
     """The ``k`` nearest others of every vector, by blocks of ``rows``."""
     k, found = min(k, len(vectors) - 1), []
     for at in range(0, len(vectors), rows):
@@ -143,7 +143,7 @@ def nearest_in(ids: np.ndarray, vectors: np.ndarray, query: np.ndarray, products
 
 
 def nearest_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, parts: int = 32, recall: float = 0.95,
-                       sample_rows: int = 20_000, block_rows: int = 20_000) -> DataFrame:
+                       sample_rows: int = 10_000, block_rows: int = 20_000) -> DataFrame:
     """For each row of ``vectors`` (vec_id, embedding) whose id is divisible by ``query_every``, its ``k`` nearest others.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in
@@ -151,7 +151,7 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, p
     hold a null or non-finite component take no part, nor do those of another
     length than the sample's first. The network is fitted on at most
     ``sample_rows`` vectors, chosen by a hash of their id; every vector is
-    indexed. A twentieth of the sample is held out from fitting and decides how
+    indexed. 200 sampled vectors are held out from fitting and decide how
     many parts a query searches to find ``recall`` of its neighbours. A sample of
     under 1,000 vectors is the whole table, which then is one part. Rows with a
     null id are ignored, repeated rows count once, other columns are ignored.
@@ -161,17 +161,17 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, p
                              F.col("embedding").cast("array<double>").alias("v"))
               .filter("vec_id is not null and v is not null and exists(v, x -> x <> 0)"
                       " and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"))
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).collect()
+    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("v").toArrow()["v"]
     results = "query_id long, rank int, vec_id long, score double"
-    if not sample:
+    if not len(sample):
         return spark.createDataFrame([], results)
-    length = len(sample[0]["v"])
-    fitted = np.array([r["v"] for r in sample if len(r["v"]) == length])
+    length = len(sample[0])
+    fitted = np.stack([v.values.to_numpy() for v in sample if len(v) == length])
     if len(sample) < 1000:
         probes = 1
         fit = PartitionModel((np.zeros((length, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)))
     else:
-        held_out, fitted = np.split(fitted, [len(fitted) // 20])
+        held_out, fitted = np.split(fitted, [200])
         fit = learn_partitions(fitted, parts)
         probes = probes_for(fit, fitted, held_out, k, recall)
     model = spark.sparkContext.broadcast(fit)
