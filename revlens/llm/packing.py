@@ -57,7 +57,7 @@ def repeat_counts(fills: np.ndarray, histogram: np.ndarray, steps: int = 1500) -
     weight = np.where(np.arange(size) > 0, 1 / np.maximum(histogram, 1), 0.0)
     flat = fills.ravel()
     used = np.bincount(flat, minlength=size)
-    step = 1 / max((weight * used * 3).max(), 1e-12)
+    step = 1 / np.maximum((weight * used)[fills].sum(1), 1e-12)  # one for each fill: a separable upper bound
     x = y = np.zeros(len(fills))
     t = 1.0
     for _ in range(steps):

@@ -101,15 +101,18 @@ def test_packing_places_every_id_once(docs, bpe_file, library):
     assert pack_documents(docs.limit(0), bpe_file).count() == 0
 
 
-def test_packing_plan_uses_the_histogram_with_little_padding():
-    histogram = np.random.default_rng(3).integers(0, 2000, 257)
-    used = np.zeros(257, int)
-    for lengths, n in plan_packing(histogram):
+def test_packing_plan_uses_every_piece_with_little_padding():
+    draw = np.random.default_rng(3)
+    cuts = np.sort(draw.integers(0, 257, (100_000, 2)), 1)  # sequences without padding, cut in up to three
+    pieces = np.stack([cuts[:, 0], cuts[:, 1] - cuts[:, 0], 256 - cuts[:, 1]])
+    histogram = np.bincount(pieces.ravel(), minlength=257)
+    histogram[0] = 0
+    plan, used = plan_packing(histogram), np.zeros(257, int)
+    for lengths, n in plan:
         assert sum(lengths) <= 256
         np.add.at(used, lengths, n)
-    assert (used[1:] == histogram[1:]).all()
-    sequences = sum(n for _, n in plan_packing(histogram))
-    assert (histogram * np.arange(257)).sum() / (256 * sequences) > 0.98
+    assert (used == histogram).all()
+    assert sum(n for _, n in plan) < 1.02 * len(cuts)
 
 
 def test_repeated_windows():
