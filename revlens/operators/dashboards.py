@@ -114,11 +114,13 @@ def arr_retention(arr_fact: DataFrame, first_month: dt.date, last_month: dt.date
 
 
 def arr_movements(arr_fact: DataFrame, first_month: dt.date, last_month: dt.date) -> DataFrame:
-    """Monthly ARR movements: new, expansion, contraction and churn, annualised (x 12).
+    """Monthly ARR movements: new, expansion, contraction, churn and credits, annualised (x 12).
 
     Per account, the month's recurring revenue is compared with the previous
     month's: from zero to positive is new, growth is expansion, a fall that stays
-    positive is contraction, and a fall to zero is churn. Accounts are matched
+    positive is contraction, and a fall to zero or below is churn. Changes between
+    amounts that are not positive are credits, so the five add up to the net
+    change. Accounts are matched
     with a full outer join on (account, month), so no account's history is held
     in one place. Contracts without an account are left out.
     """
@@ -142,6 +144,7 @@ def arr_movements(arr_fact: DataFrame, first_month: dt.date, last_month: dt.date
         total((F.col("old") > 0) & (F.col("cur") > F.col("old"))).alias("expansion_arr"),
         total((F.col("cur") > 0) & (F.col("cur") < F.col("old"))).alias("contraction_arr"),
         total((F.col("old") > 0) & (F.col("cur") <= 0)).alias("churned_arr"),
+        total((F.col("old") <= 0) & (F.col("cur") <= 0)).alias("credit_arr"),
         (F.sum("delta") * 12).cast(MONEY).alias("net_change_arr"))
 
 

@@ -40,7 +40,7 @@ def changed_since(source: DataFrame, mark, lookback_days: int = 3, column: str =
 def sync_schema(target: DataFrame, new_schema: T.StructType) -> DataFrame:
     """Align stored rows to a new schema: new columns are null, removed ones dropped, types followed.
 
-    A type change that a value cannot follow becomes null rather than failing the load.
+    A value that cannot follow its type change fails the load, whatever the session's ANSI setting.
     """
     have = {f.name: f.dataType for f in target.schema.fields}
     cols = []
@@ -50,7 +50,10 @@ def sync_schema(target: DataFrame, new_schema: T.StructType) -> DataFrame:
         elif have[f.name] == f.dataType:
             cols.append(F.col(f.name))
         else:
-            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+            followed = F.col(f.name).try_cast(f.dataType)
+            lost = followed.isNull() & F.col(f.name).isNotNull()
+            cols.append(F.when(lost, F.raise_error(F.lit(f"a stored value of {f.name} is no {f.dataType.simpleString()}"))
+                               .cast(f.dataType)).otherwise(followed).alias(f.name))
     return target.select(*cols)
 
 

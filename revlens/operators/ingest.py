@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.functions.versions import one_row_per_key
+from revlens.session import reliable_checkpoint
 from revlens.sources.stored import PartitionedTable, StoredTable
 
 COUNTERS = ("active_recipes", "total_recipes", "active_connections", "total_connections", "recipe_runs")
@@ -43,6 +44,9 @@ CONTROL_SCHEMA = T.StructType([
     T.StructField("high_water_mark", T.TimestampType()), T.StructField("loaded", T.LongType()),
     T.StructField("rejected", T.LongType()), T.StructField("run_at", T.TimestampType())])
 
+#: One object of scalar, array or object values: braces outside strings close only at the end.
+_STRING_RE = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_ONE_OBJECT_RE = (r'^\{(?:[^"{}]++|' + _STRING_RE + r'|\{(?:[^"{}]++|' + _STRING_RE + r')*+\})*+\}$')
 _DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
 _INSTANT_RE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
@@ -62,7 +66,7 @@ def parse_landed(records: DataFrame) -> DataFrame:
     """Parsed fields plus ``reason`` (null for good records). Repeated record ids count once."""
     distinct = one_row_per_key(records, ["record_id"])
     p = F.from_json(F.col("payload"), PAYLOAD_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
     parsed = distinct.select("record_id", "landed_at", "payload", p.alias("j"))
     text = F.regexp_replace(F.coalesce(F.col("payload"), F.lit("")), r"^\s+|\s+$", "")
     date = F.col("j.date")
@@ -70,6 +74,7 @@ def parse_landed(records: DataFrame) -> DataFrame:
     ws = F.col("j.workspace_id")
     reason = (F.when(F.col("payload").isNull() | (text == ""), F.lit("empty payload"))
               .when(~text.startswith("{") | F.col("j").isNull(), F.lit("not a JSON object"))
+              .when(~text.rlike(_ONE_OBJECT_RE), F.lit("text around the JSON object"))
               .when(F.col("j._corrupt").isNotNull(), F.lit("unparseable JSON or non-integer counter"))
               .when(ws.isNull() | (ws == "") | ~F.col("payload").rlike(r'"workspace_id"\s*:\s*"'),
                     F.lit("missing workspace_id"))
@@ -155,43 +160,40 @@ def load_usage_batch(records: DataFrame, store: UsageStore, apply_mark: bool = T
     """
     mark = store.mark()
     pending = records if (mark is None or not apply_mark) else records.where(F.col("landed_at") > F.lit(mark))
-    parsed = parse_landed(pending).cache()
-    try:
-        good = parsed.where(F.col("reason").isNull()).select(*GOOD_COLUMNS)
-        bad = parsed.where(F.col("reason").isNotNull()).select("record_id", "landed_at", "payload", "reason")
-        days = (parsed.groupBy(utc_day(F.col("landed_at")).alias("batch_day"))
-                .agg(F.max("landed_at").alias("high_water_mark"),
-                     F.count_if(F.col("reason").isNull()).alias("loaded"),
-                     F.count_if(F.col("reason").isNotNull()).alias("rejected")))
-        audit = days.collect()
-        if not audit:
-            return {"mark": mark, "loaded": 0, "rejected": 0}
-        quarantined = bad
-        if store.quarantine.exists():
-            old = store.quarantine.read()
-            quarantined = old.join(bad.select(F.col("record_id").alias("_b")), old.record_id == F.col("_b"),
-                                   "left_anti").unionByName(bad)
-        store.quarantine.replace(quarantined)
-        _merge_latest(store.recipes, good, RECIPES)
-        _merge_latest(store.connections, good, CONNECTIONS)
-        run_time = dt.datetime.now(dt.timezone.utc)
-        spark = records.sparkSession
-        rows = [(store.pipeline, r["batch_day"], r["high_water_mark"], r["loaded"], r["rejected"], run_time)
-                for r in audit]
-        new_rows = spark.createDataFrame(rows, CONTROL_SCHEMA)
-        if store.control.exists():
-            # A replayed batch finds its audit rows (same day and mark) already stored.
-            old = store.control.read()
-            new_rows = new_rows.join(old.select("pipeline", "batch_day", "high_water_mark"),
-                                     ["pipeline", "batch_day", "high_water_mark"], "left_anti")
-            control = old.unionByName(new_rows)
-        else:
-            control = new_rows
-        store.control.replace(control)
-        loaded, rejected = sum(r["loaded"] for r in audit), sum(r["rejected"] for r in audit)
-        return {"mark": max(r["high_water_mark"] for r in audit), "loaded": loaded, "rejected": rejected}
-    finally:
-        parsed.unpersist()
+    parsed = reliable_checkpoint(parse_landed(pending))
+    good = parsed.where(F.col("reason").isNull()).select(*GOOD_COLUMNS)
+    bad = parsed.where(F.col("reason").isNotNull()).select("record_id", "landed_at", "payload", "reason")
+    days = (parsed.groupBy(utc_day(F.col("landed_at")).alias("batch_day"))
+            .agg(F.max("landed_at").alias("high_water_mark"),
+                 F.count_if(F.col("reason").isNull()).alias("loaded"),
+                 F.count_if(F.col("reason").isNotNull()).alias("rejected")))
+    audit = days.collect()
+    if not audit:
+        return {"mark": mark, "loaded": 0, "rejected": 0}
+    quarantined = bad
+    if store.quarantine.exists():
+        old = store.quarantine.read()
+        quarantined = old.join(bad.select(F.col("record_id").alias("_b")), old.record_id == F.col("_b"),
+                               "left_anti").unionByName(bad)
+    store.quarantine.replace(quarantined)
+    _merge_latest(store.recipes, good, RECIPES)
+    _merge_latest(store.connections, good, CONNECTIONS)
+    run_time = dt.datetime.now(dt.timezone.utc)
+    spark = records.sparkSession
+    rows = [(store.pipeline, r["batch_day"], r["high_water_mark"], r["loaded"], r["rejected"], run_time)
+            for r in audit]
+    new_rows = spark.createDataFrame(rows, CONTROL_SCHEMA)
+    if store.control.exists():
+        # A replayed batch finds its audit rows (same day and mark) already stored.
+        old = store.control.read()
+        new_rows = new_rows.join(old.select("pipeline", "batch_day", "high_water_mark"),
+                                 ["pipeline", "batch_day", "high_water_mark"], "left_anti")
+        control = old.unionByName(new_rows)
+    else:
+        control = new_rows
+    store.control.replace(control)
+    loaded, rejected = sum(r["loaded"] for r in audit), sum(r["rejected"] for r in audit)
+    return {"mark": max(r["high_water_mark"] for r in audit), "loaded": loaded, "rejected": rejected}
 
 
 def ingest_usage(records: DataFrame, store: UsageStore, batch_days: int | None = None) -> list[dict]:
@@ -214,9 +216,17 @@ def ingest_usage(records: DataFrame, store: UsageStore, batch_days: int | None =
             return results
 
 
+def _daily_view(table: PartitionedTable, columns: list[str]) -> DataFrame:
+    """The stored daily rows; none before the first good record."""
+    if table.exists():
+        return table.read().select(*columns)
+    types = ["string", "date", "long", "long", "timestamp"]
+    return table.spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(columns, types)))
+
+
 def recipes_view(store: UsageStore) -> DataFrame:
-    return store.recipes.read().select(*RECIPES)
+    return _daily_view(store.recipes, RECIPES)
 
 
 def connections_view(store: UsageStore) -> DataFrame:
-    return store.connections.read().select(*CONNECTIONS)
+    return _daily_view(store.connections, CONNECTIONS)

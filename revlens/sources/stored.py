@@ -1,20 +1,22 @@
 """Stored tables on parquet.
 
 Parquet has no MERGE and a table cannot be overwritten while it is being read.
-A stored table is therefore a folder of immutable versions plus a small pointer
-file naming the current one: a writer builds the new version completely, then
-switches the pointer. Readers never see a half-written table, a failed or
-restarted job leaves the previous version current, and an executor lost during
-the write only makes Spark retry tasks of a version nobody reads yet.
+A stored table is therefore a folder of immutable data folders plus numbered
+pointer files, each naming the folders that make up one version. A writer builds
+the new data completely and then creates the next pointer; nothing that a pointer
+names is ever changed. Readers take the highest pointer, so a run stopped at any
+step leaves the previous version current, and a rerun starts from it.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_POINTER = "_CURRENT"
+_POINTERS = "_versions"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -24,53 +26,52 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
+def _read_pointer(spark: SparkSession, table: str) -> tuple[int, dict[str, str]]:
+    """The number and content (partition value -> data folder) of the highest pointer; (0, {}) if there is none."""
+    fs, folder = _fs(spark, f"{table}/{_POINTERS}")
+    if not fs.exists(folder):
+        return 0, {}
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    numbers = [int(name) for name in names if name.isdigit()]
+    if not numbers:
+        return 0, {}
+    stream = fs.open(_fs(spark, f"{table}/{_POINTERS}/{max(numbers):012d}")[1])
     try:
-        jvm = spark.sparkContext._jvm
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return line.strip() if line else None
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+    return max(numbers), json.loads(text)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file atomically: write a temporary file, then rename it over the target."""
-    fs, hpath = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+def _write_pointer(spark: SparkSession, table: str, number: int, content: dict[str, str]) -> None:
+    """Create pointer ``number``: a hidden file is written whole and then renamed to a name that is still free."""
+    target = f"{table}/{_POINTERS}/{number:012d}"
+    fs, hidden = _fs(spark, f"{table}/{_POINTERS}/.{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(json.dumps(content).encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    _, final = _fs(spark, target)
+    if fs.exists(final) or not fs.rename(hidden, final):
+        raise RuntimeError(f"another run has written version {number} of {table}")
 
 
 class StoredTable:
-    """A parquet table at ``path`` with versioned, all-or-nothing replacement."""
+    """A parquet table at ``path`` with all-or-nothing replacement."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def current_version(self) -> str | None:
-        return _read_text(self.spark, f"{self.path}/{_POINTER}")
-
     def exists(self) -> bool:
-        return self.current_version() is not None
+        return bool(_read_pointer(self.spark, self.path)[1])
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+        _, content = _read_pointer(self.spark, self.path)
+        if not content:
             raise FileNotFoundError(f"no stored version at {self.path}")
-        return self.spark.read.parquet(f"{self.path}/{version}")
+        return self.spark.read.parquet(f"{self.path}/{content['']}")
 
     def read_or_empty(self, schema) -> DataFrame:
         """The stored rows, or an empty frame of ``schema`` when nothing is stored yet."""
@@ -80,12 +81,13 @@ class StoredTable:
 
     def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version, switch to it and return the stored rows."""
+        number, _ = _read_pointer(self.spark, self.path)
         version = f"v-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path}/{version}")
-        _write_text(self.spark, f"{self.path}/{_POINTER}", version)
+        _write_pointer(self.spark, self.path, number + 1, {"": version})
         return self.read()
 
 
@@ -93,13 +95,10 @@ class PartitionedTable:
     """A parquet table partitioned by one column whose runs rewrite only the partitions they touch.
 
     Large facts that receive small, recent deltas (usage snapshots, daily usage
-    tables) are stored this way: a run reads only the affected partitions
-    (partition pruning), merges its delta into them, and replaces exactly those
-    partitions with Spark's dynamic partition overwrite. The merged rows are
-    checkpointed to the shared folder first, because a path cannot be
-    overwritten while it is being read. A run stopped during the commit leaves
-    some partitions new and some old; rerunning it converges because the merge
-    rules (keep the latest version per key) are idempotent.
+    tables) are stored this way: a run reads only the affected partitions, merges
+    its delta into them, and writes them anew beside the old ones. The next
+    pointer then names the new folders for these partitions and the old folders
+    for the rest. A run stopped before that changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_col: str):
@@ -108,26 +107,36 @@ class PartitionedTable:
         self.partition_col = partition_col
 
     def exists(self) -> bool:
-        """True once at least one partition folder has been committed."""
-        fs, hpath = _fs(self.spark, self.path)
-        if not fs.exists(hpath):
-            return False
-        prefix = f"{self.partition_col}="
-        return any(st.getPath().getName().startswith(prefix) for st in fs.listStatus(hpath))
+        """True once at least one partition has been stored."""
+        return bool(_read_pointer(self.spark, self.path)[1])
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        _, content = _read_pointer(self.spark, self.path)
+        if not content:
+            raise FileNotFoundError(f"no stored partition at {self.path}")
+        return self.spark.read.parquet(*[f"{self.path}/{folder}" for folder in content.values()])
 
     def partitions_of(self, df: DataFrame) -> list:
         """The distinct partition values of ``df`` (bounded by the partition count, e.g. months)."""
         return [r[0] for r in df.select(self.partition_col).distinct().collect()]
 
     def overwrite_partitions(self, df: DataFrame) -> None:
-        """Replace the partitions present in ``df``; every other partition is left as it is."""
-        from revlens.session import reliable_checkpoint
-        staged = reliable_checkpoint(df)
-        (staged.repartition(self.partition_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition_col).parquet(self.path))
+        """Replace the partitions present in ``df``; every other partition is left as it is.
+
+        The rows are rebalanced by partition, so that a large partition is written
+        by several tasks and a small one by a single task.
+        """
+        number, content = _read_pointer(self.spark, self.path)
+        version, folder_col = f"v-{uuid.uuid4().hex}", "_partition"
+        value = F.coalesce(F.col(self.partition_col).cast("string"), F.lit("null"))
+        (df.withColumn(folder_col, value).hint("rebalance", F.col(folder_col))
+         .write.mode("errorifexists").partitionBy(folder_col).parquet(f"{self.path}/{version}"))
+        fs, written = _fs(self.spark, f"{self.path}/{version}")
+        prefix = f"{folder_col}="
+        names = [status.getPath().getName() for status in fs.listStatus(written)]
+        new = {name[len(prefix):]: f"{version}/{name}" for name in names if name.startswith(prefix)}
+        if new:
+            _write_pointer(self.spark, self.path, number + 1, content | new)
 
 
 class AppendOnlyTable:

@@ -5,7 +5,7 @@ keeps the compact table of distinct (user, day) pairs instead, partitioned by
 month. Each micro-batch merges its new pairs into their months (late events
 land on the day of their ``ts``) and recomputes only the metric months that the
 new days can change: from the month of the earliest new day through 29 days
-after the latest, clipped to the observed range. Both tables are rewritten
+after the latest, and any gap between them and the days known before. Both tables are rewritten
 only in those months, so a batch costs what it touches, not the whole history.
 """
 
@@ -45,12 +45,19 @@ def update_active_users(new_pairs: DataFrame, pairs: PartitionedTable, metric: P
         old = pairs.read().where(F.col("month").isin(months)).select("user_id", "day", "month")
         tagged = old.unionByName(tagged).distinct()
     pairs.overwrite_partitions(tagged)
-    first, last = lo, hi
+    r_lo, r_hi = lo, hi + dt.timedelta(days=29)
+    last = hi
     if metric.exists():
+        # Days without activity between the known range and the new days get rows too.
         seen = metric.read().agg(F.min("day").alias("a"), F.max("day").alias("b")).first()
-        first, last = min(first, seen["a"]), max(last, seen["b"])
-    r_lo = max(dt.date(lo.year, lo.month, 1), first)
-    r_hi = min(_month_end(hi + dt.timedelta(days=29)), last)
+        if hi < seen["a"]:
+            r_hi = max(r_hi, seen["a"])
+        r_lo, last = min(lo, seen["b"] + dt.timedelta(days=1)), max(hi, seen["b"])
+        first = min(lo, seen["a"])
+    else:
+        first = lo
+    r_lo = max(dt.date(r_lo.year, r_lo.month, 1), first)
+    r_hi = min(_month_end(r_hi), last)
     since = r_lo - dt.timedelta(days=29)
     window = (pairs.read().where(F.col("month").between(F.lit(dt.date(since.year, since.month, 1)), F.lit(r_hi)))
               .select("user_id", "day"))

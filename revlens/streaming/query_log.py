@@ -31,4 +31,4 @@ def score_query_log_stream(spark: SparkSession, source: str, table: AppendOnlyTa
         table.append_new(score_queries(batch), ["query_id"])
 
     run_available(stream, handle, checkpoint, "score_query_log_stream")
-    return table.read()
+    return table.read() if table.exists() else score_queries(spark.createDataFrame([], LOG_SCHEMA))

@@ -5,6 +5,7 @@ import json
 import re
 
 import duckdb
+from pyspark.sql import functions as F
 
 from revlens.operators import ingest as G
 from revlens.operators import query_log as Q
@@ -58,16 +59,11 @@ def test_tokens_match_python(spark, sf001):
         assert got[qid] == [t for t in re.findall(r"[^\W]+", (text or "").lower()) if len(t) >= 2]
 
 
-def py_slug(prompt):
-    s = re.sub(r"[^a-z0-9]+", "_", (prompt or "").lower().strip())
-    return s.strip("_")[:40]
-
-
-def test_slugs_match_python(spark, sf001):
-    scored = Q.score_queries(read_table(spark, sf001, "query_history"))
-    for r in Q.verified_query_paths(Q.eligible_queries(scored)).join(scored.select("query_id", "prompt"), "query_id").collect():
-        assert r.slug == py_slug(r.prompt)
-        assert r.path == f"verified_queries/{r.query_id.replace('/', '_').replace(chr(92), '_')}_{r.slug}.sql"
+def test_slugs(spark):
+    cases = {"  Won deals, by Month? ": "won_deals_by_month", None: "", "¿¡": "", "ÄB-c__d": "b_c_d",
+             "a" * 39 + " bc": "a" * 39 + "_"}
+    rows = spark.createDataFrame([(k,) for k in cases], "prompt string").select("prompt", Q.slug(F.col("prompt")))
+    assert {r[0]: r[1] for r in rows.collect()} == cases
 
 
 def test_json_export_round_trips(spark, sf001):
