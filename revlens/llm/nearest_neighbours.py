@@ -9,10 +9,13 @@ where all vectors are compared exactly.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -161,20 +164,29 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, p
                              F.col("embedding").cast("array<double>").alias("v"))
               .filter("vec_id is not null and v is not null and exists(v, x -> x <> 0)"
                       " and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"))
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("v").toArrow()["v"]
-    results = "query_id long, rank int, vec_id long, score double"
-    if not len(sample):
-        return spark.createDataFrame([], results)
-    length = len(sample[0])
-    fitted = np.stack([v.values.to_numpy() for v in sample if len(v) == length])
-    if len(sample) < 1000:
-        probes = 1
-        fit = PartitionModel((np.zeros((length, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)))
-    else:
-        held_out, fitted = np.split(fitted, [200])
-        fit = learn_partitions(fitted, parts)
-        probes = probes_for(fit, fitted, held_out, k, recall)
-    model = spark.sparkContext.broadcast(fit)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = [v.values.to_numpy() for batch in batches for v in batch.column(0)]
+        if sample:
+            length = len(sample[0])
+            fitted, probes = np.stack([v for v in sample if len(v) == length]), 1
+            if len(fitted) < 1000:
+                found = PartitionModel((np.zeros((length, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)))
+            else:
+                asked, fitted = np.split(fitted, [200])
+                found = learn_partitions(fitted, parts)
+                probes = probes_for(found, fitted, asked, k, recall)
+            yield pa.RecordBatch.from_pydict({"length": pa.array([length], pa.int32()),
+                                              "probes": pa.array([probes], pa.int32()),
+                                              "model": pa.array([pickle.dumps(found)], pa.binary())})
+
+    # The bounded sample is fitted in one task; the network alone comes back.
+    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("v").coalesce(1)
+    learned = sample.mapInArrow(fit, "length int, probes int, model binary").collect()
+    if not learned:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    length, probes, packed = learned[0]
+    model = spark.sparkContext.broadcast(pickle.loads(packed))
 
     @F.pandas_udf("array<int>")
     def probable_parts(column: pd.Series, n: pd.Series) -> pd.Series:
