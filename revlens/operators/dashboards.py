@@ -148,6 +148,33 @@ def arr_movements(arr_fact: DataFrame, first_month: dt.date, last_month: dt.date
         (F.sum("delta") * 12).cast(MONEY).alias("net_change_arr"))
 
 
+def renewal_forecast(contracts: DataFrame) -> DataFrame:
+    """Contract value ending per month, past and ahead, and the share of it renewed.
+
+    A contract ends in the month before that of its end date. It is renewed when
+    another contract of its account both starts later and ends later. Only the
+    latest end per account and start date is compared, so an account with very
+    many contracts costs one row per day.
+    """
+    terms = contracts.where(
+        (F.col("is_deleted") == F.lit(False)) & F.col("contract_status").isin("Activated", "Signed", "Expired")
+        & (F.trunc("end_date", "month") > F.trunc("start_date", "month"))
+    ).select("account_id", "start_date", "end_date", F.coalesce("total_contract_value", F.lit(0)).alias("value"))
+    later = Window.partitionBy("account_id").orderBy(F.unix_date("start_date")).rangeBetween(1, Window.unboundedFollowing)
+    ends = (terms.where(F.col("account_id").isNotNull()).groupBy("account_id", "start_date")
+            .agg(F.max("end_date").alias("latest_end")).withColumn("later_end", F.max("latest_end").over(later))
+            .select("account_id", "start_date", "later_end"))
+    renewed = F.coalesce(F.col("later_end") > F.col("end_date"), F.lit(False))
+    ending = terms.join(ends, ["account_id", "start_date"], "left").withColumn("renewed", renewed)
+    money = "decimal(28,2)"
+    return (ending.groupBy(F.add_months(F.trunc("end_date", "month"), -1).alias("month"))
+            .agg(F.count("*").alias("ending_contracts"), F.count_if("renewed").alias("renewed_contracts"),
+                 F.sum("value").cast(money).alias("ending_value"),
+                 F.coalesce(F.sum(F.when(F.col("renewed"), F.col("value"))), F.lit(0)).cast(money).alias("renewed_value"))
+            .withColumn("renewal_rate", F.try_divide(F.col("renewed_value").cast("double"),
+                                                     F.col("ending_value").cast("double"))))
+
+
 # ----------------------------------------------------------------------------- pipeline
 
 

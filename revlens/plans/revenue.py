@@ -176,6 +176,11 @@ def arr_movements(spark: SparkSession, folder: str) -> DataFrame:
     return D.arr_movements(fct_arr(spark, folder), SPINE_START, dt.date(AS_OF.year, AS_OF.month, 1))
 
 
+def renewal_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Contract value that ends in each month and the share renewed."""
+    return D.renewal_forecast(Tables(spark, folder).contracts)
+
+
 def bookings_waterfall(spark: SparkSession, folder: str) -> DataFrame:
     return D.bookings_waterfall(fct_opportunities(spark, folder))
 
