@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.joins import broadcast_if_small
 from revlens.session import reliable_checkpoint
 from revlens.functions.versions import one_row_per_key
 
@@ -89,10 +88,10 @@ def score_relevance(questions: DataFrame, catalog: DataFrame) -> DataFrame:
     catalog are dropped. Returns question_id, model_id, position, match_score
     and the question's tokens.
     """
-    positions = broadcast_if_small(catalog.select("model_id", "position",
-                                                  (F.col("total_columns") + 1).alias("n_docs")))
+    positions = catalog.select("model_id", "position",
+                                                  (F.col("total_columns") + 1).alias("n_docs"))
     models = positions.select("model_id", "n_docs").distinct()
-    weighted = broadcast_if_small(catalog_weights(catalog))
+    weighted = catalog_weights(catalog)
     term_weights = weighted.select("model_id", "term", "w1").distinct()
     bases = weighted.select("model_id", "position", "base").distinct()
 
@@ -128,7 +127,7 @@ def match_columns(questions: DataFrame, catalog: DataFrame, top_k: int = 10) ->
     scores = score_relevance(questions, catalog)
     best = Window.partitionBy("question_id").orderBy(F.col("match_score").desc(), F.col("position").asc())
     top = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_k)
-    meta = broadcast_if_small(catalog)
+    meta = catalog
     return top.join(meta, ["model_id", "position"]).select(
         "question_id", "model_id", F.col("rank").cast("int").alias("rank"), "position", "name", "description",
         "data_type", "verified_sql", "match_score", "total_columns", "query_tokens")

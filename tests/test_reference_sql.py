@@ -2,7 +2,7 @@
 
 import pytest
 
-from revlens.compare import compare
+from tests.compare import compare
 from revlens.plans import ingest, jobs, quality, reference_sql, reference_sql_names, revenue, support, usage
 
 SPECIAL = {
