@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 _MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000}
 
 
-def _epoch_micros_ntz(c: Column) -> Column:
-    # Wall-clock microseconds since 1970-01-01, exact and independent of the session zone.
+def epoch_micros(c: Column) -> Column:
+    """Wall-clock microseconds since 1970-01-01, exact and independent of the session zone."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                             c.cast("timestamp_ntz"))
 
 
-def _floor_div(x: Column, m: int) -> Column:
-    # Integer floor division that is also right for negative values.
+def floor_div(x: Column, m: int) -> Column:
+    """Integer floor division that is also right for negative values."""
     return ((x - F.pmod(x, F.lit(m))) / F.lit(m)).cast("long")
 
 
@@ -33,7 +33,7 @@ def boundary_diff(unit: str, start: Column, end: Column) -> Column:
     unit = unit.lower()
     if unit in _MICROS:
         m = _MICROS[unit]
-        return _floor_div(_epoch_micros_ntz(end), m) - _floor_div(_epoch_micros_ntz(start), m)
+        return floor_div(epoch_micros(end), m) - floor_div(epoch_micros(start), m)
     if unit == "day":
         return F.datediff(end.cast("date"), start.cast("date")).cast("long")
     if unit == "month":

@@ -11,6 +11,7 @@ safe when one account or workspace holds a large share of the rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -116,9 +117,19 @@ FCT_OPPORTUNITY_COLUMNS = [
 ]
 
 
+def deal_states(opportunities: DataFrame) -> DataFrame:
+    """Stage, close date, amount and status of each live opportunity, under the fact's names.
+
+    For metrics that need no account or lead context: one aggregate, no join.
+    """
+    return current_opportunities(opportunities).where(is_live()).select(
+        "opportunity_id", "stage_name", "close_date", F.col("amount").alias("arr_usd"),
+        opportunity_status(F.col("is_won"), F.col("is_closed")).alias("opportunity_status"))
+
+
 def enrich_opportunities(current_opps: DataFrame, accounts: DataFrame, leads: DataFrame,
-                         loaded_at: Column | None = None) -> DataFrame:
-    """Opportunity fact rows from already-reduced opportunity versions.
+                         loaded_at: Column | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """Opportunity fact rows from already-reduced opportunity versions, followed by their ``carry`` columns.
 
     Live rows only; account context from the dimension; at most one attributed lead
     (earliest conversion, then lowest lead id), so there is no fan-out.
@@ -146,6 +157,7 @@ def enrich_opportunities(current_opps: DataFrame, accounts: DataFrame, leads: Da
         opportunity_status(F.col("is_won"), F.col("is_closed")).alias("opportunity_status"),
         "updated_at",
         loaded_at.alias("loaded_at"),
+        *[opps[c] for c in carry],
     )
 
 
@@ -268,6 +280,10 @@ WIDE_COLUMNS = [
 ]
 
 
+# Wide rows that one account may add to a task before they are split into parts.
+WIDE_ROWS_PER_TASK = 1_000_000
+
+
 class WideParts:
     """The four live inputs of the wide table, keyed by account, before fan-out.
 
@@ -319,51 +335,51 @@ class WideParts:
     def account_leads(self) -> DataFrame:
         return self.accounts.join(self.leads, self.accounts.accountid == self.leads.l_account_id, "inner")
 
-    def wide(self, refreshed_at: Column | None = None, deals_per_task: int | None = None) -> DataFrame:
+    def row_counts(self) -> DataFrame:
+        """Leads, deals and contracts of each live account that has any (``n_leads``, ``n_deals``, ``n_contracts``)."""
+        ones = [self.leads.select(F.col("l_account_id").alias("n_account"), F.lit("l").alias("side")),
+                self.opportunities.select(F.col("o_account_id").alias("n_account"), F.lit("o").alias("side")),
+                self.contracts.select(F.col("c_account_id").alias("n_account"), F.lit("c").alias("side"))]
+        return (ones[0].unionByName(ones[1]).unionByName(ones[2]).where(F.col("n_account").isNotNull())
+                .groupBy("n_account").agg(*[F.count_if(F.col("side") == side).alias(name) for side, name in
+                                            (("l", "n_leads"), ("o", "n_deals"), ("c", "n_contracts"))]))
+
+    def wide(self, refreshed_at: Column | None = None, rows_per_task: int = WIDE_ROWS_PER_TASK) -> DataFrame:
         """Each live account left-joined, independently, to its converted leads, its
         opportunities and its contracts: max(1,L)·max(1,O)·max(1,C) rows per account.
 
-        All three joins use the account id, so one hash partitioning of each input
-        serves the whole chain. With ``deals_per_task``, accounts holding more
-        deals than that are salted (see ``_salted``) so that one huge account's
-        product is spread over several tasks.
+        An account's rows are made in parts of about ``rows_per_task``. Its longest
+        side is spread over the parts by a hash of the id, the other two sides are
+        copied to each part, and the joins use (account, part). A part that received
+        nothing of the longest side makes no row. Most accounts have one part.
         """
         refreshed_at = refreshed_at if refreshed_at is not None else F.current_timestamp()
-        if deals_per_task:
-            return self._salted(refreshed_at, deals_per_task)
-        a, l, o, c = self.accounts, self.leads, self.opportunities, self.contracts
-        rows = (a.join(l, a.accountid == l.l_account_id, "left")
-                .join(o, a.accountid == o.o_account_id, "left")
-                .join(c, a.accountid == c.c_account_id, "left"))
-        return rows.select(*[F.col(x) for x in WIDE_COLUMNS[:-1]], refreshed_at.alias("last_refreshed_at"))
-
-    def _salted(self, refreshed_at: Column, deals_per_task: int) -> DataFrame:
-        """The wide rows with hot accounts split into ``ceil(deals / deals_per_task)`` salts.
-
-        A hot account's deals are spread over its salts by a hash of the deal id;
-        its lead rows and its contracts are copied once per salt, and the joins
-        use (account, salt). A salt that received no deal would produce a row
-        with an empty deal side; such rows are dropped, since a salted account
-        has deals. Accounts under the threshold keep a single salt, so their
-        rows are exactly those of the plain joins.
-        """
-        a, l, o, c = self.accounts, self.leads, self.opportunities, self.contracts
-        counts = (o.groupBy(F.col("o_account_id").alias("s_account"))
-                  .agg(F.ceil(F.count("*") / F.lit(deals_per_task)).cast("int").alias("salts"))
-                  .where(F.col("salts") > 1))
-        acct = a.join(counts, a.accountid == counts.s_account, "left").select(
-            *a.columns, F.coalesce(F.col("salts"), F.lit(1)).alias("salts"))
-        with_leads = acct.join(l, acct.accountid == l.l_account_id, "left")
-        spread = with_leads.select("*", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
-        deals = o.join(counts, o.o_account_id == counts.s_account, "left").select(
-            *o.columns, F.pmod(F.xxhash64("opportunityid"), F.coalesce(F.col("salts"), F.lit(1))).cast("int")
-            .alias("o_salt"))
-        deals_joined = spread.join(deals, (spread.accountid == deals.o_account_id) & (spread.salt == deals.o_salt),
-                                   "left").where((F.col("salts") == 1) | F.col("opportunityid").isNotNull())
-        copies = c.join(counts, c.c_account_id == counts.s_account, "left").select(
-            *c.columns, F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)).alias("c_salt"))
-        rows = deals_joined.join(copies, (deals_joined.accountid == copies.c_account_id)
-                                 & (deals_joined.salt == copies.c_salt), "left")
+        n_leads, n_deals, n_contracts = F.col("n_leads"), F.col("n_deals"), F.col("n_contracts")
+        longest = F.greatest(n_leads, n_deals, n_contracts)
+        made = (F.greatest(n_leads, F.lit(1)).cast("double") * F.greatest(n_deals, F.lit(1))
+                * F.greatest(n_contracts, F.lit(1)))
+        split = (self.row_counts()
+                 .select("n_account", F.least(F.ceil(made / F.lit(rows_per_task)), longest).cast("int").alias("parts"),
+                         F.when(n_deals == longest, "o").when(n_leads == longest, "l").otherwise("c").alias("spread"))
+                 .where(F.col("parts") > 1))
+        every = F.sequence(F.lit(0), F.coalesce(F.col("parts"), F.lit(1)) - 1)
+
+        def in_parts(side: DataFrame, account: str, row_id: str, name: str) -> DataFrame:
+            own = F.array(F.pmod(F.xxhash64(row_id), F.col("parts")).cast("int"))
+            return side.join(split, side[account] == split.n_account, "left").select(
+                *[side[c] for c in side.columns],
+                F.explode(F.when(F.col("spread") == name, own).otherwise(every)).alias(f"{name}_part"))
+
+        a = self.accounts
+        accounts = a.join(split, a.accountid == split.n_account, "left").select(
+            *[a[c] for c in a.columns], "spread", F.explode(every).alias("part"))
+        rows = accounts
+        for side, account, row_id, name in ((self.leads, "l_account_id", "leadid", "l"),
+                                            (self.opportunities, "o_account_id", "opportunityid", "o"),
+                                            (self.contracts, "c_account_id", "contractid", "c")):
+            placed = in_parts(side, account, row_id, name)
+            rows = (rows.join(placed, (rows.accountid == placed[account]) & (rows.part == placed[f"{name}_part"]), "left")
+                    .where(~F.col("spread").eqNullSafe(F.lit(name)) | F.col(account).isNotNull()))
         return rows.select(*[F.col(x) for x in WIDE_COLUMNS[:-1]], refreshed_at.alias("last_refreshed_at"))
 
 

@@ -6,8 +6,7 @@ inputs (``WideParts``) wherever the answer is the same: distinct counts and
 per-entity sums never need the fan-out, and a hot account with thousands of
 deals would otherwise blow up into millions of rows inside one task. Metrics
 that return wide rows themselves (``converted_lead_rows``,
-``large_active_contracts``) filter the wide table, and Catalyst pushes the filter
-below the joins.
+``large_active_contracts``) repeat their rows by the counts of the other sides.
 """
 
 from __future__ import annotations
@@ -21,21 +20,41 @@ from revlens.functions.dates import month_start
 from revlens.operators.marts import ARR_STATUSES, WideParts
 
 
-def converted_lead_rows(wide: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Wide rows of converted leads, optionally with conversion date in [start, end). Fan-out kept."""
-    cond = F.col("account_to_lead_conversion").eqNullSafe(F.lit(True))
+def _repeated(rows: DataFrame, first: str, second: str) -> DataFrame:
+    """Each row max(1, first) · max(1, second) times; the two steps keep the generated arrays short."""
+    for n in (first, second):
+        times = F.greatest(F.coalesce(F.col(n), F.lit(0)), F.lit(1))
+        rows = rows.select("*", F.explode(F.sequence(F.lit(1).cast("long"), times)).alias(f"{n}_copy"))
+    return rows
+
+
+def converted_lead_rows(parts: WideParts, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Wide rows of converted leads, optionally with conversion date in [start, end).
+
+    A lead appears once per deal and contract of its account, so only their counts are joined.
+    """
+    leads = parts.account_leads()
     if start is not None:
-        cond = cond & (F.col("converted_date") >= F.lit(start))
+        leads = leads.where(F.col("converted_date") >= F.lit(start))
     if end is not None:
-        cond = cond & (F.col("converted_date") < F.lit(end))
-    return wide.where(cond).select("leadid", "accountid", "account_name", "converted_date")
+        leads = leads.where(F.col("converted_date") < F.lit(end))
+    counts = parts.row_counts()
+    rows = (leads.select("leadid", "accountid", "account_name", "converted_date")
+            .join(counts, F.col("accountid") == counts.n_account, "left"))
+    return _repeated(rows, "n_deals", "n_contracts").select("leadid", "accountid", "account_name", "converted_date")
+
 
+def large_active_contracts(parts: WideParts, minimum: float = 100000) -> DataFrame:
+    """Wide rows of exactly-``Activated`` contracts worth strictly more than ``minimum``.
 
-def large_active_contracts(wide: DataFrame, minimum: float = 100000) -> DataFrame:
-    """Wide rows of exactly-``Activated`` contracts worth strictly more than ``minimum``."""
-    return (wide.where((F.col("contract_status") == "Activated")
-                       & (F.col("total_contract_value") > F.lit(minimum)))
-            .select("contractid", "contract_name", "contract_status", "total_contract_value"))
+    A contract appears once per lead and deal of its account, so only their counts are joined.
+    """
+    large = parts.account_contracts().where((F.col("contract_status") == "Activated")
+                                            & (F.col("total_contract_value") > F.lit(minimum)))
+    counts = parts.row_counts()
+    columns = ["contractid", "contract_name", "contract_status", "total_contract_value"]
+    rows = large.select("accountid", *columns).join(counts, F.col("accountid") == counts.n_account, "left")
+    return _repeated(rows, "n_leads", "n_deals").select(*columns)
 
 
 def won_opportunities_by_account(parts: WideParts) -> DataFrame:

@@ -81,53 +81,69 @@ def catalog_weights(catalog: DataFrame) -> DataFrame:
     return reliable_checkpoint(weighted.withColumn("base", F.sum((F.col("tf") * F.col("w0")) ** 2).over(per_doc)))
 
 
-def score_relevance(questions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Score of every (question, column of its model); zeros included.
+def model_questions(questions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each question of a model in the catalog once, with its tokens and the model's column count."""
+    models = catalog.select("model_id", "total_columns").distinct()
+    return (one_row_per_key(questions, ["question_id"])
+            .select("question_id", "model_id", tokens(F.col("question")).alias("query_tokens"))
+            .join(models, "model_id"))
+
 
-    ``catalog`` is ``extract_columns`` output. Questions with no model in the
-    catalog are dropped. Returns question_id, model_id, position, match_score
-    and the question's tokens.
+def shared_term_scores(asked: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Score of each (question, column) pair with a term in common; all other pairs score 0.
+
+    ``asked`` is ``model_questions`` output, ``catalog`` is ``extract_columns`` output.
     """
-    positions = catalog.select("model_id", "position",
-                                                  (F.col("total_columns") + 1).alias("n_docs"))
-    models = positions.select("model_id", "n_docs").distinct()
     weighted = catalog_weights(catalog)
     term_weights = weighted.select("model_id", "term", "w1").distinct()
-    bases = weighted.select("model_id", "position", "base").distinct()
-
-    qs = (one_row_per_key(questions, ["question_id"])
-          .select("question_id", "model_id", tokens(F.col("question")).alias("query_tokens"))
-          .join(models, "model_id", "left_semi"))
-    q_terms = (qs.select("question_id", "model_id", F.explode(terms(F.col("query_tokens"))).alias("term"))
-               .groupBy("question_id", "model_id", "term").agg(F.count("*").alias("tf_q")))
-    q_weighted = (q_terms.join(term_weights, ["model_id", "term"], "left").join(models, "model_id")
-                  .select("question_id", "model_id", "term", "tf_q",
-                          F.coalesce(F.col("w1"), _idf(F.col("n_docs"), F.lit(1))).alias("w1q")))
+    q_terms = (asked.select("question_id", "model_id", "total_columns", F.explode(terms(F.col("query_tokens"))).alias("term"))
+               .groupBy("question_id", "model_id", "total_columns", "term").agg(F.count("*").alias("tf_q")))
+    unseen = _idf(F.col("total_columns") + 1, F.lit(1))
+    q_weighted = (q_terms.join(term_weights, ["model_id", "term"], "left")
+                  .select("question_id", "model_id", "term", "tf_q", F.coalesce(F.col("w1"), unseen).alias("w1q")))
     q_norm = q_weighted.groupBy("question_id").agg(F.sum((F.col("tf_q") * F.col("w1q")) ** 2).alias("q2"))
     shared = (q_weighted.join(weighted.drop("n_docs"), ["model_id", "term"])
               .groupBy("question_id", "position").agg(
                   F.sum(F.col("tf_q") * F.col("tf") * F.col("w1") ** 2).alias("dot"),
-                  F.sum(F.col("tf") ** 2 * (F.col("w1") ** 2 - F.col("w0") ** 2)).alias("fix")))
-    pairs = qs.join(positions.drop("n_docs"), "model_id")
-    scored = (pairs.join(shared, ["question_id", "position"], "left")
-              .join(q_norm, "question_id", "left")
-              .join(bases, ["model_id", "position"], "left"))
-    denom = F.sqrt(F.col("q2") * (F.coalesce(F.col("base"), F.lit(0.0)) + F.coalesce(F.col("fix"), F.lit(0.0))))
-    score = F.when(F.col("dot").isNull() | (denom == 0) | denom.isNull(), F.lit(0.0)).otherwise(F.col("dot") / denom)
-    return scored.select("question_id", "model_id", "position", F.bround(score, 4).alias("match_score"),
-                         "query_tokens")
+                  F.sum(F.col("tf") ** 2 * (F.col("w1") ** 2 - F.col("w0") ** 2)).alias("fix"),
+                  F.max("base").alias("base")))
+    norm = F.sqrt(F.col("q2") * (F.col("base") + F.col("fix")))
+    return shared.join(q_norm, "question_id").select(
+        "question_id", "position", F.bround(F.col("dot") / norm, 4).alias("match_score"))
+
+
+def score_relevance(questions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Score of every (question, column of its model); zeros included.
+
+    Questions with no model in the catalog are dropped. Returns question_id,
+    model_id, position and match_score.
+    """
+    asked = model_questions(questions, catalog)
+    pairs = asked.select("question_id", "model_id").join(catalog.select("model_id", "position"), "model_id")
+    return pairs.join(shared_term_scores(asked, catalog), ["question_id", "position"], "left").select(
+        "question_id", "model_id", "position", F.coalesce(F.col("match_score"), F.lit(0.0)).alias("match_score"))
 
 
 def match_columns(questions: DataFrame, catalog: DataFrame, top_k: int = 10) -> DataFrame:
     """The best ``top_k`` columns per question (score descending, then catalog position).
 
-    Each window partition is one question's columns (at most the model's column
-    count), so no partition grows with the data.
+    Columns that share no term score 0 and rank by position, so only the model's
+    first ``top_k`` can be among the best. Each question therefore ranks the
+    columns it shares a term with, padded with those; both lists are bounded by
+    the model, and columns are joined to the catalog only once ranked.
     """
-    scores = score_relevance(questions, catalog)
-    best = Window.partitionBy("question_id").orderBy(F.col("match_score").desc(), F.col("position").asc())
-    top = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top_k)
-    meta = catalog
-    return top.join(meta, ["model_id", "position"]).select(
-        "question_id", "model_id", F.col("rank").cast("int").alias("rank"), "position", "name", "description",
+    asked = model_questions(questions, catalog)
+    scored = (shared_term_scores(asked, catalog).groupBy("question_id")
+              .agg(F.collect_list(F.struct((-F.col("match_score")).alias("s"), F.col("position").alias("p"))).alias("hits")))
+    hits = F.coalesce(F.col("hits"), F.array().cast("array<struct<s:double,p:int>>"))
+    first = F.sequence(F.lit(0), F.least(F.col("total_columns"), F.lit(top_k)) - 1)
+    padding = F.transform(F.array_except(first, F.transform(hits, lambda h: h["p"])),
+                          lambda p: F.struct(F.lit(0.0).alias("s"), p.alias("p")))
+    best = F.slice(F.array_sort(F.concat(hits, padding)), 1, top_k)
+    top = (asked.join(scored, "question_id", "left")
+           .select("question_id", "model_id", "query_tokens", F.posexplode(best).alias("i", "b"))
+           .select("question_id", "model_id", "query_tokens", (F.col("i") + 1).cast("int").alias("rank"),
+                   F.col("b.p").alias("position"), F.abs("b.s").alias("match_score")))
+    return top.join(catalog, ["model_id", "position"]).select(
+        "question_id", "model_id", "rank", "position", "name", "description",
         "data_type", "verified_sql", "match_score", "total_columns", "query_tokens")

@@ -20,6 +20,7 @@ from revlens.operators import metrics as A
 from revlens.operators import quality as Qa
 from revlens.operators import query_log as Q
 from revlens.operators import staging as S
+from revlens.operators.incremental import refresh_revenue_facts
 from revlens.operators.ingest import usage_daily_tables
 from revlens.plans.revenue import AS_OF, SPINE_START
 from revlens.session import run_dir
@@ -37,19 +38,14 @@ def _store(spark: SparkSession, root: str, name: str, df: DataFrame, partition_b
 def build_revenue_marts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stage the sources, build the dimension and the three facts, store them, then run the rules.
 
-    Returns the quality report over the stored tables.
+    Incremental refreshes continue on the stored facts. Returns the quality report over the stored tables.
     """
     t = Tables(spark, folder)
     root = root or run_dir(spark, "revenue_marts")
-    loaded = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    store_concurrently(spark, root, {
-        "dim_accounts": M.dim_accounts(t.accounts),
-        "fct_opportunities": M.fct_opportunities(t.opportunities, t.accounts, t.leads, loaded),
-        "fct_arr": M.fct_arr(t.contracts, t.accounts, AS_OF, SPINE_START, loaded),
-        "fct_platform_usage": M.fct_platform_usage(t.platform_usage),
-    }, partitions={"fct_arr": ["arr_month"]})
-    arr = StoredTable(spark, f"{root}/fct_arr").read()
-    usage = StoredTable(spark, f"{root}/fct_platform_usage").read()
+    _store(spark, root, "dim_accounts", M.dim_accounts(t.accounts))
+    facts = refresh_revenue_facts(t.opportunities, t.accounts, t.leads, t.contracts, t.platform_usage, root, AS_OF,
+                                  full_refresh=True)
+    arr, usage = facts["fct_arr"], facts["fct_platform_usage"]
     tables = {
         "raw_accounts": t.accounts, "raw_leads": t.leads, "raw_opportunities": t.opportunities,
         "raw_contracts": t.contracts, "raw_usage": t.platform_usage, "raw_tickets": t.support_tickets,
@@ -71,8 +67,8 @@ def daily_dashboard_refresh(spark: SparkSession, folder: str, root: str | None =
     parts = M.WideParts(t.accounts, t.leads, t.opportunities, t.contracts)
     _store(spark, root, "account_wide", parts.wide(loaded))
     opp = _store(spark, root, "fct_opportunities", M.fct_opportunities(t.opportunities, t.accounts, t.leads, loaded))
-    arr = _store(spark, root, "fct_arr", M.fct_arr(t.contracts, t.accounts, as_of, SPINE_START, loaded),
-                 partition_by=["arr_month"])
+    arr = _store(spark, root, "fct_arr", M.fct_arr(t.contracts, t.accounts, as_of, SPINE_START, loaded)
+                 .hint("rebalance", F.col("arr_month")), partition_by=["arr_month"])
     usage = _store(spark, root, "fct_platform_usage", M.fct_platform_usage(t.platform_usage))
     tickets = _store(spark, root, "current_tickets", D.current_tickets(t.support_tickets))
     dim = M.dim_accounts(t.accounts).select(F.col("account_id").alias("e_id"), "employee_count")
@@ -105,8 +101,7 @@ def daily_dashboard_refresh(spark: SparkSession, folder: str, root: str | None =
     return spark.createDataFrame(sorted(counts.items()), "metric string, rows bigint")
 
 
-def store_concurrently(spark: SparkSession, root: str, frames: dict[str, DataFrame], workers: int = 4,
-                       partitions: dict[str, list[str]] | None = None) -> dict:
+def store_concurrently(spark: SparkSession, root: str, frames: dict[str, DataFrame], workers: int = 4) -> dict:
     """Store independent frames as concurrent Spark jobs; returns each stored table's row count.
 
     The metrics read only stored facts, so their jobs do not depend on one
@@ -117,7 +112,7 @@ def store_concurrently(spark: SparkSession, root: str, frames: dict[str, DataFra
 
     def store(item):
         name, df = item
-        return name, _store(spark, root, name, df, (partitions or {}).get(name)).count()
+        return name, _store(spark, root, name, df).count()
 
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return dict(pool.map(store, frames.items()))

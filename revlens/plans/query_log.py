@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.operators import history as H
 from revlens.operators import query_log as Q
 from revlens.sources.tables import Tables
 
@@ -77,3 +78,7 @@ def verified_query_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def render_verified_queries(spark: SparkSession, folder: str) -> DataFrame:
     return Q.render_verified_queries(eligible_queries(spark, folder), SCORED_AT)
+
+
+def warehouse_load_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return H.warehouse_load_by_hour(_log(spark, folder))

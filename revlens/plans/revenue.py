@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from revlens.functions.money import cents_to_dollars, dollars_to_cents
 from revlens.operators import dashboards as D
 from revlens.operators import marts as M
+from revlens.operators import history as H
 from revlens.operators import metrics as A
 from revlens.operators import staging as S
 from revlens.session import run_dir
@@ -23,8 +24,6 @@ from revlens.sources.tables import Tables
 
 AS_OF = dt.date(2025, 3, 31)
 SPINE_START = M.SPINE_START
-# Accounts with more deals than this have their wide-table fan-out spread over several tasks.
-WIDE_DEALS_PER_TASK = 2000
 
 
 # ----------------------------------------------------------------------------- staging
@@ -86,23 +85,20 @@ def wide_parts(spark: SparkSession, folder: str) -> M.WideParts:
     return M.WideParts(t.accounts, t.leads, t.opportunities, t.contracts)
 
 
-def account_wide_table(spark: SparkSession, folder: str, deals_per_task: int | None = None) -> DataFrame:
-    """The wide table as a lazy frame (not stored), with hot accounts salted."""
-    return wide_parts(spark, folder).wide(deals_per_task=deals_per_task or WIDE_DEALS_PER_TASK)
+def account_wide_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table as a lazy frame (not stored)."""
+    return wide_parts(spark, folder).wide()
 
 
-def build_account_wide_table(spark: SparkSession, folder: str, target: str | None = None,
-                             deals_per_task: int = WIDE_DEALS_PER_TASK) -> DataFrame:
+def build_account_wide_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rebuild and replace the stored wide table; every row carries one refresh time.
 
     The refresh time is fixed on the Spark driver before the write, so all tasks (and
-    any retried task) stamp the same value. Accounts with more than
-    ``deals_per_task`` deals are salted so their fan-out spreads over tasks.
+    any retried task) stamp the same value.
     """
     refreshed = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    wide = wide_parts(spark, folder).wide(refreshed, deals_per_task)
     table = StoredTable(spark, target or f"{run_dir(spark, 'account_wide')}/account_wide")
-    return table.replace(wide)
+    return table.replace(wide_parts(spark, folder).wide(refreshed))
 
 
 # ----------------------------------------------------------------------------- wide-table metrics
@@ -112,11 +108,11 @@ def won_opportunities_by_account(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def converted_lead_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return A.converted_lead_rows(account_wide_table(spark, folder), dt.date(2024, 10, 1), dt.date(2025, 1, 1))
+    return A.converted_lead_rows(wide_parts(spark, folder), dt.date(2024, 10, 1), dt.date(2025, 1, 1))
 
 
 def large_active_contracts(spark: SparkSession, folder: str) -> DataFrame:
-    return A.large_active_contracts(account_wide_table(spark, folder), 100000)
+    return A.large_active_contracts(wide_parts(spark, folder), 100000)
 
 
 def distinct_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,3 +200,15 @@ def avg_days_in_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 def at_risk_opportunities(spark: SparkSession, folder: str) -> DataFrame:
     return D.at_risk_opportunities(fct_opportunities(spark, folder), AS_OF, 14)
+
+
+def pipeline_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Open pipeline by stage at each month end through the extract date."""
+    t = Tables(spark, folder)
+    return H.pipeline_history(M.deal_states(t.opportunities), t.stage_history, AS_OF)
+
+
+def weighted_pipeline_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected bookings per close quarter from the win rates of the stages."""
+    t = Tables(spark, folder)
+    return H.weighted_pipeline_forecast(M.deal_states(t.opportunities), t.stage_history)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import dashboards as D
+from revlens.operators import history as H
 from revlens.operators import marts as M
 from revlens.operators import metrics as A
 from revlens.operators import staging as S
@@ -47,3 +48,7 @@ def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_connectors(spark: SparkSession, folder: str) -> DataFrame:
     return D.top_connectors(Tables(spark, folder).user_activity, 10)
+
+
+def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return H.user_retention_cohorts(Tables(spark, folder).user_activity)

@@ -120,8 +120,9 @@ class PartitionedTable:
         """The distinct partition values of ``df`` (bounded by the partition count, e.g. months)."""
         return [r[0] for r in df.select(self.partition_col).distinct().collect()]
 
-    def overwrite_partitions(self, df: DataFrame) -> None:
-        """Replace the partitions present in ``df``; every other partition is left as it is.
+    def overwrite_partitions(self, df: DataFrame, keep_others: bool = True) -> None:
+        """Replace the partitions present in ``df``; every other partition is left as it is,
+        or leaves the table when ``keep_others`` is false.
 
         The rows are rebalanced by partition, so that a large partition is written
         by several tasks and a small one by a single task.
@@ -135,8 +136,8 @@ class PartitionedTable:
         prefix = f"{folder_col}="
         names = [status.getPath().getName() for status in fs.listStatus(written)]
         new = {name[len(prefix):]: f"{version}/{name}" for name in names if name.startswith(prefix)}
-        if new:
-            _write_pointer(self.spark, self.path, number + 1, content | new)
+        if new or not keep_others:
+            _write_pointer(self.spark, self.path, number + 1, content | new if keep_others else new)
 
 
 class AppendOnlyTable:

@@ -92,3 +92,55 @@ def test_partitioned_table_rewrites_only_touched_partitions(spark):
     assert t.exists()
     assert sorted((r.m, r.v) for r in t.read().collect()) == [(1, "a"), (2, "c")]
     assert t.partitions_of(t.read().where(F.col("m") > 1)) == [2]
+
+
+def test_refreshes_continue_from_a_full_build(spark, sf001):
+    t = {n: read_table(spark, sf001, n) for n in ("opportunities", "accounts", "leads", "contracts", "platform_usage")}
+    cut, as_of, root = D(2024, 6, 30), D(2025, 3, 31), run_dir(spark, "test_resume")
+
+    def run(seen, accounts, full):
+        o, c, u = (seen(t[n]) for n in ("opportunities", "contracts", "platform_usage"))
+        return I.refresh_revenue_facts(o, accounts, t["leads"], c, u, root, as_of, full_refresh=full)
+
+    older_accounts = t["accounts"].where(t["accounts"].updated_at <= cut)
+    run(lambda df: df.where(df.updated_at <= cut), older_accounts, True)
+    resumed = run(lambda df: df, t["accounts"], False)
+    rebuilt = run(lambda df: df, t["accounts"], True)
+    changes = I.revenue_fact_changes(resumed, rebuilt).collect()
+    assert {r.fact for r in changes} == set(I.REVENUE_FACTS)
+    assert sum(r.changed for r in changes if r.fact == "fct_opportunities") > 0
+    assert all(r.changed == r.added == r.removed == 0 for r in changes if r.fact == "fct_platform_usage")
+    again = run(lambda df: df, t["accounts"], True)
+    assert all(r.changed == r.added == r.removed == 0 for r in I.revenue_fact_changes(rebuilt, again).collect())
+    columns = [c for c in M.FCT_ARR_COLUMNS if c != "loaded_at"]
+    assert same(again["fct_arr"].select(*columns), M.fct_arr(t["contracts"], t["accounts"], as_of).select(*columns))
+
+
+def test_new_source_columns_reach_the_opportunity_fact(spark, sf001):
+    from pyspark.sql import functions as F
+    opps, accounts, leads = (read_table(spark, sf001, n) for n in ("opportunities", "accounts", "leads"))
+    table = StoredTable(spark, f"{run_dir(spark, 'test_columns')}/t")
+    cut = D(2024, 6, 30)
+    first = I.refresh_fct_opportunities(opps.where(opps.updated_at <= cut).withColumn("region", F.lit("x")), accounts,
+                                        leads, table)
+    assert first.columns == [*M.FCT_OPPORTUNITY_COLUMNS, "region"]
+    second = I.refresh_fct_opportunities(opps.withColumn("partner", F.lit("p")), accounts, leads, table)
+    assert second.columns == [*M.FCT_OPPORTUNITY_COLUMNS, "partner"]
+    assert {r.partner for r in second.select("partner").distinct().collect()} == {None, "p"}
+
+
+def test_account_history_closes_periods_and_equals_one_run(spark, odd):
+    rows = [("a", "x", None), ("a", "x", D(2024, 1, 1)), ("a", "y", D(2024, 2, 1)), ("a", "w", D(2024, 2, 1)),
+            ("a", "y", D(2024, 3, 1)), ("a", None, D(2024, 7, 1)), ("b", "z", D(2024, 1, 1))]
+    df = spark.createDataFrame(rows, "account_id string, name string, updated_at date")
+    table = StoredTable(spark, f"{run_dir(spark, 'test_history')}/t")
+    I.refresh_account_history(df.where("updated_at is null or updated_at < '2024-03-15'"), table)
+    got = {tuple(r) for r in I.refresh_account_history(df, table).drop("last_seen").collect()}
+    assert got == {("a", 1, "x", None, D(2024, 2, 1), False), ("a", 2, "y", D(2024, 2, 1), D(2024, 7, 1), False),
+                   ("a", 3, None, D(2024, 7, 1), None, True), ("b", 1, "z", D(2024, 1, 1), None, True)}
+    accounts = read_table(spark, odd, "accounts")
+    whole = I.refresh_account_history(accounts, StoredTable(spark, f"{run_dir(spark, 'test_history')}/whole"))
+    steps = StoredTable(spark, f"{run_dir(spark, 'test_history')}/steps")
+    for until in ("2023-12-31", "2024-06-30", "2030-01-01"):
+        last = I.refresh_account_history(accounts.where(f"updated_at is null or updated_at <= '{until}'"), steps)
+    assert same(last, whole)

@@ -123,14 +123,31 @@ def test_arr_movements_add_up_to_the_change_in_total(spark, sf001):
         assert r.new_arr >= 0 and r.churned_arr <= 0 and r.contraction_arr <= 0
 
 
-def test_salted_wide_table_equals_plain_joins(spark, odd):
+def test_wide_table_in_parts_equals_one_part(spark, odd):
     from revlens.plans import revenue
     parts = revenue.wide_parts(spark, odd)
-    plain = parts.wide(F.lit(None).cast("timestamp"))
-    for per_task in (1, 2, 3):
-        salted = parts.wide(F.lit(None).cast("timestamp"), deals_per_task=per_task)
-        assert salted.count() == plain.count()
-        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    plain = parts.wide(F.lit(None).cast("timestamp"), rows_per_task=10**12)
+    for per_task in (1, 3):
+        split = parts.wide(F.lit(None).cast("timestamp"), rows_per_task=per_task)
+        assert split.count() == plain.count()
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_wide_rows_of_an_account_heavy_in_leads_and_contracts(spark, sf001):
+    from revlens.sources.tables import read_table
+
+    def rows(table, key, n):
+        one = read_table(spark, sf001, table).where("not is_deleted and account_id is not null").limit(1)
+        one = one.withColumn("account_id", F.lit("A")).crossJoin(spark.range(n)).withColumn(key, F.concat(F.lit(key), "id"))
+        return (one.withColumn("is_converted", F.lit(True)) if table == "leads" else one).drop("id")
+
+    sides = (rows("accounts", "account_id", 1).withColumn("account_id", F.lit("A")), rows("leads", "lead_id", 40),
+             rows("opportunities", "opportunity_id", 2), rows("contracts", "contract_id", 30))
+    parts = M.WideParts(*sides)
+    wide = parts.wide(rows_per_task=100)
+    assert wide.count() == wide.select("leadid", "opportunityid", "contractid").distinct().count() == 40 * 2 * 30
+    from revlens.operators import metrics as A
+    assert A.converted_lead_rows(parts).count() == 40 * 2 * 30
 
 
 def test_grains_plan_and_quota_tables(spark, sf001):

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import compare
-from revlens.plans import ingest, jobs, quality, reference_sql, reference_sql_names, revenue, support, usage
+from revlens.plans import ingest, jobs, quality, query_log, reference_sql, reference_sql_names, revenue, support, usage
 
 SPECIAL = {
     "fct_arr_without_load_time": (revenue.fct_arr, ("loaded_at",)),
@@ -15,7 +15,7 @@ SPECIAL = {
 def job_for(name):
     if name in SPECIAL:
         return SPECIAL[name]
-    for module in (revenue, usage, support, quality, ingest, jobs):
+    for module in (revenue, usage, support, quality, ingest, jobs, query_log):
         if hasattr(module, name):
             return getattr(module, name), ()
     raise KeyError(name)
