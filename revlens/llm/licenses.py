@@ -1,17 +1,17 @@
 """Finding licence notices by the Dice coefficient of word bigrams.
 
 Texts are normalised (lower case, letters and digits only) and compared with
-normalised licence templates: 2 x shared bigrams / (bigrams of both). Two sets
-can only reach a threshold t if the smaller has at least t / (2 - t) of the
-larger one's size, so a passage is compared only with templates in that range.
-Passages are the lines and the paragraphs (runs of lines between blank ones) of
-a document, and the document itself.
+normalised licence templates: 2 x shared bigrams / (bigrams of both). A notice
+may stand anywhere, also amid other words of a line, so the passages compared
+are all runs of words. The best run for a template begins and ends with bigrams
+of the template, and its first one does not come again in it; only such runs are
+tried, so the work grows with the length of the text.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -50,46 +50,73 @@ TEMPLATES = {
     "Proprietary": ["All rights reserved."],
 }
 
+#: States no licence to use the work, so any licence found beside it comes first.
+RESERVED = "Proprietary"
+
 _WORD = re.compile(r"[^\W_]+")
-_BLANK_LINES = re.compile(r"\n\s*\n")
 
 
-def bigrams(text: str) -> frozenset[tuple[str, str]]:
-    """The distinct pairs of neighbouring words of the normalised ``text``."""
-    words = _WORD.findall(text.lower())
-    return frozenset(zip(words, words[1:]))
+def _bigrams(text: str) -> list[tuple[str, str]]:
+    """The pairs of neighbouring words of the normalised ``text``, in order."""
+    words = " ".join(_WORD.findall(text)).lower().split(" ")
+    return list(zip(words, words[1:]))
 
 
 class LicenseMatcher:
-    """Compares passages with templates that reach ``threshold`` at all by their size."""
+    """Finds the runs of words that reach ``threshold`` with a template."""
 
     def __init__(self, templates: Mapping[str, list[str]] = TEMPLATES, threshold: float = 0.8):
         self.threshold = threshold
-        self._sets = sorted(((bigrams(t), name) for name, texts in templates.items() for t in texts),
-                            key=lambda x: (len(x[0]), x[1]))
-        self._sizes = [len(s) for s, _ in self._sets]
-        self._ratio = threshold / (2 - threshold)
-
-    def best(self, passage: str) -> tuple[float, str] | None:
-        """The highest coefficient that reaches the threshold, and its licence; ties go to the first name."""
-        own = bigrams(passage)
-        low = bisect_left(self._sizes, len(own) * self._ratio - 1e-9)
-        high = bisect_right(self._sizes, len(own) / self._ratio + 1e-9)
-        found = [(2 * len(own & s) / (len(own) + len(s)), name) for s, name in self._sets[low:high]] if own else []
-        found = [x for x in found if x[0] >= self.threshold]
-        return min(found, key=lambda x: (-x[0], x[1])) if found else None
+        self._templates = [(name, frozenset(_bigrams(t))) for name, texts in templates.items() for t in texts]
+        self._having = defaultdict(list)
+        for at, (_, wanted) in enumerate(self._templates):
+            for pair in wanted:
+                self._having[pair].append(at)
+
+    def _runs(self, pairs: list[tuple[str, str]], wanted: frozenset) -> Iterator[tuple[int, float, int, int]]:
+        """(shared bigrams, coefficient, first, last) of the best run from each bigram of a template."""
+        foreign_most = 2 * len(wanted) * (1 - self.threshold) / self.threshold + 1e-9
+        for first, pair in enumerate(pairs):
+            if pair not in wanted:
+                continue
+            seen, shared, best = set(), 0, (0, 0.0, 0, 0)
+            for last in range(first, len(pairs)):
+                if (other := pairs[last]) in seen:
+                    if other == pair:
+                        break
+                    continue
+                seen.add(other)
+                if other in wanted:
+                    shared += 1
+                    dice = 2 * shared / (len(seen) + len(wanted))
+                    if dice > best[1]:
+                        best = shared, dice, first, last
+                elif len(seen) - shared > foreign_most:
+                    break
+            if best[1] >= self.threshold:
+                yield best
 
     def scan(self, text: str | None) -> list[tuple[str, float, str]]:
-        """(licence, coefficient, passage) for the best passage of every licence in the whole ``text``."""
-        lines = (text or "").split("\n")
-        passages = dict.fromkeys(lines)
-        if len(lines) > 1:
-            passages |= dict.fromkeys([*_BLANK_LINES.split(text), text])
-        best: dict[str, tuple[float, str]] = {}
-        for passage in passages:
-            if (found := self.best(passage)) and found[0] > best.get(found[1], (0.0, ""))[0]:
-                best[found[1]] = (found[0], passage)
-        return [(name, dice, passage) for name, (dice, passage) in sorted(best.items())]
+        """(licence, coefficient, passage) for the best passage of every licence in the whole ``text``.
+
+        Where passages of several licences overlap, the one that shares most with its template counts.
+        """
+        pairs = _bigrams(text or "")
+        common = Counter(at for pair in self._having.keys() & set(pairs) for at in self._having[pair])
+        least = self.threshold / (2 - self.threshold)
+        runs = [(*run, name) for at, n in common.items() for name, wanted in [self._templates[at]]
+                if n >= least * len(wanted) - 1e-9 for run in self._runs(pairs, wanted)]
+        if not runs:
+            return []
+        owner: list[str | None] = [None] * (len(pairs) + 1)
+        best: dict[str, tuple[float, int, int]] = {}
+        for _, dice, first, last, name in sorted(runs, key=lambda r: (-r[0], -r[1], r[4], r[2])):
+            if set(owner[first:last + 2]) <= {None, name}:
+                owner[first:last + 2] = [name] * (last + 2 - first)
+                if dice > best.get(name, (0.0,))[0]:
+                    best[name] = dice, first, last + 1
+        spans = [word.span() for word in _WORD.finditer(text)]
+        return [(name, dice, text[spans[a][0]:spans[b][1]]) for name, (dice, a, b) in sorted(best.items())]
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES,
@@ -97,8 +124,9 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
     """Every licence that ``docs`` (doc_id, text) state.
 
     Returns one row per document: doc_id, license (that of the highest
-    coefficient; null if none), dice (0 if none) and licenses, an array of all
-    found with their coefficient and passage. Null and empty texts state none.
+    coefficient, reserved rights only if there is no other; null if none), dice
+    (its coefficient, 0 if none) and licenses, an array of all found with their
+    coefficient and passage. Null and empty texts state none.
     Null and repeated ids are kept; other columns are ignored.
     """
     found = pa.list_(pa.struct([("license", pa.string()), ("dice", pa.float64()), ("passage", pa.string())]))
@@ -112,7 +140,9 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
 
     scanned = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         scan, "doc_id long, licenses array<struct<license: string, dice: double, passage: string>>")
-    top = F.reduce("licenses", F.struct(F.lit(None).cast("string").alias("license"), F.lit(0.0).alias("dice")),
+    granted = F.filter("licenses", lambda x: x["license"] != RESERVED)
+    top = F.reduce(F.when(F.size(granted) > 0, granted).otherwise(F.col("licenses")),
+                   F.struct(F.lit(None).cast("string").alias("license"), F.lit(0.0).alias("dice")),
                    lambda best, x: F.when(x["dice"] > best["dice"], F.struct(x["license"].alias("license"),
                                                                              x["dice"].alias("dice"))).otherwise(best))
     return scanned.select("doc_id", top["license"].alias("license"), top["dice"].alias("dice"), "licenses")

@@ -149,3 +149,20 @@ def test_licences_in_lines_and_paragraphs(spark):
     assert [n for n, _, _ in matcher.scan(wrapped)] == ["GPL-3.0"]
     rows = scan_licenses(spark.createDataFrame([(1, "All rights reserved."), (2, None)], "doc_id long, text string"))
     assert [(r["license"], r["dice"]) for r in rows.orderBy("doc_id").collect()] == [("Proprietary", 1.0), (None, 0.0)]
+
+
+@pytest.mark.parametrize("text, names", [
+    ("Copyright 2020 Jane Doe. Released under the MIT License.", ["MIT"]),
+    ("Copyright 2020 Example Inc. Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
+    ("Copyright 2020 Acme. All rights reserved.", ["Proprietary"]),
+    ("The tool we describe here is licensed under the MIT License and was written in two weeks by a team.", ["MIT"]),
+    ("Code: released under the MIT License. Texts: licensed under CC BY 4.0, see below.", ["CC-BY-4.0", "MIT"]),
+    ("under the license " * 20_000, [])])
+def test_licences_amid_other_words(text, names):
+    assert [n for n, _, _ in LicenseMatcher().scan(text)] == names
+
+
+def test_reserved_rights_come_after_a_licence(spark):
+    text = "Copyright 2020 Acme. All rights reserved. Published under the MIT License."
+    row = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row["license"] == "MIT" and [x["license"] for x in row["licenses"]] == ["MIT", "Proprietary"]
