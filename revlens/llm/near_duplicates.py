@@ -11,7 +11,9 @@
    a pair at 0.75 misses all of them with a chance of five in a million. In a
    bucket, leaders are chosen so that each class is close to one, and every class
    is tied to all leaders in reach. Two linked classes always share a leader, so
-   these few ties hold families together without listing their pairs.
+   these few ties hold families together without listing their pairs. Large
+   buckets are dealt into blocks that choose leaders of their own; then the
+   leaders of all blocks of a bucket are tied to those in reach.
 4. The full sets of each family are compared exactly. Large families are split
    into blocks, and each pair of blocks is one task-sized group, so that no link
    is lost and no group outgrows a task.
@@ -19,13 +21,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
@@ -37,6 +39,10 @@ BAND_ROWS = 4
 #: Agreement of sketches from which a class belongs to a leader, and from which it is tied to one.
 #: Linked classes (0.75) are at most 0.25 apart, so a tie must reach 0.25 further than belonging does.
 BELONGS, TIED = 0.85, 0.5
+#: Agreement from which leaders of two blocks are tied: each may be 0.15 away from its side of a link.
+LEADERS_TIED = 0.25
+#: Classes in a block of a large bucket, about 3 MB of sketches.
+BUCKET_CLASSES = 20_000
 #: Shingles in a block of a large family, about 16 MB of hashes.
 BLOCK_SHINGLES = 2_000_000
 
@@ -136,11 +142,12 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
         sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary")
 
 
-def _leader_ties(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
-    """The classes of one bucket that leaders tie together, each tied once to the first of them."""
-    family, free = np.arange(len(ids)), np.ones(len(ids), bool)
+def _leader_ties(ids: np.ndarray, sketches: np.ndarray) -> tuple[list[tuple[int, int]], list[int]]:
+    """The classes of one block that leaders tie together, each tied once to the first of them, and the leaders."""
+    family, free, leaders = np.arange(len(ids)), np.ones(len(ids), bool), []
     while free.any():
         leader = int(np.argmax(free))
+        leaders.append(int(ids[leader]))
         alike = (sketches == sketches[leader]).mean(1)
         free &= alike < BELONGS
         free[leader] = False
@@ -148,36 +155,98 @@ def _leader_ties(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]
         joined[family[alike >= TIED]] = True
         family[joined[family]] = np.argmax(joined)
     tied = np.flatnonzero((family != np.arange(len(ids))) & (ids != ids[family]))
-    return list(zip(ids[family[tied]].tolist(), ids[tied].tolist()))
+    return list(zip(ids[family[tied]].tolist(), ids[tied].tolist())), leaders
 
 
-def _bucket_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ties of all buckets of a partition whose rows (key, id, sketch) come sorted by key."""
-    held: list[pa.RecordBatch] = []
+def _ties_of_leaders(ids: np.ndarray, sketches: np.ndarray) -> tuple[list[tuple[int, int]], list[int]]:
+    """Ties that connect all leaders in reach of each other, one per leader joined."""
+    rest, ties = np.arange(len(ids)), []
+    while len(rest):
+        queue, rest = [int(rest[0])], rest[1:]
+        while queue and len(rest):
+            i = queue.pop()
+            near = (sketches[rest] == sketches[i]).mean(1) >= LEADERS_TIED
+            queue += rest[near].tolist()
+            ties += [(int(ids[i]), j) for j in ids[rest[near]].tolist()]
+            rest = rest[~near]
+    return ties, []
+
+
+def _tied_by(tie: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``tie`` to each group of a partition whose rows (group, bucket, id, sketch) come sorted by group.
+
+    Gives the ties (a, b) and, for groups that name their bucket, each leader as a tie to itself with the bucket.
+    """
 
     def ties(table: pa.Table) -> pa.RecordBatch:
-        keys, ids = (table.column(c).to_numpy() for c in ("key", "id"))
+        groups, ids = (table.column(c).to_numpy() for c in ("group", "id"))
+        buckets = table.column("bucket")
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
-        bounds = np.flatnonzero(np.diff(keys, prepend=keys[0] ^ 1, append=keys[-1] ^ 1))
+        bounds = np.flatnonzero(np.diff(groups, prepend=groups[0] ^ 1, append=groups[-1] ^ 1))
         found = set()
         for low, high in zip(bounds, bounds[1:]):
-            if high - low > 1:
-                found.update(_leader_ties(ids[low:high], sketches[low:high]))
-        a, b = zip(*found) if found else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(batch)
-        keys = batch.column(0).to_numpy()
-        start = int(np.searchsorted(keys, keys[-1]))  # the last bucket may go on in the next batch
-        if start:
-            table = pa.Table.from_batches([*held[:-1], batch.slice(0, start)])
-            held = [batch.slice(start)]
-            yield ties(table)
-    if held:
-        yield ties(pa.Table.from_batches(held))
+            bucket = buckets[int(low)].as_py()
+            if high - low > 1 or bucket is not None:
+                tied, leaders = tie(ids[low:high], sketches[low:high])
+                found.update((a, b, None) for a, b in tied)
+                if bucket is not None:
+                    found.update((i, i, bucket) for i in leaders)
+        columns = zip(*found) if found else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b", "bucket"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            held.append(batch)
+            groups = batch.column(0).to_numpy()
+            start = int(np.searchsorted(groups, groups[-1]))  # the last group may go on in the next batch
+            if start or groups[0] != held[0].column(0)[-1].as_py():
+                whole = [*held[:-1], *([batch.slice(0, start)] if start else [])]
+                held = [batch.slice(start)]
+                yield ties(pa.Table.from_batches(whole))
+        if held:
+            yield ties(pa.Table.from_batches(held))
+
+    return run
+
+
+def _block_pairs(blocks: Column, block: Column) -> Column:
+    """The groups (i, j) of two blocks that name ``block``, so that it meets every other one of ``blocks``."""
+    return F.transform(F.sequence(F.lit(0), F.greatest(blocks - 1, F.lit(0))),
+                       lambda o: F.struct(F.least(o, block).alias("i"), F.greatest(o, block).alias("j")))
+
+
+def _blocks_of(members: DataFrame) -> DataFrame:
+    """``members`` (key, id) of buckets with at least two, with the number of blocks of the bucket and their own."""
+    blocks = F.ceil(F.count("*") / BUCKET_CLASSES).cast("int").alias("blocks")
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"), blocks).filter("n > 1").drop("n")
+    return members.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+
+
+def bucket_groups(keys: DataFrame) -> DataFrame:
+    """Deal the classes (id, key) that share a key into groups of a block: group, bucket (null if not split) and id."""
+    split = F.col("blocks") > 1
+    return _blocks_of(keys).select(F.when(split, F.xxhash64("key", "block")).otherwise(F.col("key")).alias("group"),
+                                   F.when(split, F.col("key")).alias("bucket"), "id")
+
+
+def _bucket_ties(heads: DataFrame, folder: str) -> DataFrame:
+    """Ties (a, b) that connect all classes of ``heads`` which share a band and may be linked."""
+    sketches = heads.select("id", "sketch")
+
+    def tied(groups: DataFrame, tie: Callable) -> DataFrame:
+        rows = groups.join(sketches, "id").select("group", "bucket", "id", "sketch")
+        return rows.repartition("group").sortWithinPartitions("group", "id").mapInArrow(
+            _tied_by(tie), "a long, b long, bucket long")
+
+    ties = stored(tied(bucket_groups(heads.select("id", F.explode("bands").alias("key"))), _leader_ties),
+                  f"{folder}/ties")
+    leaders = ties.filter("bucket is not null").select(F.col("bucket").alias("key"), F.col("a").alias("id"))
+    pairs = _blocks_of(leaders).select("key", "id", F.explode(_block_pairs(F.col("blocks"), F.col("block"))).alias("p"))
+    groups = pairs.select(F.xxhash64("key", "p.i", "p.j").alias("group"), F.lit(None).cast("long").alias("bucket"), "id")
+    return ties.union(tied(groups, _ties_of_leaders)).select("a", "b")
 
 
 def linked_trees(ids: np.ndarray, sets: list[np.ndarray], similarity: int = 75) -> list[tuple[int, int]]:
@@ -229,12 +298,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 75) -> DataFrame:
              .select("id", "n_shingles", "bands", "sketch"))
     heads = stored(heads, f"{folder}/classes")
 
-    keys = heads.select("id", F.explode("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    met = keys.join(shared, "key").join(heads.select("id", "sketch"), "id").select("key", "id", "sketch")
-    ties = met.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_bucket_ties, "a long, b long")
-    families = connected_components(ties)
-
+    families = connected_components(_bucket_ties(heads, folder))
     links = stored(_family_links(docs, heads, families, similarity), f"{folder}/links")
     joined = connected_components(links).withColumnRenamed("component", "linked")
     members = classes.join(joined, "id", "left").select(*same, F.coalesce("linked", "id").alias("component_id"))
@@ -251,11 +315,9 @@ def _family_links(docs: DataFrame, heads: DataFrame, families: DataFrame, simila
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     # A block meets every other one: its texts go to the groups (i, j) that name it.
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    others = F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0)))
-    pairs = F.transform(others, lambda o: F.struct(F.least(o, F.col("block")).alias("i"),
-                                                  F.greatest(o, F.col("block")).alias("j")))
     placed = (sized.join(blocks, "family").withColumn("block", block)
-              .select("id", "family", F.explode(pairs).alias("pair")).select("id", "family", "pair.i", "pair.j"))
+              .select("id", "family", F.explode(_block_pairs(F.col("blocks"), F.col("block"))).alias("pair"))
+              .select("id", "family", "pair.i", "pair.j"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(placed, "id")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

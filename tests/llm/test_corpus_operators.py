@@ -30,9 +30,11 @@ def brute_components(texts):
     return component
 
 
-@pytest.mark.parametrize("block", [nd.BLOCK_SHINGLES, 500])
-def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, bucket", [(nd.BLOCK_SHINGLES, nd.BUCKET_CLASSES), (500, nd.BUCKET_CLASSES),
+                                           (nd.BLOCK_SHINGLES, 6)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block, bucket):
     monkeypatch.setattr(nd, "BLOCK_SHINGLES", block)  # small blocks split the large family
+    monkeypatch.setattr(nd, "BUCKET_CLASSES", bucket)  # and its buckets
     draw = random.Random(4)
     base = [draw.randrange(10**6) for _ in range(90)]
     texts = {0: None, 1: "", 2: " \n", 3: "Two words", 4: "two WORDS", 5: "two", 6: "x " * 20_000}
@@ -50,6 +52,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert nd.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_buckets_are_split(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BUCKET_CLASSES", 100)
+    keys = spark.range(5000).selectExpr("id", "if(id < 4000, 7L, id div 2) as key")
+    sizes = nd.bucket_groups(keys).groupBy("group", "bucket").count().collect()
+    assert sum(r["count"] for r in sizes) == 5000 and max(r["count"] for r in sizes) < 200
+    assert {r["bucket"] for r in sizes} == {7, None}
+
+
 def test_sketches_estimate_similarity():
     values = np.random.default_rng(1).integers(0, 2**63, 150).astype(np.uint64)
     a, b = nd.similarity_sketches([values[:120], values[30:]])
