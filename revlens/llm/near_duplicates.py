@@ -10,8 +10,9 @@
 3. Sketches that agree in one of 32 bands of four coordinates meet in a bucket;
    a pair at 0.75 misses all of them with a chance of five in a million. In a
    bucket, leaders are chosen so that each class is close to one, and every class
-   is tied to all leaders in reach. Two linked classes always share a leader, so
-   these few ties hold families together without listing their pairs. Large
+   is tied to all leaders in reach. Sketches only estimate similarity, so the reach
+   has room for their error: all but about one in a million linked pairs share a
+   leader, and few ties hold families together without listing their pairs. Large
    buckets are dealt into blocks that choose leaders of their own; then the
    leaders of all blocks of a bucket are tied to those in reach.
 4. The full sets of each family are compared exactly. Large families are split
@@ -37,8 +38,9 @@ SHINGLE_WORDS = 5
 COORDINATES = 128
 BAND_ROWS = 4
 #: Agreement of sketches from which a class belongs to a leader, and from which it is tied to one.
-#: Linked classes (0.75) are at most 0.25 apart, so a tie must reach 0.25 further than belonging does.
-BELONGS, TIED = 0.85, 0.5
+#: A tie must reach as far as a belonging class (0.15 away) and a link together. The sketches of linked sets (0.75)
+#: agree in under 0.55 of their coordinates about once in a million pairs.
+BELONGS, TIED = 0.85, 0.4
 #: Agreement from which leaders of two blocks are tied: each may be 0.15 away from its side of a link.
 LEADERS_TIED = 0.25
 #: Classes in a block of a large bucket, about 3 MB of sketches.

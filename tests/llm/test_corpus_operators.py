@@ -60,6 +60,14 @@ def test_large_buckets_are_split(spark, monkeypatch):
     assert {r["bucket"] for r in sizes} == {7, None}
 
 
+def test_links_at_the_edge_of_two_leaders_are_tied():
+    sketches = np.zeros((4, 128), np.uint8)  # two leaders, then a class of each; these two are linked
+    for row, changed in ((1, 89), (2, 19), (3, 70)):
+        sketches[row, :changed] = 1
+    ties, leaders = nd._leader_ties(np.array([1, 2, 3, 4]), sketches)
+    assert len(leaders) == 2 and sorted(ties) == [(1, 2), (1, 3), (1, 4)]
+
+
 def test_sketches_estimate_similarity():
     values = np.random.default_rng(1).integers(0, 2**63, 150).astype(np.uint64)
     a, b = nd.similarity_sketches([values[:120], values[30:]])
