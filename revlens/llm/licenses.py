@@ -6,6 +6,9 @@ may stand anywhere, also amid other words of a line, so the passages compared
 are all runs of words. The best run for a template begins and ends with bigrams
 of the template, and its first one does not come again in it; only such runs are
 tried, so the work grows with the length of the text.
+
+Notices of related licences differ in a few words only. Where several templates
+match one place, those whose licence and version the place names come first.
 """
 
 from __future__ import annotations
@@ -18,8 +21,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: GNU licences by SPDX identifier: name and version.
+_GNU = {
+    "GPL-1.0-or-later": ("GNU General Public License", ""),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                     "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _gnu_notices(name: str, version: str) -> list[str]:
+    stated = f", version {version}" if version else ""
+    either = f", either version {version} of the License, or (at your option) any later version" if version else ""
+    return [f"This work is licensed under the {name}{stated}."] + [
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+        f"published by the Free Software Foundation{either}." for work in ("program", "library")]
+
+
+_REDISTRIBUTION = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+                   "provided that the following conditions are met:")
+_BSD_CONDITIONS = (" 1. Redistributions of source code must retain the above copyright notice, this list of conditions "
+                   "and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+                   "notice, this list of conditions and the following disclaimer in the documentation and/or other "
+                   "materials provided with the distribution.")
+_BSD_NAMES = (" 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+              "promote products derived from this software without specific prior written permission.")
+
 #: Notices by which works state their licence, by SPDX identifier where there is one.
 TEMPLATES = {
+    "Apache-1.1": ["Licensed under the Apache License, Version 1.1."],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at "
@@ -30,25 +67,39 @@ TEMPLATES = {
             "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
             "of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
             "following conditions:"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the "
-                "License, or (at your option) any later version."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "ISC": ["Released under the ISC License.", "Licensed under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "Unlicense": ["Released under the Unlicense.", "This is free and unencumbered software released into the public "
+                  "domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, "
+                  "either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, "
+                  "and by any means."],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met:"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons "
-                     "Attribution-NonCommercial 4.0 International License."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _REDISTRIBUTION + _BSD_CONDITIONS],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", _REDISTRIBUTION,
+                     _REDISTRIBUTION + _BSD_CONDITIONS + _BSD_NAMES],
     "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0."],
     "Proprietary": ["All rights reserved."],
-}
+} | {key: _gnu_notices(*gnu) for key, gnu in _GNU.items()} | {
+    f"CC-{short}-{version}": [f"Licensed under CC {short} {version}.",
+                              f"This work is licensed under a Creative Commons {name} {version} {scope} License."]
+    for short, name in _CREATIVE_COMMONS.items() for version, scope in _CC_VERSIONS.items()}
+
+
+def _naming(name: str, version: str) -> re.Pattern:
+    """Finds the licence ``name`` and, after it, ``version`` in normalised words."""
+    number = version.replace(".", " ")
+    # A whole version may end in 0; another number after it would make it a different one.
+    after = rf"\b.*\bv(?:ersion |er |)? ?{number}(?: 0)?\b(?! \d)" if version else r"\b(?!.*\bv(?:ersion)? ?\d)"
+    return re.compile(name.lower() + after)
+
+
+#: How a place names a licence whose notices resemble those of others.
+NAMED = {key: _naming(*gnu) for key, gnu in _GNU.items()} | {
+    "BSD-3-Clause": re.compile("bsd 3 clause|neither the name"), "BSD-2-Clause": re.compile("bsd 2 clause")}
+#: Words after a passage that may still hold the version.
+_VERSION_WORDS = 4
 
 #: States no licence to use the work, so any licence found beside it comes first.
 RESERVED = "Proprietary"
@@ -99,7 +150,8 @@ class LicenseMatcher:
     def scan(self, text: str | None) -> list[tuple[str, float, str]]:
         """(licence, coefficient, passage) for the best passage of every licence in the whole ``text``.
 
-        Where passages of several licences overlap, the one that shares most with its template counts.
+        Where passages of several licences overlap, one whose licence is named there counts, and of
+        several the one that shares most with its template.
         """
         pairs = _bigrams(text or "")
         common = Counter(at for pair in self._having.keys() & set(pairs) for at in self._having[pair])
@@ -108,9 +160,15 @@ class LicenseMatcher:
                 if n >= least * len(wanted) - 1e-9 for run in self._runs(pairs, wanted)]
         if not runs:
             return []
+        words = [pairs[0][0], *(pair[1] for pair in pairs)]
+
+        def named(run: tuple) -> bool:
+            pattern = NAMED.get(run[4])
+            return bool(pattern and pattern.search(" ".join(words[run[2]:run[3] + 2 + _VERSION_WORDS])))
+
         owner: list[str | None] = [None] * (len(pairs) + 1)
         best: dict[str, tuple[float, int, int]] = {}
-        for _, dice, first, last, name in sorted(runs, key=lambda r: (-r[0], -r[1], r[4], r[2])):
+        for _, dice, first, last, name in sorted(runs, key=lambda r: (not named(r), -r[0], -r[1], r[4], r[2])):
             if set(owner[first:last + 2]) <= {None, name}:
                 owner[first:last + 2] = [name] * (last + 2 - first)
                 if dice > best.get(name, (0.0,))[0]:

@@ -166,3 +166,36 @@ def test_reserved_rights_come_after_a_licence(spark):
     text = "Copyright 2020 Acme. All rights reserved. Published under the MIT License."
     row = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
     assert row["license"] == "MIT" and [x["license"] for x in row["licenses"]] == ["MIT", "Proprietary"]
+
+
+GNU_NOTICE = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as "
+              "published by the Free Software Foundation; either version {} of the License, or (at your option) any "
+              "later version.")
+BSD_TWO = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+
+
+@pytest.mark.parametrize("text, name", [
+    (GNU_NOTICE.format("program", "General Public License", "2"), "GPL-2.0"),
+    (GNU_NOTICE.format("program", "General Public License", "3"), "GPL-3.0"),
+    (GNU_NOTICE.format("program", "Affero General Public License", "3"), "AGPL-3.0"),
+    (GNU_NOTICE.format("library", "Lesser General Public License", "2.1"), "LGPL-2.1"),
+    (GNU_NOTICE.format("program", "Lesser General Public License", "3"), "LGPL-3.0"),
+    ("This work is licensed under the GNU General Public License v2.0 only.", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License v3.", "GPL-3.0"),
+    ("This work is licensed under the GNU General Public License.", "GPL-1.0-or-later"),
+    ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", "CC-BY-3.0"),
+    (BSD_TWO, "BSD-2-Clause"),
+    (BSD_TWO + "\n3. Neither the name of Acme nor the names of its contributors may be used to endorse or promote "
+     "products derived from this software without specific prior written permission.", "BSD-3-Clause"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice and this permission notice appear in all copies.", "ISC"),
+    ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, "
+     "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+     "for any purpose, commercial or non-commercial, and by any means.", "Unlicense")])
+def test_related_licences_are_told_apart(text, name):
+    assert [n for n, _, _ in LicenseMatcher().scan(text)] == [name]
