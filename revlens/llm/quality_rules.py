@@ -9,10 +9,14 @@ hypothesis that the cutoff rejects more than ``risk`` of the good documents:
 * candidate cutoffs are fixed in advance and tested from lenient to strict,
   stopping at the first that can't be confirmed, which needs no correction;
 * the error level is divided by the number of rules and strata (Bonferroni), and
-  the risk by the number of rules, so all cutoffs hold together.
-
-A stratum with too few good documents to confirm any cutoff rejects nothing by
-that rule. Only counts per stratum and candidate reach the driver, over all
+  the risk by the number of rules, so all cutoffs hold together;
+* a stratum with too few good documents for that tests one cutoff for all rules
+  at once, at the full risk. Only the number of good documents decides which way
+  a stratum goes, so the guarantee is the same.
+
+With four strata and the usual risk and error, separate cutoffs take 1,495 good
+documents of a stratum and a common one takes 217. A stratum with fewer rejects
+nothing by these rules. Only counts per stratum and candidate reach the driver, over all
 labelled documents.
 """
 
@@ -46,6 +50,8 @@ RULES = {
     "capitals": "n_upper / greatest(word_chars, 1)",
     "long_words": "word_chars / n_words / 100",
 }
+#: Fails where any of the rules does, all with the same cutoff.
+ANY_RULE = "any_rule"
 #: Candidate cutoffs of every rule, from lenient to strict.
 CUTOFFS = tuple(round(1.0 - 0.02 * k, 2) for k in range(49))
 
@@ -123,6 +129,20 @@ def controlled_cutoffs(rejected: dict[tuple[str, str], list[int]], good: dict[st
     return found
 
 
+def stratum_cutoffs(rejected: dict[str, dict[str, list[int]]], good: dict[str, int], risk: float,
+                    error: float) -> dict[tuple[str, str], float]:
+    """The strictest confirmed cutoff per (stratum, rule): of each rule, or in small strata one for any rule.
+
+    ``rejected`` has, per stratum, the counts of each rule and of ``ANY_RULE``.
+    """
+    found, share = {}, error / max(len(rejected), 1)
+    for stratum, counts in rejected.items():
+        large = binomial_tail(0, good[stratum], risk / len(RULES)) <= share / len(RULES)
+        tested = {(stratum, rule): counts[rule] for rule in (RULES if large else [ANY_RULE])}
+        found |= controlled_cutoffs(tested, good, risk, share)
+    return found
+
+
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = 0.02,
                         error: float = 0.05, folds: int = 5) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text, ``stratum``) by fixed base rules and controlled cutoffs.
@@ -139,14 +159,15 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     measured = statistics.withColumn("base_failed", (F.col("n_words") < 50)
                                      | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     value = {rule: F.expr(f"if(n_words = 0, 0D, cast({formula} as double))") for rule, formula in RULES.items()}
+    value[ANY_RULE] = F.greatest(*value.values())
     good = labels.filter((F.col("quality") == 1) & (F.crc32(F.col("doc_id").cast("string")) % folds != 0)
                          ).select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     counts = (measured.filter(~F.col("base_failed")).join(good, "doc_id").groupBy("stratum")
               .agg(F.count("*").alias("good"),
                    *[F.array(*[F.count_if(v > c) for c in CUTOFFS]).alias(rule) for rule, v in value.items()])
               .collect())  # one row a stratum
-    cutoffs = controlled_cutoffs({(r["stratum"], rule): r[rule] for r in counts for rule in RULES},
-                                 {r["stratum"]: r["good"] for r in counts}, risk, error)
+    cutoffs = stratum_cutoffs({r["stratum"]: {rule: r[rule] for rule in value} for r in counts},
+                              {r["stratum"]: r["good"] for r in counts}, risk, error)
     fails = F.lit(False)
     for (name, rule), cutoff in cutoffs.items():
         fails = fails | ((F.col("stratum") == name) & (value[rule] > cutoff))

@@ -141,6 +141,14 @@ def test_quality_rules_keep_clean_text_and_reject_marks(spark):
     assert [kept[i]["base_failed"] for i in (9000, 9001, 9002)] == [False, True, True]
 
 
+def test_small_strata_get_a_common_cutoff(spark):
+    rows = [(i, " ".join(f"word{(i * 7 + k * k) % 997}" for k in range(80)), "fr") for i in range(300)]
+    rows.append((9000, " ".join(f"w{k}###***" for k in range(80)), "fr"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(300)], "doc_id long, quality int")
+    assert [r["doc_id"] for r in apply_quality_rules(docs, labels).filter("not kept").collect()] == [9000]
+
+
 def test_licences_in_lines_and_paragraphs(spark):
     matcher = LicenseMatcher()
     assert [n for n, _, _ in matcher.scan("Some prose here.\nReleased under the MIT license\nmore prose")] == ["MIT"]
