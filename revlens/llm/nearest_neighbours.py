@@ -152,7 +152,7 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, p
     Returns query_id, rank (from 1), vec_id and score, the inner product in
     double precision; ties go to the smaller id. Vectors that are null, zero, or
     hold a null or non-finite component take no part, nor do those of another
-    length than the sample's first. The network is fitted on at most
+    length than the most frequent one (of equally frequent ones the greatest). The network is fitted on at most
     ``sample_rows`` vectors, chosen by a hash of their id; every vector is
     indexed. 200 sampled vectors are held out from fitting and decide how
     many parts a query searches to find ``recall`` of its neighbours. A sample of
@@ -165,27 +165,28 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, p
               .filter("vec_id is not null and v is not null and exists(v, x -> x <> 0)"
                       " and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"))
 
+    lengths = usable.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    if not lengths:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    length = lengths["length"]
+    usable = usable.filter(F.size("v") == length)
+
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample = [v.values.to_numpy() for batch in batches for v in batch.column(0)]
         if sample:
-            length = len(sample[0])
-            fitted, probes = np.stack([v for v in sample if len(v) == length]), 1
+            fitted, probes = np.stack(sample), 1
             if len(fitted) < 1000:
                 found = PartitionModel((np.zeros((length, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)))
             else:
                 asked, fitted = np.split(fitted, [200])
                 found = learn_partitions(fitted, parts)
                 probes = probes_for(found, fitted, asked, k, recall)
-            yield pa.RecordBatch.from_pydict({"length": pa.array([length], pa.int32()),
-                                              "probes": pa.array([probes], pa.int32()),
+            yield pa.RecordBatch.from_pydict({"probes": pa.array([probes], pa.int32()),
                                               "model": pa.array([pickle.dumps(found)], pa.binary())})
 
     # The bounded sample is fitted in one task; the network alone comes back.
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("v").coalesce(1)
-    learned = sample.mapInArrow(fit, "length int, probes int, model binary").collect()
-    if not learned:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    length, probes, packed = learned[0]
+    probes, packed = sample.mapInArrow(fit, "probes int, model binary").collect()[0]
     model = spark.sparkContext.broadcast(pickle.loads(packed))
 
     @F.pandas_udf("array<int>")
@@ -193,7 +194,7 @@ def nearest_neighbours(vectors: DataFrame, query_every: int = 20, k: int = 20, p
         ranked = np.argsort(-model.value.scores(_matrix(column)), axis=1, kind="stable").astype(np.int32)
         return pd.Series([row[:m] for row, m in zip(ranked, n)])
 
-    usable = usable.filter(F.size("v") == length).distinct()
+    usable = usable.distinct()
     # Of equal vectors only the k + 1 smallest ids can be among anyone's k nearest others.
     alike = Window.partitionBy("v").orderBy("vec_id")
     candidates = (usable.withColumn("nth", F.row_number().over(alike)).filter(F.col("nth") <= k + 1)

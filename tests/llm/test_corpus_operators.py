@@ -97,6 +97,15 @@ def test_nearest_neighbours(spark):
     assert nearest_neighbours(table.limit(0)).count() == 0
 
 
+def test_a_truncated_vector_does_not_set_the_length(spark):
+    first = spark.range(100).orderBy(F.xxhash64("id")).first()["id"]  # the sample begins with it
+    vectors = np.random.default_rng(3).normal(size=(100, 8)).tolist()
+    vectors[first] = vectors[first][:5]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    asked = {r["query_id"] for r in nearest_neighbours(table, k=3).collect()}
+    assert asked == set(range(0, 100, 20)) - {first}
+
+
 def test_shards_differ_by_one_document(spark):
     docs = spark.createDataFrame([(i, "é" * (i % 9)) for i in range(5000)] + [(None, None)] * 500,
                                  "doc_id long, text string")
