@@ -61,9 +61,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 class ShingleHasher:
-    """Texts to sorted sets of 64-bit shingle hashes, remembering the hashes of words."""
+    """Texts to sorted sets of 64-bit hashes of ``width`` words each, remembering the hashes of words."""
 
-    def __init__(self, remembered: int = 500_000):
+    def __init__(self, width: int = SHINGLE_WORDS, remembered: int = 500_000):
+        self._width = width
         self._words: dict[bytes, int] = {}
         self._remembered = remembered
 
@@ -81,7 +82,7 @@ class ShingleHasher:
                 if h is None:
                     hashes[i] = known[words[i]] = xxhash.xxh3_64_intdigest(words[i])
         values = np.array(hashes, np.uint64)
-        width = min(SHINGLE_WORDS, len(values))
+        width = min(self._width, len(values))
         total = np.full(len(values) - width + 1, width, np.uint64)
         for k in range(width):
             total = _mix(total * _ODD + values[k:len(values) - width + 1 + k])
@@ -214,7 +215,7 @@ def _tied_by(tie: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
-def _block_pairs(blocks: Column, block: Column) -> Column:
+def block_pairs(blocks: Column, block: Column) -> Column:
     """The groups (i, j) of two blocks that name ``block``, so that it meets every other one of ``blocks``."""
     return F.transform(F.sequence(F.lit(0), F.greatest(blocks - 1, F.lit(0))),
                        lambda o: F.struct(F.least(o, block).alias("i"), F.greatest(o, block).alias("j")))
@@ -246,7 +247,7 @@ def _bucket_ties(heads: DataFrame, folder: str) -> DataFrame:
     ties = stored(tied(bucket_groups(heads.select("id", F.explode("bands").alias("key"))), _leader_ties),
                   f"{folder}/ties")
     leaders = ties.filter("bucket is not null").select(F.col("bucket").alias("key"), F.col("a").alias("id"))
-    pairs = _blocks_of(leaders).select("key", "id", F.explode(_block_pairs(F.col("blocks"), F.col("block"))).alias("p"))
+    pairs = _blocks_of(leaders).select("key", "id", F.explode(block_pairs(F.col("blocks"), F.col("block"))).alias("p"))
     groups = pairs.select(F.xxhash64("key", "p.i", "p.j").alias("group"), F.lit(None).cast("long").alias("bucket"), "id")
     return ties.union(tied(groups, _ties_of_leaders)).select("a", "b")
 
@@ -301,7 +302,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 75) -> DataFrame:
     heads = stored(heads, f"{folder}/classes")
 
     families = connected_components(_bucket_ties(heads, folder))
-    links = stored(_family_links(docs, heads, families, similarity), f"{folder}/links")
+    links = stored(family_links(docs, heads, families, similarity), f"{folder}/links")
     joined = connected_components(links).withColumnRenamed("component", "linked")
     members = classes.join(joined, "id", "left").select(*same, F.coalesce("linked", "id").alias("component_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id"))
@@ -310,20 +311,25 @@ def near_duplicates(docs: DataFrame, similarity: int = 75) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _family_links(docs: DataFrame, heads: DataFrame, families: DataFrame, similarity: int) -> DataFrame:
-    """Exact links (a, b) inside families, enough of them to connect all that are linked."""
+def family_links(docs: DataFrame, heads: DataFrame, families: DataFrame, similarity: int,
+                 width: int = SHINGLE_WORDS) -> DataFrame:
+    """Exact links (a, b) inside families, enough of them to connect all that are linked.
+
+    ``heads`` (id, n_shingles) are the texts to compare and ``families`` (id, component)
+    says which of them may be linked.
+    """
     sized = heads.join(families, "id").select("id", "n_shingles", F.col("component").alias("family"))
     blocks = sized.groupBy("family").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     # A block meets every other one: its texts go to the groups (i, j) that name it.
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     placed = (sized.join(blocks, "family").withColumn("block", block)
-              .select("id", "family", F.explode(_block_pairs(F.col("blocks"), F.col("block"))).alias("pair"))
+              .select("id", "family", F.explode(block_pairs(F.col("blocks"), F.col("block"))).alias("pair"))
               .select("id", "family", "pair.i", "pair.j"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(placed, "id")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, group, ids, sets = ShingleHasher(), None, [], []
+        shingles, group, ids, sets = ShingleHasher(width), None, [], []
         for batch in batches:
             found = []
             for key, i, text in zip(zip(*(batch.column(c).to_pylist() for c in ("family", "i", "j"))),

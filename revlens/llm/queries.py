@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.bpe import bpe_round_trip
+from revlens.llm.clustering import cluster_vectors
+from revlens.llm.jaccard_join import similar_documents
 from revlens.llm.licenses import scan_licenses
 from revlens.llm.near_duplicates import near_duplicates
 from revlens.llm.nearest_neighbours import nearest_neighbours
@@ -22,6 +24,7 @@ from revlens.llm.sharding import assign_shards
 from revlens.llm.storage import let_workers_import, work_folder
 from revlens.llm.token_records import token_record_digest, write_token_records
 from revlens.llm.toxicity import score_toxicity
+from revlens.llm.whitening import whiten_vectors
 from revlens.sources.tables import read_table
 
 
@@ -86,3 +89,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document states."""
     return scan_licenses(_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding after ten rounds around eight centroids."""
+    return cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight leading principal components, scaled to variance 1."""
+    return whiten_vectors(_table(spark, folder, "embeddings"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents at least 90 % alike that every document belongs to."""
+    return similar_documents(_table(spark, folder, "documents"))
