@@ -1,8 +1,9 @@
 """Incremental loads: high-water marks, schema alignment and keyed upserts on parquet.
 
-A stored target is a ``StoredTable``: every run writes a complete new version
-and then switches the pointer, so a run that stops half-way changes nothing
-and can simply be rerun. The high-water mark is read as one scalar on the
+Stored targets are partitioned by month or dealt into buckets of their key. A run
+writes the partitions that change beside the old ones and then switches the
+pointer, so its cost follows the delta, and a run that stops half-way changes
+nothing and can simply be rerun. The high-water mark is read as one scalar on the
 driver and applied as a literal filter, which lets parquet skip row groups by
 their statistics.
 """
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.functions.versions import latest_by_key
-from revlens.operators.marts import (FCT_ARR_COLUMNS, FCT_OPPORTUNITY_COLUMNS, SPINE_START, build_arr_rows,
-                                     current_contracts, enrich_opportunities, month_start)
+from revlens.operators.marts import (FCT_ARR_COLUMNS, FCT_OPPORTUNITY_COLUMNS, SPINE_START, arr_rows,
+                                     current_contracts, enrich_opportunities, month_start, with_account_context)
 from revlens.operators.staging import OPPORTUNITY_COLUMNS, USAGE_COLUMNS
-from revlens.sources.stored import PartitionedTable, StoredTable
+from revlens.session import reliable_checkpoint
+from revlens.sources.stored import KeyedTable, PartitionedTable, StoredTable
 
 
 def high_water_mark(target: DataFrame | None, column: str = "updated_at"):
@@ -79,13 +81,35 @@ def upsert_by_key(target: DataFrame, delta: DataFrame, keys: Sequence[str], dedu
     return kept.unionByName(delta)
 
 
+def upsert_stored(target: KeyedTable, delta: DataFrame) -> DataFrame:
+    """Upsert ``delta`` (one row per key) into a stored table and return the stored rows.
+
+    Only buckets that hold a key of the delta are read back and written anew. All
+    are if the columns have changed or the table has outgrown its buckets.
+    """
+    if not target.exists():
+        return target.replace(delta)
+    stored = target.read()
+
+    def columns(df: DataFrame) -> list:
+        return [(f.name, f.dataType) for f in df.schema.fields]
+
+    if columns(stored) != columns(delta) or target.buckets_wanted() > 2 * target.buckets:
+        return target.replace(upsert_by_key(stored, delta, target.keys, dedupe=False))
+    if target.buckets > 1:
+        delta = reliable_checkpoint(delta)  # read for its buckets and for its rows
+    touched = target.partitions_of(delta)
+    target.overwrite_partitions(upsert_by_key(target.read(touched), delta, target.keys, dedupe=False))
+    return target.read()
+
+
 def new_source_columns(source: DataFrame) -> list[str]:
     """Columns of an opportunity source that the standard extract does not have."""
     known = {*OPPORTUNITY_COLUMNS, "opportunity_type", "is_deleted"}
     return [c for c in source.columns if c not in known]
 
 
-def refresh_fct_opportunities(source: DataFrame, accounts: DataFrame, leads: DataFrame, target: StoredTable,
+def refresh_fct_opportunities(source: DataFrame, accounts: DataFrame, leads: DataFrame, target: KeyedTable,
                               lookback_days: int = 3, loaded_at: Column | None = None, full_refresh: bool = False,
                               carry: Sequence[str] | None = None) -> DataFrame:
     """One run of the opportunity fact; returns the stored result.
@@ -103,8 +127,7 @@ def refresh_fct_opportunities(source: DataFrame, accounts: DataFrame, leads: Dat
     delta = changed_since(source, high_water_mark(stored), lookback_days)
     current = latest_by_key(delta, ["opportunity_id"])
     rows = enrich_opportunities(current, accounts, leads, loaded_at if loaded_at is not None else _run_time(), carried)
-    merged = rows if stored is None else upsert_by_key(stored, rows, ["opportunity_id"], dedupe=False)
-    return target.replace(merged)
+    return target.replace(rows) if stored is None else upsert_stored(target, rows)
 
 
 def refresh_fct_platform_usage(source: DataFrame, target: PartitionedTable, lookback_days: int = 3,
@@ -131,10 +154,10 @@ def refresh_fct_platform_usage(source: DataFrame, target: PartitionedTable, look
     return (target.read() if target.exists() else rows).select(*USAGE_COLUMNS, "loaded_at")
 
 
-def refresh_fct_arr(source: DataFrame, accounts: DataFrame, target: StoredTable, as_of: dt.date,
+def refresh_fct_arr(source: DataFrame, accounts: DataFrame, target: PartitionedTable, as_of: dt.date,
                     lookback_days: int = 3, spine_start: dt.date = SPINE_START,
                     loaded_at: Column | None = None, full_refresh: bool = False) -> DataFrame:
-    """One run of the contract-month fact; the target also stores ``updated_at``.
+    """One run of the contract-month fact, partitioned by ``arr_month``; the target also stores ``updated_at``.
 
     Selected contracts get all their stored months replaced by months built from
     their current row: those updated after the mark minus the lookback, those
@@ -143,36 +166,52 @@ def refresh_fct_arr(source: DataFrame, accounts: DataFrame, target: StoredTable,
     not exist yet at the previous as-of date, including contracts that had not
     started). Unselected contracts keep their rows untouched. ``full_refresh``
     selects every contract.
+
+    Most selected contracts only run on: their rows of past months come out as they
+    are stored. Months in which nothing but the load time would change stay in
+    place; the others are written anew.
     """
+    loaded_at = loaded_at if loaded_at is not None else _run_time()
     stored = target.read() if target.exists() and not full_refresh else None
     current = current_contracts(source)
     if stored is None:
-        selected = current
-    else:
-        bounds = stored.agg(F.max("updated_at").alias("mark"), F.max("arr_month").alias("last")).first()
-        mark, last = bounds["mark"], bounds["last"]
-        cond = F.lit(False)
-        if mark is not None:
-            cond = cond | (F.col("updated_at") > F.lit(mark - dt.timedelta(days=lookback_days)))
-        if last is not None:
-            cond = cond | (F.add_months(month_start(F.col("end_date")), -1) > F.lit(last))
-            running = stored.where(F.col("arr_month") == F.lit(last)).select(F.col("contract_id").alias("_rid")).distinct()
-            flagged = current.join(running, current.contract_id == running._rid, "left")
-            selected = flagged.where(cond | F.col("_rid").isNotNull()).drop("_rid")
-        else:
-            selected = current.where(cond)
-    rows = build_arr_rows(selected, accounts, as_of, spine_start,
-                          loaded_at if loaded_at is not None else _run_time(), keep_updated_at=True)
-    if stored is None:
-        merged = rows
-    else:
-        ids = selected.select(F.col("contract_id").alias("_sid"))
-        kept = stored.join(ids, stored.contract_id == ids._sid, "left_anti")
-        merged = kept.unionByName(rows)
-    # Range-partitioned on (month, contract): each task writes a contiguous block of
-    # months, so a version holds few files per month while a large month can still
-    # be spread over several tasks.
-    return target.replace(merged.repartitionByRange("arr_month", "contract_id"), partition_by=["arr_month"])
+        rows = arr_rows(with_account_context(current, accounts), as_of, spine_start, loaded_at, keep_updated_at=True)
+        target.overwrite_partitions(rows, keep_others=False)
+        return target.read() if target.exists() else rows
+    bounds = stored.agg(F.max("updated_at").alias("mark"), F.max("arr_month").alias("last")).first()
+    running = target.read([bounds["last"]]).select(F.col("contract_id").alias("_rid")).distinct()
+    selected = current.join(running, current.contract_id == running._rid, "left").where(
+        (F.col("updated_at") > F.lit(bounds["mark"] - dt.timedelta(days=lookback_days)))
+        | (F.add_months(month_start(F.col("end_date")), -1) > F.lit(bounds["last"]))
+        | F.col("_rid").isNotNull()).drop("_rid")
+    # One row per selected contract, read for its id and for its months.
+    selected = reliable_checkpoint(with_account_context(selected, accounts))
+    rows = arr_rows(selected, as_of, spine_start, loaded_at, keep_updated_at=True)
+    ids = selected.select(F.col("contract_id").alias("_sid"))
+    replaced = stored.join(ids, stored.contract_id == ids._sid, "left_semi")
+    months = changed_partitions(replaced, rows, "arr_month", ignore=["loaded_at"])
+    if months:
+        old = target.read(months)
+        kept = old.join(ids, old.contract_id == ids._sid, "left_anti")
+        target.overwrite_partitions(kept.unionByName(rows.where(F.col("arr_month").isin(months))), replaced=months)
+    return target.read() if target.exists() else rows
+
+
+def changed_partitions(old: DataFrame, new: DataFrame, partition: str, ignore: Sequence[str] = ()) -> list:
+    """Values of ``partition`` for which ``old`` and ``new`` (both without repeated rows) differ in any other column.
+
+    Rows are hashed twice and the hashes combined per partition, where equal rows
+    cancel out; only the partition values reach the driver.
+    """
+    compared = [c for c in new.columns if c not in ignore]
+    # Hashing skips nulls, so the pattern of nulls is hashed too.
+    row = [*compared, F.concat(*[F.isnull(c).cast("int").cast("string") for c in compared])]
+    hashes = [F.xxhash64(F.lit(i), *row).alias(f"h{i}") for i in range(2)]
+    sides = old.select(partition, *hashes, F.lit(-1).alias("n")).unionByName(
+        new.select(partition, *hashes, F.lit(1).alias("n")))
+    return [r[0] for r in sides.groupBy(partition).agg(
+        F.bit_xor("h0").alias("x0"), F.bit_xor("h1").alias("x1"), F.sum("n").alias("n"))
+        .where("x0 <> 0 or x1 <> 0 or n <> 0").collect()]
 
 
 # Per stored revenue fact: its columns, key, the date that places a row in a month, and the amount it adds up.
@@ -195,9 +234,9 @@ def refresh_revenue_facts(opportunities: DataFrame, accounts: DataFrame, leads:
     spark = opportunities.sparkSession
     runs = {
         "fct_opportunities": lambda path: refresh_fct_opportunities(
-            opportunities, accounts, leads, StoredTable(spark, path), full_refresh=full_refresh),
+            opportunities, accounts, leads, KeyedTable(spark, path, ["opportunity_id"]), full_refresh=full_refresh),
         "fct_arr": lambda path: refresh_fct_arr(
-            contracts, accounts, StoredTable(spark, path), as_of, full_refresh=full_refresh),
+            contracts, accounts, PartitionedTable(spark, path, "arr_month"), as_of, full_refresh=full_refresh),
         "fct_platform_usage": lambda path: refresh_fct_platform_usage(
             usage, PartitionedTable(spark, path, "snapshot_month"), full_refresh=full_refresh),
     }

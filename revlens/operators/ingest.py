@@ -20,12 +20,12 @@ from pyspark.sql import types as T
 
 from revlens.functions.versions import one_row_per_key
 from revlens.session import reliable_checkpoint
-from revlens.sources.stored import PartitionedTable, StoredTable
+from revlens.sources.stored import AppendOnlyTable, PartitionedTable, StoredTable
 
 COUNTERS = ("active_recipes", "total_recipes", "active_connections", "total_connections", "recipe_runs")
 
 PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField("workspace_id", T.StringType()), T.StructField("account_id", T.StringType()),
+    [T.StructField("workspace_id", T.VariantType()), T.StructField("account_id", T.StringType()),
      T.StructField("date", T.StringType())]
     + [T.StructField(c, T.LongType()) for c in COUNTERS]
     + [T.StructField("updated_at", T.StringType()), T.StructField("_corrupt", T.StringType())])
@@ -44,9 +44,7 @@ CONTROL_SCHEMA = T.StructType([
     T.StructField("high_water_mark", T.TimestampType()), T.StructField("loaded", T.LongType()),
     T.StructField("rejected", T.LongType()), T.StructField("run_at", T.TimestampType())])
 
-#: One object of scalar, array or object values: braces outside strings close only at the end.
-_STRING_RE = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_ONE_OBJECT_RE = (r'^\{(?:[^"{}]++|' + _STRING_RE + r'|\{(?:[^"{}]++|' + _STRING_RE + r')*+\})*+\}$')
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
 _INSTANT_RE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
@@ -62,22 +60,34 @@ def utc_instant(text: Column) -> Column:
     return F.try_to_timestamp(zoned)
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether ``text`` starts with a JSON value and holds nothing after it.
+
+    The parser stops after the first value. Put into an array, that value must be
+    its only element, and with a further element there must be two: a comma after
+    the value breaks the first rule, a closing bracket the second.
+    """
+    def elements(end: str) -> Column:
+        return F.size(F.from_json(F.concat(F.lit("["), text, F.lit(end)), "array<string>", _JSON_OPTIONS))
+
+    return F.coalesce((elements("]") == 1) & (elements(",0]") == 2), F.lit(False))
+
+
 def parse_landed(records: DataFrame) -> DataFrame:
     """Parsed fields plus ``reason`` (null for good records). Repeated record ids count once."""
     distinct = one_row_per_key(records, ["record_id"])
     p = F.from_json(F.col("payload"), PAYLOAD_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
+                    _JSON_OPTIONS | {"columnNameOfCorruptRecord": "_corrupt"})
     parsed = distinct.select("record_id", "landed_at", "payload", p.alias("j"))
     text = F.regexp_replace(F.coalesce(F.col("payload"), F.lit("")), r"^\s+|\s+$", "")
     date = F.col("j.date")
     updated = F.col("j.updated_at")
-    ws = F.col("j.workspace_id")
+    ws = F.when(F.schema_of_variant("j.workspace_id") == "STRING", F.try_variant_get("j.workspace_id", "$", "string"))
     reason = (F.when(F.col("payload").isNull() | (text == ""), F.lit("empty payload"))
               .when(~text.startswith("{") | F.col("j").isNull(), F.lit("not a JSON object"))
-              .when(~text.rlike(_ONE_OBJECT_RE), F.lit("text around the JSON object"))
+              .when(~is_one_json_value(F.col("payload")), F.lit("text after the JSON object, or unparseable JSON"))
               .when(F.col("j._corrupt").isNotNull(), F.lit("unparseable JSON or non-integer counter"))
-              .when(ws.isNull() | (ws == "") | ~F.col("payload").rlike(r'"workspace_id"\s*:\s*"'),
-                    F.lit("missing workspace_id"))
+              .when(ws.isNull() | (ws == ""), F.lit("missing workspace_id"))
               .when(date.isNull() | ~date.rlike(_DATE_RE) | F.try_to_date(date, "yyyy-MM-dd").isNull(),
                     F.lit("invalid date"))
               .when(updated.isNull() | ~updated.rlike(_INSTANT_RE) | utc_instant(updated).isNull(),
@@ -125,7 +135,7 @@ class UsageStore:
         self.pipeline = pipeline
         self.recipes = PartitionedTable(spark, f"{root}/usage_recipes_daily", "month")
         self.connections = PartitionedTable(spark, f"{root}/usage_connections_daily", "month")
-        self.quarantine = StoredTable(spark, f"{root}/usage_quarantine")
+        self.quarantine = AppendOnlyTable(spark, f"{root}/usage_quarantine")
         self.control = StoredTable(spark, f"{root}/usage_control")
 
     def mark(self):
@@ -170,12 +180,7 @@ def load_usage_batch(records: DataFrame, store: UsageStore, apply_mark: bool = T
     audit = days.collect()
     if not audit:
         return {"mark": mark, "loaded": 0, "rejected": 0}
-    quarantined = bad
-    if store.quarantine.exists():
-        old = store.quarantine.read()
-        quarantined = old.join(bad.select(F.col("record_id").alias("_b")), old.record_id == F.col("_b"),
-                               "left_anti").unionByName(bad)
-    store.quarantine.replace(quarantined)
+    store.quarantine.append_new(bad, ["record_id"])
     _merge_latest(store.recipes, good, RECIPES)
     _merge_latest(store.connections, good, CONNECTIONS)
     run_time = dt.datetime.now(dt.timezone.utc)

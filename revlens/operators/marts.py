@@ -229,21 +229,19 @@ FCT_ARR_COLUMNS = ["contract_id", "arr_month", "account_id", "account_name", "ac
                    "total_contract_value", "is_new_arr", "is_churning_arr", "loaded_at"]
 
 
-def build_arr_rows(current: DataFrame, accounts: DataFrame, as_of: dt.date,
-                   spine_start: dt.date = SPINE_START, loaded_at: Column | None = None,
-                   keep_updated_at: bool = False) -> DataFrame:
-    """Recurring-revenue fact rows from already-reduced contract versions.
-
-    Contracts are joined to the account dimension before their months are
-    generated, so the join moves one row per contract instead of one per month.
-    """
-    loaded_at = loaded_at if loaded_at is not None else F.current_timestamp()
+def with_account_context(contracts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Contracts with the name, type and industry of their account."""
     dim = dim_accounts(accounts).select(
         F.col("account_id").alias("d_account_id"), "account_name", "account_type", "industry")
-    live = arr_contracts(current)
-    enriched = live.join(dim, live.account_id == dim.d_account_id, "left")
+    return contracts.join(dim, contracts.account_id == dim.d_account_id, "left").drop("d_account_id")
+
+
+def arr_rows(contracts: DataFrame, as_of: dt.date, spine_start: dt.date = SPINE_START,
+             loaded_at: Column | None = None, keep_updated_at: bool = False) -> DataFrame:
+    """Recurring-revenue fact rows of contracts that carry their account context."""
+    loaded_at = loaded_at if loaded_at is not None else F.current_timestamp()
     extra = ["account_name", "account_type", "industry"] + (["updated_at"] if keep_updated_at else [])
-    months = expand_contract_months(enriched, as_of, spine_start, extra=extra)
+    months = expand_contract_months(contracts, as_of, spine_start, extra=extra)
     cols = [
         "contract_id", "arr_month", "account_id", "account_name", "account_type", "industry",
         "contract_name", "contract_status", "start_date", "end_date",
@@ -257,6 +255,16 @@ def build_arr_rows(current: DataFrame, accounts: DataFrame, as_of: dt.date,
     return months.select(*cols)
 
 
+def build_arr_rows(current: DataFrame, accounts: DataFrame, as_of: dt.date,
+                   spine_start: dt.date = SPINE_START, loaded_at: Column | None = None) -> DataFrame:
+    """Recurring-revenue fact rows from already-reduced contract versions.
+
+    Contracts are joined to the account dimension before their months are
+    generated, so the join moves one row per contract instead of one per month.
+    """
+    return arr_rows(with_account_context(arr_contracts(current), accounts), as_of, spine_start, loaded_at)
+
+
 def fct_arr(contracts: DataFrame, accounts: DataFrame, as_of: dt.date,
             spine_start: dt.date = SPINE_START, loaded_at: Column | None = None) -> DataFrame:
     """One row per contract and active month with account context and new/churning flags."""

@@ -4,7 +4,7 @@ Each scored query gets one status: ``skipped`` (not eligible), ``error``
 (eligible but without an id or text), ``updated`` (its path is already stored)
 or ``pushed`` (new). A dry run writes nothing and previews the first 300
 characters of each file. The upsert replaces stored rows by path and never
-deletes; it is one left join to the stored paths plus one table version write.
+deletes; it reads and writes only the buckets of the paths published.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.functions.versions import latest_by_key
 from revlens.operators import query_log as Q
-from revlens.operators.incremental import upsert_by_key
+from revlens.operators.incremental import upsert_stored
 from revlens.session import reliable_checkpoint
-from revlens.sources.stored import StoredTable
+from revlens.sources.stored import KeyedTable
 
 PREVIEW_CHARS = 300
 
@@ -27,10 +28,11 @@ VERIFIED_SCHEMA = T.StructType([
 ])
 
 
-def publish_verified_queries(scored: DataFrame, table: StoredTable, scored_at: str, dry_run: bool = False,
+def publish_verified_queries(scored: DataFrame, table: KeyedTable, scored_at: str, dry_run: bool = False,
                              folder: str = "verified_queries") -> DataFrame:
     """Report one status row per scored query; unless ``dry_run``, upsert the published files."""
-    stored_paths = table.read_or_empty(VERIFIED_SCHEMA).select(F.col("path").alias("stored_path")).distinct()
+    current = table.read() if table.exists() else scored.sparkSession.createDataFrame([], VERIFIED_SCHEMA)
+    stored_paths = current.select(F.col("path").alias("stored_path")).distinct()
     invalid = (F.col("query_id").isNull() | (F.col("query_id") == "")
                | F.col("query_text").isNull() | (F.col("query_text") == ""))
     candidates = scored.select(
@@ -54,7 +56,5 @@ def publish_verified_queries(scored: DataFrame, table: StoredTable, scored_at: s
     published = (report.where(F.col("status").isin("pushed", "updated"))
                  .select("path", "query_id", "total_score", "content",
                          F.lit(scored_at).cast("timestamp").alias("scored_at")))
-    current = table.read_or_empty(VERIFIED_SCHEMA)
-    merged = upsert_by_key(current, published, ["path"], dedupe=True, order_col="query_id")
-    table.replace(merged)
+    upsert_stored(table, latest_by_key(published, ["path"], "query_id"))
     return report.drop("content")

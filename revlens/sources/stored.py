@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _POINTERS = "_versions"
@@ -110,34 +110,89 @@ class PartitionedTable:
         """True once at least one partition has been stored."""
         return bool(_read_pointer(self.spark, self.path)[1])
 
-    def read(self) -> DataFrame:
+    def read(self, partitions: list | None = None) -> DataFrame:
+        """The stored rows, or those of some partition values; only their files are listed and read."""
         _, content = _read_pointer(self.spark, self.path)
         if not content:
             raise FileNotFoundError(f"no stored partition at {self.path}")
-        return self.spark.read.parquet(*[f"{self.path}/{folder}" for folder in content.values()])
+        every = [f"{self.path}/{folder}" for folder in content.values()]
+        if partitions is None:
+            return self.spark.read.parquet(*every)
+        names = {self._name(value) for value in partitions}
+        chosen = [f"{self.path}/{folder}" for name, folder in content.items() if name in names]
+        return self.spark.read.parquet(*chosen) if chosen else self.spark.read.parquet(every[0]).limit(0)
+
+    @staticmethod
+    def _name(value) -> str:
+        """The partition's name in pointers and folders."""
+        return "null" if value is None else str(value)
+
+    def _partition(self) -> Column:
+        """The partition that a row belongs to."""
+        return F.col(self.partition_col)
 
     def partitions_of(self, df: DataFrame) -> list:
         """The distinct partition values of ``df`` (bounded by the partition count, e.g. months)."""
         return [r[0] for r in df.select(self.partition_col).distinct().collect()]
 
-    def overwrite_partitions(self, df: DataFrame, keep_others: bool = True) -> None:
+    def overwrite_partitions(self, df: DataFrame, keep_others: bool = True, replaced: list | None = None) -> None:
         """Replace the partitions present in ``df``; every other partition is left as it is,
-        or leaves the table when ``keep_others`` is false.
+        or leaves the table when ``keep_others`` is false. Partitions named in ``replaced``
+        leave it too if ``df`` has no row for them.
 
         The rows are rebalanced by partition, so that a large partition is written
         by several tasks and a small one by a single task.
         """
         number, content = _read_pointer(self.spark, self.path)
         version, folder_col = f"v-{uuid.uuid4().hex}", "_partition"
-        value = F.coalesce(F.col(self.partition_col).cast("string"), F.lit("null"))
+        value = F.coalesce(self._partition().cast("string"), F.lit("null"))
         (df.withColumn(folder_col, value).hint("rebalance", F.col(folder_col))
          .write.mode("errorifexists").partitionBy(folder_col).parquet(f"{self.path}/{version}"))
         fs, written = _fs(self.spark, f"{self.path}/{version}")
         prefix = f"{folder_col}="
         names = [status.getPath().getName() for status in fs.listStatus(written)]
         new = {name[len(prefix):]: f"{version}/{name}" for name in names if name.startswith(prefix)}
-        if new or not keep_others:
-            _write_pointer(self.spark, self.path, number + 1, content | new if keep_others else new)
+        gone = {self._name(value) for value in replaced or []}
+        kept = {name: folder for name, folder in content.items() if keep_others and name not in gone}
+        if kept | new != content:
+            _write_pointer(self.spark, self.path, number + 1, kept | new)
+
+
+class KeyedTable(PartitionedTable):
+    """A parquet table dealt into hash buckets of its key, so that an upsert rewrites only the buckets it touches.
+
+    The number of buckets follows the size of the table: a full write chooses it
+    for buckets of about ``bucket_bytes``, and a table that has outgrown its
+    buckets is due for a full write. Small tables have a single bucket.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], bucket_bytes: int = 256 << 20):
+        super().__init__(spark, path, keys[0])
+        self.keys, self.bucket_bytes = list(keys), bucket_bytes
+        names = list(_read_pointer(spark, self.path)[1])
+        self.buckets = int(names[0].split("-")[0]) if names else 1
+
+    def _partition(self) -> Column:
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
+        return F.concat(F.lit(f"{self.buckets}-"), bucket.cast("string"))
+
+    def partitions_of(self, df: DataFrame) -> list:
+        """The buckets that the keys of ``df`` belong to."""
+        if self.buckets == 1:
+            return ["1-0"]
+        return [r[0] for r in df.select(self._partition()).distinct().collect()]
+
+    def buckets_wanted(self) -> int:
+        """How many buckets suit the stored size."""
+        # Spark knows the size from listing the files.
+        size = int(str(self.read()._jdf.queryExecution().analyzed().stats().sizeInBytes())) if self.exists() else 0
+        return max(1, -(-size // self.bucket_bytes))
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the whole table, dealt into as many buckets as its present size asks for."""
+        self.buckets = self.buckets_wanted()
+        self.overwrite_partitions(df, keep_others=False)
+        return self.read() if self.exists() else df.limit(0)
 
 
 class AppendOnlyTable:

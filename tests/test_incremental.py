@@ -6,7 +6,7 @@ from decimal import Decimal
 from revlens.operators import incremental as I
 from revlens.operators import marts as M
 from revlens.session import run_dir
-from revlens.sources.stored import StoredTable
+from revlens.sources.stored import KeyedTable, PartitionedTable, StoredTable
 from revlens.sources.tables import read_table
 
 D = dt.date
@@ -45,12 +45,12 @@ def test_opportunity_and_arr_refresh_equal_full_rebuild(spark, sf001):
     opps, accounts, leads = (read_table(spark, sf001, n) for n in ("opportunities", "accounts", "leads"))
     contracts = read_table(spark, sf001, "contracts")
     cut = D(2024, 6, 30)
-    t = StoredTable(spark, f"{run_dir(spark, 'test_opps')}/t")
+    t = KeyedTable(spark, f"{run_dir(spark, 'test_opps')}/t", ["opportunity_id"])
     I.refresh_fct_opportunities(opps.where(opps.updated_at <= cut), accounts, leads, t)
     got = I.refresh_fct_opportunities(opps, accounts, leads, t).drop("loaded_at")
     assert same(got.select(*[c for c in M.FCT_OPPORTUNITY_COLUMNS if c != "loaded_at"]),
                 M.fct_opportunities(opps, accounts, leads).drop("loaded_at"))
-    a = StoredTable(spark, f"{run_dir(spark, 'test_arr')}/t")
+    a = PartitionedTable(spark, f"{run_dir(spark, 'test_arr')}/t", "arr_month")
     for run_date in (D(2024, 1, 31), D(2024, 6, 30), D(2025, 3, 31)):
         got = I.refresh_fct_arr(contracts.where(contracts.updated_at <= run_date), accounts, a, run_date)
     cols = [c for c in M.FCT_ARR_COLUMNS if c != "loaded_at"]
@@ -67,7 +67,7 @@ def test_arr_refresh_replaces_a_shortened_contract(spark):
                                          "updated_at date, is_deleted boolean")
     v1 = [("c", "A", None, "c", "Activated", D(2023, 1, 1), D(2025, 1, 1), Decimal(2400), D(2023, 1, 1), D(2023, 1, 1), False)]
     v2 = [("c", "A", None, "c", "Activated", D(2023, 1, 1), D(2024, 1, 1), Decimal(1200), D(2023, 1, 1), D(2024, 6, 1), False)]
-    t = StoredTable(spark, f"{run_dir(spark, 'test_short')}/t")
+    t = PartitionedTable(spark, f"{run_dir(spark, 'test_short')}/t", "arr_month")
     I.refresh_fct_arr(spark.createDataFrame(v1, schema), accounts, t, D(2024, 3, 31))
     got = I.refresh_fct_arr(spark.createDataFrame(v2, schema), accounts, t, D(2025, 3, 31))
     assert got.count() == 12 and {r.arr_usd for r in got.collect()} == {Decimal(100)}
@@ -83,8 +83,6 @@ def test_stored_table_switches_versions_atomically(spark):
 
 def test_partitioned_table_rewrites_only_touched_partitions(spark):
     from pyspark.sql import functions as F
-
-    from revlens.sources.stored import PartitionedTable
     t = PartitionedTable(spark, f"{run_dir(spark, 'test_parts')}/t", "m")
     assert not t.exists()
     t.overwrite_partitions(spark.createDataFrame([(1, "a"), (2, "b")], "m int, v string"))
@@ -119,7 +117,7 @@ def test_refreshes_continue_from_a_full_build(spark, sf001):
 def test_new_source_columns_reach_the_opportunity_fact(spark, sf001):
     from pyspark.sql import functions as F
     opps, accounts, leads = (read_table(spark, sf001, n) for n in ("opportunities", "accounts", "leads"))
-    table = StoredTable(spark, f"{run_dir(spark, 'test_columns')}/t")
+    table = KeyedTable(spark, f"{run_dir(spark, 'test_columns')}/t", ["opportunity_id"])
     cut = D(2024, 6, 30)
     first = I.refresh_fct_opportunities(opps.where(opps.updated_at <= cut).withColumn("region", F.lit("x")), accounts,
                                         leads, table)
@@ -144,3 +142,34 @@ def test_account_history_closes_periods_and_equals_one_run(spark, odd):
     for until in ("2023-12-31", "2024-06-30", "2030-01-01"):
         last = I.refresh_account_history(accounts.where(f"updated_at is null or updated_at <= '{until}'"), steps)
     assert same(last, whole)
+
+
+def test_a_small_upsert_leaves_most_buckets_in_place(spark):
+    path = f"{run_dir(spark, 'test_buckets')}/t"
+    rows = spark.range(4000).selectExpr("cast(id as string) as id", "id as v", "repeat(sha2(cast(id as string), 256), 4) as x")
+    KeyedTable(spark, path, ["id"], bucket_bytes=40_000).replace(rows)
+    more = rows.where("v < 3").withColumn("v", rows.v + 10_000)
+    dealt = I.upsert_stored(KeyedTable(spark, path, ["id"], bucket_bytes=40_000), more)  # has outgrown its one bucket
+    before, table = set(dealt.inputFiles()), KeyedTable(spark, path, ["id"], bucket_bytes=40_000)
+    assert table.buckets > 5 and dealt.count() == 4000
+    delta = spark.createDataFrame([("7", -7, "x"), ("new", -1, "x")], "id string, v long, x string")
+    after = I.upsert_stored(table, delta)
+    assert len(before & set(after.inputFiles())) >= table.buckets - 2
+    assert after.count() == 4001 and after.where("v < 0").count() == 2
+    assert after.where("v >= 10000").count() == 3
+
+
+def test_months_that_do_not_change_keep_their_files(spark, sf001):
+    contracts, accounts = read_table(spark, sf001, "contracts"), read_table(spark, sf001, "accounts")
+    table = PartitionedTable(spark, f"{run_dir(spark, 'test_months')}/t", "arr_month")
+    first = set(I.refresh_fct_arr(contracts, accounts, table, D(2025, 2, 28)).inputFiles())
+    last = contracts.where("updated_at < '2025-03-01'")
+    second = set(I.refresh_fct_arr(last, accounts, table, D(2025, 3, 31)).inputFiles())
+    assert first < second and all("2025-03-01" in f for f in second - first)
+
+
+def test_changed_partitions_sees_moved_nulls(spark):
+    old = spark.createDataFrame([(1, "a", None), (2, None, "b")], "p int, x string, y string")
+    new = spark.createDataFrame([(1, "a", None), (2, "b", None)], "p int, x string, y string")
+    assert I.changed_partitions(old, new, "p") == [2]
+    assert I.changed_partitions(old, new, "p", ignore=["x", "y"]) == []

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from revlens.operators import ingest as G
@@ -110,3 +111,20 @@ def test_parsing_and_days_do_not_depend_on_the_session_zone(spark):
             assert got == {"z1": (1704153600, dt.date(2024, 1, 1)), "z2": (1704153600, dt.date(2024, 1, 1))}, tz
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+# Made-up payloads: the fields of a good record with something odd around or within them.
+@pytest.mark.parametrize("text, good", [
+    (payload(meta={"a": {"b": {"c": [{"d": "}"}]}}}), True),
+    (payload(tags=[{"a": 1}, {"a": [2, {}]}]), True),
+    ("  " + payload() + "\n", True),
+    (payload(workspace_id='a "quoted" one'), True),
+    (payload(workspace_id=5, meta={"workspace_id": "W1"}), False),
+    (payload(workspace_id=..., meta={"workspace_id": "W1"}), False),
+    (payload(workspace_id={"workspace_id": "W1"}), False),
+    (payload(meta={"a": float("nan")}), False),
+    *[(payload() + rest, False) for rest in ("x", "]", "}", "{}", ",", ", 1", ",0]", "],0]", "]}")],
+])
+def test_any_json_object_is_accepted_and_nothing_else(spark, text, good):
+    rows = spark.createDataFrame([("r", T0, text)], "record_id string, landed_at timestamp, payload string")
+    assert G.quarantine_bad_records(rows)[not good].count() == 1
