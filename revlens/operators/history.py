@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import epoch_micros, floor_div, month_start, quarter_start
@@ -129,3 +129,65 @@ def warehouse_load_by_hour(log: DataFrame) -> DataFrame:
             .select("warehouse_name",
                     F.timestamp_add("HOUR", F.col("h").cast("int"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
                     .alias("hour"), "queries", "busy_seconds", "peak_queries"))
+
+
+#: Years that facts and periods are cut by; earlier and later dates count to the first and last.
+_YEARS = (2000, 2060)
+
+
+def with_account_state(facts: DataFrame, history: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Facts (fact, record_id, fact_date, account_id, amount) with ``columns`` of their account as of ``fact_date``.
+
+    ``history`` has one row per account and period [valid_from, valid_to), whose open
+    ends are null. A date before the first period takes that period and is marked
+    ``is_backdated``. Facts without an account, or with one that has no history, keep
+    nulls. Each fact meets one period at most, so none is lost or repeated.
+
+    Periods are listed under every year they reach, and facts join them by account
+    and year: an account with very many facts or periods is dealt over its years,
+    and facts without an account over many keys.
+    """
+    def year(date: Column) -> Column:
+        return F.when(date.isNotNull(), F.least(F.greatest(F.year(date), F.lit(_YEARS[0])), F.lit(_YEARS[1])))
+
+    begins = F.when(F.col("version") > 1, F.col("valid_from"))  # the first period also covers all time before it
+    years = F.sequence(F.coalesce(year(begins), F.lit(_YEARS[0])), F.coalesce(year(F.col("valid_to")), F.lit(_YEARS[1])))
+    periods = history.where(F.col("account_id").isNotNull()).select(
+        F.col("account_id").alias("_account"), begins.alias("_from"), F.col("valid_to").alias("_to"),
+        F.col("valid_from").alias("_known_from"), *columns, F.explode(years).alias("_year"))
+    spread = F.when(F.col("account_id").isNotNull(), year(F.col("fact_date"))).otherwise(
+        -F.pmod(F.xxhash64("record_id", "fact_date"), F.lit(10_000)).cast("int") - 1)
+    date = F.col("fact_date")
+    met = ((F.col("account_id") == F.col("_account")) & (F.col("_key") == F.col("_year"))
+           & (F.col("_from").isNull() | (F.col("_from") <= date)) & (F.col("_to").isNull() | (date < F.col("_to"))))
+    backdated = F.when(F.col("_account").isNotNull(), F.coalesce(date < F.col("_known_from"), F.lit(False)))
+    return facts.withColumn("_key", spread).join(periods, met, "left").select(
+        *facts.columns, *columns, backdated.alias("is_backdated"))
+
+
+def stage_survival(stage_history: DataFrame, as_of: dt.date,
+                   closed_stages: tuple[str, ...] = CLOSED_STAGES) -> DataFrame:
+    """Share of stints in each stage that outlast any number of days (the product-limit estimate).
+
+    A stint runs from entering a stage to the deal's next change. The last one is still
+    open: it counts as at risk up to its length at ``as_of`` and never as ended, so deals
+    that linger are neither left out nor taken for finished. Changes of one day follow
+    each other by name, closed stages last; those end a stint but are none. Changes
+    after ``as_of`` and those without a name or date are ignored, repeated rows count once.
+
+    Returns a row per stage and length after which some stint ended: at_risk (stints that
+    lasted at least that long), ended (after exactly that many days) and survival.
+    """
+    change = F.struct("entered_at", F.col("stage_name").isin(*closed_stages).alias("closed"), "stage_name")
+    per_deal = (stage_history.where(F.col("stage_name").isNotNull() & (F.col("entered_at") <= F.lit(as_of)))
+                .groupBy("opportunity_id").agg(F.array_sort(F.collect_set(change)).alias("changes")))
+    stints = per_deal.select(F.posexplode("changes").alias("i", "c"), "changes").where(~F.col("c.closed")).select(
+        "c.stage_name", "c.entered_at", F.try_element_at("changes", F.col("i") + 2)["entered_at"].alias("left_at"))
+    # From here on there is one row per stage and length.
+    lengths = (stints.groupBy("stage_name", F.datediff(F.coalesce("left_at", F.lit(as_of)), "entered_at").alias("days"))
+               .agg(F.count("*").alias("lasted"), F.count("left_at").alias("ended")))
+    by_days = Window.partitionBy("stage_name").orderBy("days")
+    at_risk = lengths.withColumn("at_risk", F.sum("lasted").over(by_days.rowsBetween(0, Window.unboundedFollowing)))
+    stays = F.lit(1.0) - F.col("ended") / F.col("at_risk")
+    return (at_risk.where("ended > 0").withColumn("survival", F.product(stays).over(by_days))
+            .select("stage_name", "days", "at_risk", "ended", "survival"))

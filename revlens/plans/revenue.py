@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.money import cents_to_dollars, dollars_to_cents
+from revlens.operators import attribution as B
 from revlens.operators import dashboards as D
-from revlens.operators import marts as M
 from revlens.operators import history as H
+from revlens.operators import incremental as I
+from revlens.operators import marts as M
 from revlens.operators import metrics as A
 from revlens.operators import staging as S
 from revlens.session import run_dir
@@ -212,3 +214,31 @@ def weighted_pipeline_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Expected bookings per close quarter from the win rates of the stages."""
     t = Tables(spark, folder)
     return H.weighted_pipeline_forecast(M.deal_states(t.opportunities), t.stage_history)
+
+
+def facts_with_account_state(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    """Every deal and contract month with what its account was at the time.
+
+    The account history is brought up to date in the stored table ``history`` first (a new one if omitted).
+    """
+    t = Tables(spark, folder)
+    path = history or f"{run_dir(spark, 'account_state')}/account_history"
+    periods = I.refresh_account_history(t.accounts, StoredTable(spark, path))
+    deals = fct_opportunities(spark, folder).select(
+        F.lit("fct_opportunities").alias("fact"), F.col("opportunity_id").alias("record_id"),
+        F.col("opportunity_created_at").alias("fact_date"), "account_id", F.col("arr_usd").cast("decimal(28,6)").alias("amount"))
+    months = fct_arr(spark, folder).select(
+        F.lit("fct_arr").alias("fact"), F.col("contract_id").alias("record_id"), F.col("arr_month").alias("fact_date"),
+        "account_id", F.col("arr_usd").cast("decimal(28,6)").alias("amount"))
+    return H.with_account_state(deals.unionByName(months), periods,
+                                ("version", "account_name", "account_type", "industry", "is_deleted"))
+
+
+def stage_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long deals stay in each stage, those still in it included."""
+    return H.stage_survival(Tables(spark, folder).stage_history, AS_OF)
+
+
+def lead_source_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The won amount shared among all lead sources that led to deals."""
+    return B.lead_source_attribution(fct_opportunities(spark, folder), Tables(spark, folder).leads)
