@@ -11,6 +11,9 @@ from revlens.operators import history as H
 from revlens.operators import marts as M
 from revlens.operators import metrics as A
 from revlens.operators import staging as S
+from revlens.operators import user_days as U
+from revlens.session import run_dir
+from revlens.sources.stored import PartitionedTable
 from revlens.sources.tables import Tables
 
 
@@ -52,3 +55,14 @@ def top_connectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return H.user_retention_cohorts(Tables(spark, folder).user_activity)
+
+
+def active_users_by_account(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Monthly active users of every account over all its workspaces.
+
+    The daily users are added to the stored table under ``root`` (a new one if omitted), and the counts come from it.
+    """
+    t = Tables(spark, folder)
+    table = PartitionedTable(spark, f"{root or run_dir(spark, 'user_days')}/user_days", "month")
+    days = U.store_user_days(t.user_activity, table)
+    return U.active_users_by_account(days, U.workspace_accounts(M.fct_platform_usage(t.platform_usage)))
