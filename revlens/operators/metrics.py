@@ -13,19 +13,31 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import month_start
 from revlens.operators.marts import ARR_STATUSES, WideParts
 
 
-def _repeated(rows: DataFrame, first: str, second: str) -> DataFrame:
-    """Each row max(1, first) · max(1, second) times; the two steps keep the generated arrays short."""
-    for n in (first, second):
-        times = F.greatest(F.coalesce(F.col(n), F.lit(0)), F.lit(1))
-        rows = rows.select("*", F.explode(F.sequence(F.lit(1).cast("long"), times)).alias(f"{n}_copy"))
-    return rows
+#: Copies of a row that one task makes at a time.
+COPIES_PER_PART = 100_000
+
+
+def _repeated(rows: DataFrame, first: str, second: str, row_id: str) -> DataFrame:
+    """Each row max(1, first) · max(1, second) times.
+
+    Copies are made in parts, and the parts are dealt over all tasks before any copy
+    exists, so the rows of one busy account are made by many tasks.
+    """
+    def at_least_one(n: str) -> Column:
+        return F.greatest(F.coalesce(F.col(n), F.lit(0)), F.lit(1)).cast("long")
+
+    size, tasks = F.lit(COPIES_PER_PART).cast("long"), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows.withColumn("copies", at_least_one(first) * at_least_one(second))
+    parts = counted.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(copies - 1) div {COPIES_PER_PART}"))).alias("part"))
+    copies = F.least(size, F.col("copies") - F.col("part") * size)
+    return parts.repartition(tasks, row_id, "part").select("*", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
 
 
 def converted_lead_rows(parts: WideParts, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
@@ -41,7 +53,7 @@ def converted_lead_rows(parts: WideParts, start: dt.date | None = None, end: dt.
     counts = parts.row_counts()
     rows = (leads.select("leadid", "accountid", "account_name", "converted_date")
             .join(counts, F.col("accountid") == counts.n_account, "left"))
-    return _repeated(rows, "n_deals", "n_contracts").select("leadid", "accountid", "account_name", "converted_date")
+    return _repeated(rows, "n_deals", "n_contracts", "leadid").select("leadid", "accountid", "account_name", "converted_date")
 
 
 def large_active_contracts(parts: WideParts, minimum: float = 100000) -> DataFrame:
@@ -54,7 +66,7 @@ def large_active_contracts(parts: WideParts, minimum: float = 100000) -> DataFra
     counts = parts.row_counts()
     columns = ["contractid", "contract_name", "contract_status", "total_contract_value"]
     rows = large.select("accountid", *columns).join(counts, F.col("accountid") == counts.n_account, "left")
-    return _repeated(rows, "n_leads", "n_deals").select(*columns)
+    return _repeated(rows, "n_leads", "n_deals", "contractid").select(*columns)
 
 
 def won_opportunities_by_account(parts: WideParts) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import marts as M
 from revlens.operators import quality as Qa
+from revlens.operators import rule_discovery as Rd
 from revlens.operators import staging as S
 from revlens.plans.revenue import AS_OF
 from revlens.sources.tables import Tables
@@ -62,3 +63,13 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return Qa.quality_report(rule_tables(spark, folder), M.fct_arr(t.contracts, t.accounts, AS_OF),
                              S.stg_leads(t.leads), M.fct_platform_usage(t.platform_usage))
+
+
+def propose_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules that the main tables keep, to find those not declared yet. Load times aren't examined."""
+    t = Tables(spark, folder)
+    tables = {"dim_accounts": M.dim_accounts(t.accounts),
+              "fct_opportunities": M.fct_opportunities(t.opportunities, t.accounts, t.leads),
+              "fct_arr": M.fct_arr(t.contracts, t.accounts, AS_OF), "fct_platform_usage": M.fct_platform_usage(t.platform_usage),
+              "leads": t.leads.distinct(), "contracts": t.contracts.distinct()}
+    return Rd.propose_quality_rules({name: df.drop("loaded_at") for name, df in tables.items()})

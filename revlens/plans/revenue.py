@@ -21,6 +21,7 @@ from revlens.operators import marts as M
 from revlens.operators import metrics as A
 from revlens.operators import staging as S
 from revlens.session import run_dir
+from revlens.sources.materialize import materialize_model
 from revlens.sources.stored import StoredTable
 from revlens.sources.tables import Tables
 
@@ -96,11 +97,11 @@ def build_account_wide_table(spark: SparkSession, folder: str, target: str | Non
     """Rebuild and replace the stored wide table; every row carries one refresh time.
 
     The refresh time is fixed on the Spark driver before the write, so all tasks (and
-    any retried task) stamp the same value.
+    any retried task) stamp the same value. The rows are also available as the view ``account_wide``.
     """
-    refreshed = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    table = StoredTable(spark, target or f"{run_dir(spark, 'account_wide')}/account_wide")
-    return table.replace(wide_parts(spark, folder).wide(refreshed))
+    wide = wide_parts(spark, folder).wide().drop("last_refreshed_at")
+    return materialize_model(wide, "account_wide", "table", target or f"{run_dir(spark, 'account_wide')}/account_wide",
+                             load_time_column="last_refreshed_at")
 
 
 # ----------------------------------------------------------------------------- wide-table metrics

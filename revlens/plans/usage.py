@@ -6,13 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlens.operators import change_points as C
 from revlens.operators import dashboards as D
 from revlens.operators import history as H
 from revlens.operators import marts as M
 from revlens.operators import metrics as A
 from revlens.operators import staging as S
 from revlens.operators import user_days as U
-from revlens.session import run_dir
+from revlens.session import let_workers_import, run_dir
 from revlens.sources.stored import PartitionedTable
 from revlens.sources.tables import Tables
 
@@ -66,3 +67,9 @@ def active_users_by_account(spark: SparkSession, folder: str, root: str | None =
     table = PartitionedTable(spark, f"{root or run_dir(spark, 'user_days')}/user_days", "month")
     days = U.store_user_days(t.user_activity, table)
     return U.active_users_by_account(days, U.workspace_accounts(M.fct_platform_usage(t.platform_usage)))
+
+
+def usage_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which the recipe runs of a workspace moved to a lasting new level."""
+    let_workers_import(spark)
+    return C.usage_change_points(fct_platform_usage(spark, folder))

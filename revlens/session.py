@@ -7,6 +7,7 @@ folder is expected to be on shared storage reachable by every executor.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -63,3 +64,13 @@ def reliable_checkpoint(df):
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def let_workers_import(spark: SparkSession) -> None:
+    """Let the Python workers of a local session find this library wherever the session was started.
+
+    On a cluster the library is installed on the nodes or sent with ``--py-files``.
+    """
+    if spark.sparkContext.master.startswith("local["):
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        spark.sparkContext.environment.setdefault("PYTHONPATH", root)

@@ -208,3 +208,15 @@ def test_stop_words_are_optional(spark):
     plain = QQ.score_queries(df).first().signals[3]
     stopped = QQ.score_queries(df, stop_words=("show", "with", "accounts")).first().signals[3]
     assert (plain.passed, stopped.passed) == (False, True)
+
+
+def test_rows_of_a_busy_account_are_made_by_several_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from revlens.operators import metrics
+    monkeypatch.setattr(metrics, "COPIES_PER_PART", 10)
+    rows = spark.createDataFrame([("x", 40, 25), ("y", None, 3), ("z", None, None)], "id string, a long, b long")
+    made = metrics._repeated(rows, "a", "b", "id").select("id", F.spark_partition_id().alias("task"))
+    tasks = made.groupBy("id").agg(F.count("*").alias("n"), F.count_distinct("task").alias("tasks"))
+    got = {r["id"]: (r["n"], r["tasks"]) for r in tasks.collect()}
+    assert got["x"][0] == 1000 and got["x"][1] > 1 and got["y"][0] == 3 and got["z"][0] == 1
