@@ -4,9 +4,9 @@ Merging the bytes of a long run can depend on bytes further right, but only up
 to a distance that follows from the merge list. ``sufficient_lookahead``
 computes it: two continuations of the same bytes can differ in their tokens at
 most that far to the left of where they part. So a token is final once that many
-bytes follow it, and a run of any length is encoded from a window of constant
-size. Pieces of ordinary text are far shorter; a bounded memory of pieces spares
-merging frequent ones again.
+bytes follow it, or once its piece of text ends, since merges never cross pieces.
+All text takes this way, from windows of constant size, and ids leave in parts as
+soon as they are final. A bounded memory of pieces spares merging frequent ones again.
 
 The decoder feeds the bytes of a few thousand tokens at a time to an incremental
 UTF-8 state machine. It emits a character when its last byte arrives, also across
@@ -35,9 +35,12 @@ from revlens.llm.tokenizing import byte_letters
 #: digits or marks, each with the space before it, then white space.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Pieces a worker remembers, about 150 MB, and the longest one it does.
-REMEMBERED_PIECES = 700_000
-REMEMBERED_LENGTH = 64
+#: Characters of pieces a worker remembers, about 150 MB with their ids.
+REMEMBERED_CHARACTERS = 6_000_000
+#: Characters of a text that are cut into pieces at a time.
+WINDOW = 1 << 16
+#: Ids from which pairs wait in a heap; below, looking at all of them again is faster.
+_LONG = 128
 _DIGEST = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
 
 
@@ -60,7 +63,7 @@ def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
 class StreamingBPE:
     """Encoder and decoder for the byte-level tokenizer file at ``path``."""
 
-    def __init__(self, path: str, remembered: int = REMEMBERED_PIECES):
+    def __init__(self, path: str, remembered: int = REMEMBERED_CHARACTERS):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         byte_of = {letter: byte for byte, letter in byte_letters().items()}
@@ -78,12 +81,12 @@ class StreamingBPE:
         self._pieces = regex.compile(PIECE)
         self._special = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         self._known: dict[str, bytes] = {}
-        self._passed, self._remembered = 0, remembered
+        self._held, self._passed, self._remembered = 0, 0, remembered
 
     def _merge(self, data: bytes) -> list[int]:
         """The ids of ``data``, merged best pair first."""
         ids, rank = [self._byte_ids[b] for b in data], self._rank
-        if len(ids) > 2 * REMEMBERED_LENGTH:
+        if len(ids) > _LONG:
             return self._merge_long(ids)
         while len(ids) > 1:
             best = min([rank[p] for p in zip(ids, ids[1:]) if p in rank], default=None)
@@ -138,39 +141,57 @@ class StreamingBPE:
         yield from self._merge(window)
 
     def _piece(self, piece: str) -> bytes:
+        """The ids of a piece that is complete, remembered while there is room."""
         data = piece.encode()
-        if len(piece) > REMEMBERED_LENGTH:
-            return np.fromiter(self.stream([data]), "<u4").tobytes()
         whole = self.id_of.get(data)
-        ids = np.array([whole] if whole is not None else self._merge(data), "<u4").tobytes()
-        if len(self._known) < self._remembered:
+        ids = np.array([whole] if whole is not None else [*self.stream((data,))], "<u4").tobytes()
+        if self._held < self._remembered:
             self._known[piece] = ids
+            self._held += len(piece)
         else:
-            self._passed += 1
+            self._passed += len(piece)
         return ids
 
-    def _ordinary(self, text: str) -> bytes:
-        if self._passed > self._remembered:
-            self._known, self._passed = {}, 0
-        pieces = self._pieces.findall(text)
-        parts = list(map(self._known.get, pieces))
-        if None in parts:
-            parts = [self._piece(p) if ids is None else ids for p, ids in zip(pieces, parts)]
-        return b"".join(parts)
+    def _ordinary(self, text: str, at: int, end: int) -> Iterator[bytes]:
+        """The ids of ``text[at:end]`` in parts."""
+        while at < end:
+            if self._passed > self._remembered:
+                self._known, self._held, self._passed = {}, 0, 0
+            stop = min(at + WINDOW, end)
+            pieces = self._pieces.findall(text, at, stop)
+            if stop < end:  # the last two pieces may go on or be cut otherwise
+                pieces = pieces[:-2]
+                stop = at + sum(map(len, pieces))
+            if pieces:
+                parts = list(map(self._known.get, pieces))
+                if None in parts:
+                    parts = [self._piece(p) if ids is None else ids for p, ids in zip(pieces, parts)]
+                yield b"".join(parts)
+            else:  # a piece longer than the window
+                stop = self._pieces.match(text, at, end).end()
+                chunks = (text[i:min(i + WINDOW, stop)].encode() for i in range(at, stop, WINDOW))
+                for ids in batched(self.stream(chunks), WINDOW):
+                    yield np.array(ids, "<u4").tobytes()
+            at = stop
+
+    def encode_parts(self, text: str | None) -> Iterator[bytes]:
+        """The ids of ``text`` (null: none) as little-endian 32-bit numbers, in parts; special tokens are recognised first."""
+        text, at = text or "", 0
+        for found in self._special.finditer(text) if self._special else ():
+            yield from self._ordinary(text, at, found.start())
+            yield self.special[found[0]].to_bytes(4, "little")
+            at = found.end()
+        yield from self._ordinary(text, at, len(text))
 
     def encode(self, text: str | None) -> np.ndarray:
-        """The ids of ``text`` (null: none); special tokens in it are recognised first."""
-        at, out = 0, []
-        for found in self._special.finditer(text or "") if self._special else ():
-            out += [self._ordinary(text[at:found.start()]), self.special[found[0]].to_bytes(4, "little")]
-            at = found.end()
-        return np.frombuffer(b"".join([*out, self._ordinary((text or "")[at:])]), "<u4")
+        """All ids of ``text`` at once."""
+        return np.frombuffer(b"".join(self.encode_parts(text)), "<u4")
 
-    def decode(self, ids: Iterable[int], tokens_at_once: int = 4096) -> Iterator[str]:
-        """The text of ``ids`` in parts, each as soon as its characters are complete."""
+    def decode(self, parts: Iterable[Iterable[int]]) -> Iterator[str]:
+        """The text of ids that arrive in ``parts``, each part's as soon as its characters are complete."""
         machine = codecs.getincrementaldecoder("utf-8")("replace")
-        for part in batched(ids, tokens_at_once):
-            yield machine.decode(b"".join(map(self.bytes_of.__getitem__, part)))
+        for ids in parts:
+            yield machine.decode(b"".join(map(self.bytes_of.__getitem__, ids)))
         yield machine.decode(b"", final=True)
 
 
@@ -185,7 +206,9 @@ def bpe_round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     Returns doc_id, n_tokens, ids_sha256 (of little-endian unsigned 32-bit ids)
     and decoded_sha256 (of the decoded UTF-8 text). A null text counts as empty.
-    Null and repeated ids are kept; other columns are ignored.
+    Ids are digested and decoded part by part as the encoder emits them, so a very
+    long text needs no more memory than itself. Null and repeated ids are kept, other
+    columns are ignored, and an empty table gives no rows.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,11 +216,18 @@ def bpe_round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = bpe.encode(text.as_py())
-                decoded = hashlib.sha256()
-                for part in bpe.decode(ids.tolist()):
+                encoded, decoded, count = hashlib.sha256(), hashlib.sha256(), 0
+
+                def emitted(text: str | None = text.as_py()) -> Iterator[list[int]]:
+                    nonlocal count
+                    for ids in bpe.encode_parts(text):
+                        encoded.update(ids)
+                        count += len(ids) // 4
+                        yield np.frombuffer(ids, "<u4").tolist()
+
+                for part in bpe.decode(emitted()):
                     decoded.update(part.encode())
-                rows.append((doc, len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), decoded.hexdigest()))
+                rows.append((doc, count, encoded.hexdigest(), decoded.hexdigest()))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), _DIGEST.values())], names=list(_DIGEST))

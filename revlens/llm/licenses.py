@@ -8,7 +8,10 @@ of the template, and its first one does not come again in it; only such runs are
 tried, so the work grows with the length of the text.
 
 Notices of related licences differ in a few words only. Where several templates
-match one place, those whose licence and version the place names come first.
+match one place, those whose licence and version the place names come first. Short
+notices are mostly plain English ("released under the ..."), so they count only if
+the passage holds all their other words, and a licence's bare name counts only where
+it is a line of its own.
 """
 
 from __future__ import annotations
@@ -54,10 +57,14 @@ _BSD_CONDITIONS = (" 1. Redistributions of source code must retain the above cop
 _BSD_NAMES = (" 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
               "promote products derived from this software without specific prior written permission.")
 
+_ECLIPSE = ("This program and the accompanying materials are made available under the terms of the "
+            "Eclipse Public License")
+
 #: Notices by which works state their licence, by SPDX identifier where there is one.
 TEMPLATES = {
     "Apache-1.1": ["Licensed under the Apache License, Version 1.1."],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License 2.0.",
+                   "Released under the Apache 2.0 license.",
                    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"],
@@ -76,6 +83,8 @@ TEMPLATES = {
                   "and by any means."],
     "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "EPL-1.0": [_ECLIPSE + " v1.0"],
+    "EPL-2.0": [_ECLIPSE + " v. 2.0", _ECLIPSE + " 2.0"],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _REDISTRIBUTION + _BSD_CONDITIONS],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", _REDISTRIBUTION,
                      _REDISTRIBUTION + _BSD_CONDITIONS + _BSD_NAMES],
@@ -84,7 +93,18 @@ TEMPLATES = {
 } | {key: _gnu_notices(*gnu) for key, gnu in _GNU.items()} | {
     f"CC-{short}-{version}": [f"Licensed under CC {short} {version}.",
                               f"This work is licensed under a Creative Commons {name} {version} {scope} License."]
-    for short, name in _CREATIVE_COMMONS.items() for version, scope in _CC_VERSIONS.items()}
+    for short, name in _CREATIVE_COMMONS.items() for version, scope in _CC_VERSIONS.items()} | {
+    f"CC-{short}": [f"Licensed under CC {short}."] for short in _CREATIVE_COMMONS}
+#: Names that stand above a licence text or in a heading.
+HEADINGS = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"], "ISC": ["ISC License"], "Unlicense": ["The Unlicense"],
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0"], "MPL-2.0": ["Mozilla Public License 2.0",
+                                                                                     "Mozilla Public License Version 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License"], "BSD-3-Clause": ["BSD 3-Clause License"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License - v 2.0"]}
+#: Notices of fewer word pairs than this must be matched in all but their plain words.
+_SHORT = 9
+_PLAIN = frozenset("a and available file is licensed license of program released subject terms the this to under version work".split())
 
 
 def _naming(name: str, version: str) -> re.Pattern:
@@ -113,19 +133,32 @@ def _bigrams(text: str) -> list[tuple[str, str]]:
     return list(zip(words, words[1:]))
 
 
+def _telling_words(pairs: frozenset) -> frozenset:
+    """The words that a passage must hold to match a short notice; none for long notices."""
+    return frozenset(word for pair in pairs for word in pair) - _PLAIN if len(pairs) < _SHORT else frozenset()
+
+
 class LicenseMatcher:
-    """Finds the runs of words that reach ``threshold`` with a template."""
+    """Finds the runs of words that reach ``threshold`` with a template.
+
+    Every licence of ``templates`` is also found by its SPDX tag.
+    """
 
-    def __init__(self, templates: Mapping[str, list[str]] = TEMPLATES, threshold: float = 0.8):
+    def __init__(self, templates: Mapping[str, list[str]] = TEMPLATES, threshold: float = 0.8,
+                 headings: Mapping[str, list[str]] = HEADINGS):
         self.threshold = threshold
-        self._templates = [(name, frozenset(_bigrams(t))) for name, texts in templates.items() for t in texts]
+        notices = [(name, text, False) for name, texts in templates.items() for text in texts]
+        notices += [(name, f"SPDX-License-Identifier: {name}", False) for name in templates if name != RESERVED]
+        notices += [(name, text, True) for name, texts in headings.items() if name in templates for text in texts]
+        self._templates = [(name, frozenset(_bigrams(text)), heading) for name, text, heading in notices]
         self._having = defaultdict(list)
-        for at, (_, wanted) in enumerate(self._templates):
+        for at, (_, wanted, _) in enumerate(self._templates):
             for pair in wanted:
                 self._having[pair].append(at)
 
     def _runs(self, pairs: list[tuple[str, str]], wanted: frozenset) -> Iterator[tuple[int, float, int, int]]:
         """(shared bigrams, coefficient, first, last) of the best run from each bigram of a template."""
+        telling = _telling_words(wanted)
         foreign_most = 2 * len(wanted) * (1 - self.threshold) / self.threshold + 1e-9
         for first, pair in enumerate(pairs):
             if pair not in wanted:
@@ -144,7 +177,7 @@ class LicenseMatcher:
                         best = shared, dice, first, last
                 elif len(seen) - shared > foreign_most:
                     break
-            if best[1] >= self.threshold:
+            if best[1] >= self.threshold and telling <= {w for pair in pairs[best[2]:best[3] + 1] for w in pair}:
                 yield best
 
     def scan(self, text: str | None) -> list[tuple[str, float, str]]:
@@ -156,8 +189,21 @@ class LicenseMatcher:
         pairs = _bigrams(text or "")
         common = Counter(at for pair in self._having.keys() & set(pairs) for at in self._having[pair])
         least = self.threshold / (2 - self.threshold)
-        runs = [(*run, name) for at, n in common.items() for name, wanted in [self._templates[at]]
-                if n >= least * len(wanted) - 1e-9 for run in self._runs(pairs, wanted)]
+        spans: list[tuple[int, int]] = []
+
+        def alone(first: int, last: int) -> bool:
+            """Whether the words of a run are all there is on their line."""
+            if not spans:
+                spans.extend(word.span() for word in _WORD.finditer(text))
+            before = spans[first - 1][1] if first else 0
+            after = spans[last + 2][0] if last + 2 < len(spans) else len(text)
+            return (not first or "\n" in text[before:spans[first][0]]) and (
+                last + 2 >= len(spans) or "\n" in text[spans[last + 1][1]:after]) and (
+                "\n" not in text[spans[first][0]:spans[last + 1][1]])
+
+        runs = [(*run, name) for at, n in common.items() for name, wanted, heading in [self._templates[at]]
+                if n >= least * len(wanted) - 1e-9 for run in self._runs(pairs, wanted)
+                if not heading or run[1] == 1 and alone(*run[2:4])]
         if not runs:
             return []
         words = [pairs[0][0], *(pair[1] for pair in pairs)]
@@ -173,7 +219,7 @@ class LicenseMatcher:
                 owner[first:last + 2] = [name] * (last + 2 - first)
                 if dice > best.get(name, (0.0,))[0]:
                     best[name] = dice, first, last + 1
-        spans = [word.span() for word in _WORD.finditer(text)]
+        spans = spans or [word.span() for word in _WORD.finditer(text)]
         return [(name, dice, text[spans[a][0]:spans[b][1]]) for name, (dice, a, b) in sorted(best.items())]
 
 
@@ -184,8 +230,9 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
     Returns one row per document: doc_id, license (that of the highest
     coefficient, reserved rights only if there is no other; null if none), dice
     (its coefficient, 0 if none) and licenses, an array of all found with their
-    coefficient and passage. Null and empty texts state none.
-    Null and repeated ids are kept; other columns are ignored.
+    coefficient and passage. Licences with equal coefficients come by name. Null and empty
+    texts state none; texts of any length are read whole. Null and repeated ids are kept,
+    other columns are ignored, and an empty table gives no rows.
     """
     found = pa.list_(pa.struct([("license", pa.string()), ("dice", pa.float64()), ("passage", pa.string())]))
 

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -50,7 +51,7 @@ def test_both_encoders_equal_the_library(bpe_file, library):
         ids = library.encode(text, add_special_tokens=False).ids
         assert words.encode(text).tolist() == ids
         assert streaming.encode(text).tolist() == ids
-        assert "".join(streaming.decode(ids, tokens_at_once=2)) == library.decode(ids, skip_special_tokens=False)
+        assert "".join(streaming.decode(batched(ids, 2))) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_streamed_piece_is_independent_of_its_chunks(bpe_file, library):
@@ -207,3 +208,40 @@ disclaimer in the documentation and/or other materials provided with the distrib
      "for any purpose, commercial or non-commercial, and by any means.", "Unlicense")])
 def test_related_licences_are_told_apart(text, name):
     assert [n for n, _, _ in LicenseMatcher().scan(text)] == [name]
+
+
+@pytest.mark.parametrize("text, names", [
+    ("Released under the Apache 2.0 license.", ["Apache-2.0"]),
+    ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+    ("The album was released under the name Blue Sky.", []),
+    ("It was released under the", []), ("Licensed under the terms of our contract.", []),
+    ("# SPDX-License-Identifier: MIT", ["MIT"]), ("// SPDX-License-Identifier: Apache-2.0\nint x;", ["Apache-2.0"]),
+    ("SPDX-License-Identifier: Something", []), ("# SPDX-License-Identifier: LGPL-2.1", ["LGPL-2.1"]),
+    ("MIT License\n\nCopyright someone", ["MIT"]), ("Some text\n\n  ## MIT License ##\nMore", ["MIT"]),
+    ("We compared it with the MIT License and others.", []),
+    ("Licensed under CC BY-SA", ["CC-BY-SA"]), ("Licensed under CC BY-SA 3.0.", ["CC-BY-SA-3.0"]),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+     "which is available at the address below.", ["EPL-2.0"])])
+def test_short_notices_need_the_words_that_tell_them_apart(text, names):
+    assert [n for n, _, _ in LicenseMatcher().scan(text)] == names
+
+
+def test_licences_keep_every_row_and_ignore_other_columns(spark):
+    rows = [(None, "MIT License", "x"), (1, "x " * 50_000 + "Released under the ISC License.", None), (1, None, "y"), (1, None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, license string")
+    got = sorted((r["doc_id"] or 0, r["license"] or "") for r in scan_licenses(docs).collect())
+    assert got == [(0, "MIT"), (1, ""), (1, ""), (1, "ISC")]
+    assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_digests_equal_the_library_for_texts_of_any_length(spark, bpe_file, library):
+    import hashlib
+    draw = random.Random(9)
+    words = "".join(draw.choice(["word ", "it's ", "we'll", "  ", "\n\n ", "éü", "漢字", "1234", "!? ", " \t"]) for _ in range(60_000))
+    texts = [None, "", words, "a" * 200_000, " " * 70_000 + "x", "<|endoftext|>" + words[:99] + "<|endoftext|>", "é" * 70_001]
+    rows = bpe_round_trip(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bpe_file).collect()
+    for r in rows:
+        ids = library.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids
+        assert r["n_tokens"] == len(ids) and r["ids_sha256"] == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+        text = library.decode(ids, skip_special_tokens=False)
+        assert r["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
