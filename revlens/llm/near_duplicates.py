@@ -252,31 +252,65 @@ def _bucket_ties(heads: DataFrame, folder: str) -> DataFrame:
     return ties.union(tied(groups, _ties_of_leaders)).select("a", "b")
 
 
+class _RareFirst:
+    """Finds which of the sets ``rows`` may be linked to a set, by its rarest values.
+
+    Ordered from rare to frequent, two linked sets have a value in common among the
+    first quarter (at 75 %) of each. Texts that merely share a common passage have rare
+    values of their own there and never meet.
+    """
+
+    def __init__(self, own: list[np.ndarray], rows: np.ndarray, values: int, similarity: int):
+        self.size = len(rows)
+        counts = np.bincount(np.concatenate([own[i] for i in rows]), minlength=values)
+        order = np.lexsort((np.arange(values), counts))
+        self._place = np.empty(values, np.int64)
+        self._place[order] = np.arange(values)
+        self._similarity = similarity
+        firsts = [self._first(own[i]) for i in rows]
+        keys = np.concatenate(firsts)
+        by_key = np.argsort(keys, kind="stable")
+        self._rows = np.repeat(rows, [len(f) for f in firsts])[by_key]
+        self._bounds = np.searchsorted(keys[by_key], np.arange(values + 1))
+
+    def _first(self, codes: np.ndarray) -> np.ndarray:
+        wanted = len(codes) - -(-self._similarity * len(codes) // 100) + 1
+        return np.sort(self._place[codes])[:wanted]
+
+    def near(self, codes: np.ndarray) -> np.ndarray:
+        """The sets, in order, that share one of the rarest values of ``codes``."""
+        places = self._first(codes)
+        return np.unique(np.concatenate([self._rows[self._bounds[p]:self._bounds[p + 1]] for p in places]))
+
+
 def linked_trees(ids: np.ndarray, sets: list[np.ndarray], similarity: int = 75) -> list[tuple[int, int]]:
     """Links that join all sets connected by 100 x intersection >= ``similarity`` x union, one per joined set."""
     sizes = np.array([len(s) for s in sets])
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)])
     own = [codes[a:b] for a, b in zip(starts, starts[1:])]
-    rest, links = np.arange(len(ids)), []
-    marked = np.zeros(len(values), np.int32)
-    while len(rest):
-        queue, rest = [int(rest[0])], rest[1:]
-        flat = None
-        while queue and len(rest):
-            i = queue.pop()
-            if flat is None:
-                flat = np.concatenate([own[j] for j in rest])
-                begins = np.concatenate([[0], np.cumsum(sizes[rest])[:-1]])
-            marked[own[i]] = 1
-            shared = np.add.reduceat(marked[flat], begins)
-            marked[own[i]] = 0
-            linked = 100 * shared >= similarity * (sizes[i] + sizes[rest] - shared)
-            if linked.any():
-                found = rest[linked]
-                links += [(ids[i], ids[j]) for j in found]
-                queue += found.tolist()
-                rest, flat = rest[~linked], None
+    free, left, start, links, queue = np.ones(len(ids), bool), len(ids), 0, [], []
+    marked, index = np.zeros(len(values), np.int32), _RareFirst(own, np.arange(len(ids)), len(values), similarity)
+    while left:
+        if not queue:
+            start += int(np.argmax(free[start:]))
+            queue, free[start], left = [start], False, left - 1
+            continue
+        i = queue.pop()
+        if 2 * left < index.size:  # most have found their place: look among the others only
+            index = _RareFirst(own, np.flatnonzero(free), len(values), similarity)
+        near = index.near(own[i])
+        near = near[free[near]]
+        if not len(near):
+            continue
+        marked[own[i]] = 1
+        shared = np.add.reduceat(marked[np.concatenate([own[j] for j in near])],
+                                 np.concatenate([[0], np.cumsum(sizes[near])[:-1]]))
+        marked[own[i]] = 0
+        found = near[100 * shared >= similarity * (sizes[i] + sizes[near] - shared)]
+        free[found], left = False, left - len(found)
+        links += [(ids[i], ids[j]) for j in found]
+        queue += found.tolist()
     return links
 
 
