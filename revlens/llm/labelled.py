@@ -14,8 +14,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % FOLDS == 0, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """Texts (doc_id, text, label 0 or 1) of at most ``rows`` labelled documents that are not held out.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, *more: Column) -> DataFrame:
+    """Texts (doc_id, text, any ``more`` columns, label 0 or 1) of at most ``rows`` labelled documents that are not held out.
 
     A hash of the id picks them, so the choice does not depend on the order of
     the tables. Null ids and null labels are left out; an id labelled twice
@@ -24,5 +24,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     chosen = (labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
               .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *more)
     return texts.join(F.broadcast(chosen), "doc_id")  # at most ``rows`` ids and labels

@@ -113,7 +113,7 @@ def similarity_sketches(sets: list[np.ndarray], size: int = COORDINATES) -> np.n
 
 def _band_keys(sketches: np.ndarray) -> np.ndarray:
     """One 64-bit key for each band of each sketch."""
-    bands = sketches.reshape(len(sketches), -1, BAND_ROWS)
+    bands = sketches.reshape(len(sketches), sketches.shape[1] // BAND_ROWS, BAND_ROWS)
     keys = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
     for k in range(BAND_ROWS):
         keys = _mix(keys * _ODD + bands[:, :, k])

@@ -13,13 +13,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.labelled import held_out, labelled_sample
@@ -112,6 +112,12 @@ def fit_factorisation_machine(rows: list[tuple[np.ndarray, np.ndarray]], labels:
     return FactorisationMachine(weight, factor, (factor ** 2).sum(1))
 
 
+def recorded_length(docs: DataFrame) -> Column:
+    """The recorded length ``n_chars`` of a document; where none is recorded, the text is measured."""
+    measured = F.length(F.coalesce("text", F.lit(""))).cast("long")
+    return F.coalesce(F.col("n_chars").try_cast("long"), measured) if "n_chars" in docs.columns else measured
+
+
 def fit_quality_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> FactorisationMachine:
     """Fit on the labels (doc_id, quality) of at most ``sample_rows`` documents outside the held-out fold.
 
@@ -121,13 +127,13 @@ def fit_quality_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = DocumentFeatures()
         for batch in batches:
-            rows = [features(t.as_py(), len(t.as_py() or "")) for t in batch.column(1)]
+            rows = [features(t.as_py(), n) for t, n in zip(batch.column("text"), batch.column("n_chars").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array([p.astype("<i4").tobytes() for p, _ in rows], pa.binary()),
+                [batch.column("doc_id"), batch.column("label"), pa.array([p.astype("<i4").tobytes() for p, _ in rows], pa.binary()),
                  pa.array([v.astype("<f4").tobytes() for _, v in rows], pa.binary())],
                 names=["doc_id", "label", "places", "values"])
 
-    sample = labelled_sample(docs, labels, "quality", sample_rows).mapInArrow(
+    sample = labelled_sample(docs, labels, "quality", sample_rows, recorded_length(docs).alias("n_chars")).mapInArrow(
         describe, "doc_id long, label int, places binary, values binary").collect()
     sample.sort(key=lambda r: (r["doc_id"], r["places"]))  # the fit must not depend on the order of arrival
     rows = [(np.frombuffer(r["places"], "<i4"), np.frombuffer(r["values"], "<f4").astype(float)) for r in sample]
@@ -136,23 +142,49 @@ def fit_quality_classifier(docs: DataFrame, labels: DataFrame, sample_rows: int
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD,
                   sample_rows: int = 8000) -> DataFrame:
-    """Score every whole text of ``docs`` (doc_id, text) for quality as ``labels`` mark it.
+    """Score every whole text of ``docs`` (doc_id, text, optionally n_chars) for quality as ``labels`` mark it.
 
     Returns doc_id, held_out (not used for fitting), score (0 to 1, higher is
     better) and predicted (1 from ``threshold`` on). Null texts count as empty
-    and are scored too; null and repeated ids are kept; other columns are ignored.
+    and are scored too; an unknown ``n_chars`` is measured; null and repeated ids
+    are kept; other columns are ignored; an empty table gives an empty result.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit_quality_classifier(docs, labels, sample_rows))
+    scores = _scorer(docs, labels, sample_rows)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, machine = DocumentFeatures(), model.value
-        for batch in batches:
-            texts = (t.as_py() for t in batch.column(1))
-            scores = [machine.score(*features(t, len(t or ""))) for t in texts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())],
+        for batch, values in scores(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.float64())],
                                              names=["doc_id", "score"])
 
-    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        score, "doc_id long, score double")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", recorded_length(docs).alias("n_chars"))
+    scored = texts.mapInArrow(score, "doc_id long, score double")
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD,
+                        sample_rows: int = 8000) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns unchanged.
+
+    Each row is judged by itself in one pass, so null and repeated ids need no care.
+    """
+    scores, length = _scorer(docs, labels, sample_rows), "_recorded_length"
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, values in scores(batches, length):
+            yield batch.drop_columns([length]).filter(pa.array([v >= threshold for v in values], pa.bool_()))
+
+    return docs.withColumn(length, recorded_length(docs)).mapInArrow(keep, docs.schema)
+
+
+def _scorer(docs: DataFrame, labels: DataFrame, sample_rows: int) -> Callable:
+    """Fit the classifier and return a function for tasks: batches to (batch, scores of its rows)."""
+    model = docs.sparkSession.sparkContext.broadcast(fit_quality_classifier(docs, labels, sample_rows))
+
+    def scores(batches: Iterator[pa.RecordBatch], length: str = "n_chars") -> Iterator[tuple[pa.RecordBatch, list[float]]]:
+        features, machine = DocumentFeatures(), model.value
+        for batch in batches:
+            lengths = batch.column(length).to_pylist()
+            yield batch, [machine.score(*features(t.as_py(), n)) for t, n in zip(batch.column("text"), lengths)]
+
+    return scores

@@ -207,7 +207,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
     more toxic), predicted (1 from ``threshold`` on) and passages: every segment
     that alone reaches the threshold, with the positions of its first and last
     word, its score, its surprise and its words. Null texts count as empty; null
-    and repeated ids are kept; other columns are ignored.
+    and repeated ids are kept; other columns are ignored; an empty table gives an
+    empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(fit_toxicity(docs, labels, sample_rows))
     passage = pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("score", pa.float64()),
@@ -231,3 +232,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
         score, f"doc_id long, score double, passages array<struct<{_PASSAGE.replace(' ', ': ').replace(',:', ',')}>>")
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"), "passages")
+
+
+def keep_harmless_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD,
+                            sample_rows: int = 20_000) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns unchanged.
+
+    Each row is judged by itself in one pass, so null and repeated ids need no care.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(fit_toxicity(docs, labels, sample_rows))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        scanner = ToxicityScanner(model)
+        for batch in batches:
+            harmless = []
+            for text in batch.column("text"):
+                n, _, segments, _ = scanner(text.as_py())
+                harmless.append(model.chance(model.surprise(max((s for _, _, s in segments), default=0.0), n)) < threshold)
+            yield batch.filter(pa.array(harmless, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
