@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from revlens.llm import near_duplicates as nd
 from revlens.llm.nearest_neighbours import nearest_neighbours
+from revlens.llm.labelled import held_out
 from revlens.llm.quality_classifier import score_quality
 from revlens.llm.sharding import assign_shards, bounded_loads, ring_owners
 from revlens.llm.toxicity import maximal_segments, score_toxicity
@@ -176,3 +177,35 @@ def test_pipeline_keeps_columns_and_packs(spark, data_root):
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
     packed = corpus_pipeline.run(spark, folder)
     assert packed.select("doc_id").distinct().count() <= docs.count()
+
+
+def test_pipeline_judges_rows_without_an_id(spark, data_root):
+    """Held-out documents lose their ids; poor and toxic ones still go, and the others stay."""
+    folder = f"{data_root}/sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    marks = docs.join(labels, "doc_id", "left").select(
+        F.when(~held_out(), F.col("doc_id")).alias("doc_id"), "text", "n_chars",
+        F.col("quality").alias("score"), F.col("toxic").alias("label")).cache()
+
+    def shares(df, column):
+        """Rows without an id per value of a label."""
+        return {r[0]: r[1] for r in df.filter("doc_id is null").groupBy(column).count().collect()}
+
+    good, harmless = corpus_pipeline.keep_good(spark, marks, folder), corpus_pipeline.keep_harmless(spark, marks, folder)
+    assert good.columns == harmless.columns == marks.columns
+    before, after = shares(marks, "score"), shares(good, "score")
+    assert after[1] >= 0.97 * before[1] and after.get(0, 0) <= 0.1 * before[0]
+    before, after = shares(marks, "label"), shares(harmless, "label")
+    assert after[0] >= 0.98 * before[0] and after.get(1, 0) <= 0.2 * before[1]
+
+
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    near, other = text + " end", " ".join(f"v{i}" for i in range(60))
+    rows = [(None, text, 1), (None, near, 2), (7, text, 3), (7, text, 3), (7, other, 4), (8, "", 5), (8, None, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept int")
+    left = corpus_pipeline.keep_distinct(spark, docs, "")
+    assert left.columns == docs.columns
+    kept = sorted(r["kept"] for r in left.collect())
+    assert len(kept) == 4 and kept[0] in (1, 2, 3) and kept[1:] == [4, 5, 6]
+    assert corpus_pipeline.keep_distinct(spark, docs.limit(0), "").count() == 0
