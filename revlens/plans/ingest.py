@@ -81,6 +81,14 @@ def active_users_stream(spark: SparkSession, folder: str, root: str | None = Non
     return run(spark, src, base, f"{base}/_checkpoint", base_path)
 
 
+def user_sessions_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Sessions of every user from the activity stream, with late events brought in from the correction table."""
+    from revlens.streaming.sessions import user_sessions_stream as run
+    base = root or run_dir(spark, "user_sessions_stream")
+    src, base_path = landing_source(spark, folder, "user_activity")
+    return run(spark, src, base, f"{base}/_checkpoint", base_path)
+
+
 def score_query_log_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     from revlens.streaming.query_log import score_query_log_stream as run
     base = root or run_dir(spark, "score_query_log_stream")

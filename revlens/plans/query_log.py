@@ -82,3 +82,8 @@ def render_verified_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_load_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return H.warehouse_load_by_hour(_log(spark, folder))
+
+
+def query_cost_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """Time and data read per query pattern, to find the queries most worth rewriting."""
+    return Q.query_cost_by_pattern(_log(spark, folder))

@@ -1,5 +1,7 @@
 """Streams over several landing files equal the batch jobs, and resume after a stop."""
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -57,3 +59,30 @@ def test_late_days_refresh_only_their_months(spark, sf001):
     got = metric.read().select("day", "dau", "wau", "mau")
     want = D.active_users(activity)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_sessions_link_whatever_the_order_of_arrival(spark):
+    """Made-up events, delivered in three files: late ones extend and link sessions, across weeks too."""
+    from revlens.streaming.activity import ACTIVITY_SCHEMA
+    from revlens.streaming.sessions import user_sessions_stream
+    at = dt.datetime.fromisoformat
+    sunday, monday = "2024-03-03 23:", "2024-03-04 00:"
+    events = [  # id, user, workspace, action, happened, hours until it is received
+        [(1, "u", "A", "login", sunday + "40:00", 0), (2, "u", "B", "recipe_run", monday + "09:59.999999", 0),
+         (3, "u", "A", "recipe_run", monday + "40:00", 0), (9, None, "A", "login", monday + "40:00", 0)],
+        [(4, "v", "A", "login", monday + "00:00", 0), (5, "v", "A", "login", monday + "30:00", 0),
+         (3, "u", "A", "recipe_run", monday + "40:00", 0)],
+        [(6, "u", "C", "recipe_edit", monday + "20:00", 90), (7, "v", "A", "login", sunday + "30:00.000001", 0)]]
+    root = run_dir(spark, "session_test")
+    for number, part in enumerate(events):
+        rows = [(i, u, w, None, a, at(t), at(t).replace(tzinfo=dt.timezone.utc) + dt.timedelta(hours=h))
+                for i, u, w, a, t, h in part]
+        spark.createDataFrame(rows, ACTIVITY_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        got = user_sessions_stream(spark, f"{root}/landing", f"{root}/out", f"{root}/ck")
+        if number == 0:
+            assert sorted(r["events"] for r in got.collect()) == [1, 2]
+    assert spark.read.parquet(f"{root}/out/session_corrections").count() == 1
+    assert sorted(map(tuple, got.collect())) == [
+        ("u", at(sunday + "40:00"), at(monday + "40:00"), 4, 2, 3),
+        ("v", at(sunday + "30:00.000001"), at(monday + "00:00"), 2, 0, 1),
+        ("v", at(monday + "30:00"), at(monday + "30:00"), 1, 0, 1)]
