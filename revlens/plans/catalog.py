@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlens.operators import meaning as MM
 from revlens.operators import semantic as SM
 from revlens.sources.tables import Tables
 
@@ -28,3 +29,9 @@ def score_relevance(spark: SparkSession, folder: str) -> DataFrame:
 def match_columns(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return SM.match_columns(t.questions, SM.extract_columns(t.semantic_models), 10)
+
+
+def match_columns_by_meaning(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten columns nearest in meaning to each question, with or without a shared word."""
+    t = Tables(spark, folder)
+    return MM.match_columns_by_meaning(t.questions, SM.extract_columns(t.semantic_models))
