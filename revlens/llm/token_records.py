@@ -32,10 +32,22 @@ INDEX_SCHEMA = ("doc_id long, file_number int, file string, record_offset long,
 READ_SCHEMA = "doc_id long, file_number int, first_id long, n_tokens long, ids binary"
 
 
+def arrow_address(folder: str) -> str:
+    """``folder`` as Arrow addresses it; Spark names some stores by connectors that Arrow does not know."""
+    kind, _, rest = folder.partition(":")
+    if kind in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    if kind in ("wasb", "wasbs"):
+        return f"abfs{kind[4:]}:{rest.replace('.blob.', '.dfs.', 1)}"
+    if kind == "dbfs":  # mounted on every node
+        return f"/dbfs/{rest.lstrip('/')}"
+    return folder
+
+
 def _open(folder: str):
     """The file system and path of ``folder``, whichever store it names."""
     from pyarrow import fs
-    return fs.FileSystem.from_uri(folder)
+    return fs.FileSystem.from_uri(arrow_address(folder))
 
 
 def frame(payload: bytes) -> bytes:

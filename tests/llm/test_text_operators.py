@@ -15,7 +15,7 @@ from revlens.llm.licenses import LicenseMatcher, scan_licenses
 from revlens.llm.packing import pack_documents, plan_packing
 from revlens.llm.quality_rules import (apply_quality_rules, binomial_tail, controlled_cutoffs, repeated_window_words)
 from revlens.llm.storage import work_folder
-from revlens.llm.token_records import frame, read_token_records, token_record_digest, unframe, write_token_records
+from revlens.llm.token_records import arrow_address, frame, read_token_records, token_record_digest, unframe, write_token_records
 from revlens.llm.tokenizing import TextEncoder
 
 ODD_TEXTS = [None, "", " ", "a", "  two  spaces ", "line.\nNext line", "\x1c\x85 　x", "<|endoftext|> in text",
@@ -245,3 +245,10 @@ def test_digests_equal_the_library_for_texts_of_any_length(spark, bpe_file, libr
         assert r["n_tokens"] == len(ids) and r["ids_sha256"] == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         text = library.decode(ids, skip_special_tokens=False)
         assert r["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+
+
+@pytest.mark.parametrize("folder, address", [
+    ("s3a://bucket/run", "s3://bucket/run"), ("wasbs://c@a.blob.core.windows.net/run", "abfss://c@a.dfs.core.windows.net/run"),
+    ("dbfs:/run/1", "/dbfs/run/1"), ("hdfs://name/run", "hdfs://name/run"), ("/shared/run", "/shared/run")])
+def test_records_open_the_stores_that_spark_names(folder, address):
+    assert arrow_address(folder) == address
