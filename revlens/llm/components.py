@@ -14,8 +14,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass links all larger neighbours of an id to its smallest neighbour, then
     does the same for the smaller ones, until every component is a star around
     its smallest id. The number of passes grows with the logarithm of a
-    component's diameter. Neighbours are joined, never gathered, so an id with
-    very many of them is spread over tasks. Loops and repeated edges are ignored.
+    component's diameter. Neighbours are joined, never gathered into one row; the
+    join of an id with very many of them is one task's work unless Spark splits it
+    as skewed. Loops and repeated edges are ignored.
     """
     spark = edges.sparkSession
     low, high = F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")
