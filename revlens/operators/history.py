@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import epoch_micros, floor_div, month_start, quarter_start
@@ -131,38 +131,31 @@ def warehouse_load_by_hour(log: DataFrame) -> DataFrame:
                     .alias("hour"), "queries", "busy_seconds", "peak_queries"))
 
 
-#: Years that facts and periods are cut by; earlier and later dates count to the first and last.
-_YEARS = (2000, 2060)
-
-
 def with_account_state(facts: DataFrame, history: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Facts (fact, record_id, fact_date, account_id, amount) with ``columns`` of their account as of ``fact_date``.
 
     ``history`` has one row per account and period [valid_from, valid_to), whose open
     ends are null. A date before the first period takes that period and is marked
     ``is_backdated``. Facts without an account, or with one that has no history, keep
-    nulls. Each fact meets one period at most, so none is lost or repeated.
+    nulls. Each fact meets one state at most, so none is lost or repeated.
 
-    Periods are listed under every year they reach, and facts join them by account
-    and year: an account with very many facts or periods is dealt over its years,
-    and facts without an account over many keys.
+    States are looked up once per account and day with facts. So an account with very
+    many facts or periods adds no more to a task than two rows per calendar day.
     """
-    def year(date: Column) -> Column:
-        return F.when(date.isNotNull(), F.least(F.greatest(F.year(date), F.lit(_YEARS[0])), F.lit(_YEARS[1])))
-
-    begins = F.when(F.col("version") > 1, F.col("valid_from"))  # the first period also covers all time before it
-    years = F.sequence(F.coalesce(year(begins), F.lit(_YEARS[0])), F.coalesce(year(F.col("valid_to")), F.lit(_YEARS[1])))
-    periods = history.where(F.col("account_id").isNotNull()).select(
-        F.col("account_id").alias("_account"), begins.alias("_from"), F.col("valid_to").alias("_to"),
-        F.col("valid_from").alias("_known_from"), *columns, F.explode(years).alias("_year"))
-    spread = F.when(F.col("account_id").isNotNull(), year(F.col("fact_date"))).otherwise(
-        -F.pmod(F.xxhash64("record_id", "fact_date"), F.lit(10_000)).cast("int") - 1)
-    date = F.col("fact_date")
-    met = ((F.col("account_id") == F.col("_account")) & (F.col("_key") == F.col("_year"))
-           & (F.col("_from").isNull() | (F.col("_from") <= date)) & (F.col("_to").isNull() | (date < F.col("_to"))))
-    backdated = F.when(F.col("_account").isNotNull(), F.coalesce(date < F.col("_known_from"), F.lit(False)))
-    return facts.withColumn("_key", spread).join(periods, met, "left").select(
-        *facts.columns, *columns, backdated.alias("is_backdated"))
+    begins = history.where(F.col("account_id").isNotNull()).select(
+        "account_id", F.col("valid_from").alias("fact_date"), F.struct(*columns).alias("_begun"))
+    days = facts.where(F.col("account_id").isNotNull() & F.col("fact_date").isNotNull()).select("account_id", "fact_date")
+    by_day = Window.partitionBy("account_id").orderBy(F.col("fact_date").asc_nulls_first())
+    first = F.first("_begun", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # Rows of one day count together, so a period holds from its first day on.
+    states = (begins.unionByName(days.distinct(), allowMissingColumns=True)
+              .withColumns({"_last": F.last("_begun", ignorenulls=True).over(by_day), "_first": first})
+              .where(F.col("_begun").isNull() & F.col("_first").isNotNull())
+              .select("account_id", "fact_date", F.coalesce("_last", "_first").alias("_state"),
+                      F.col("_last").isNull().alias("is_backdated")))
+    # Spark takes these for few rows, as it can't foresee how many months a contract has: never broadcast them.
+    return facts.join(states.hint("merge"), ["account_id", "fact_date"], "left").select(
+        *facts.columns, *(F.col(f"_state.{c}").alias(c) for c in columns), "is_backdated")
 
 
 def stage_survival(stage_history: DataFrame, as_of: dt.date,

@@ -36,6 +36,16 @@ def test_facts_meet_the_period_of_their_day(spark):
     assert {(r.account_id, r.fact_date): (r.account_name, r.is_backdated) for r in got} == days
 
 
+def test_states_are_never_broadcast(spark):
+    """Their number follows the facts, so they can outgrow the memory of Spark's driver."""
+    history = spark.createDataFrame([("a", 1, "first", D(2020, 5, 1), None)],
+                                    "account_id string, version int, account_name string, valid_from date, valid_to date")
+    facts = spark.createDataFrame([("f", "1", D(2021, 1, 1), "a", Decimal(1))],
+                                  "fact string, record_id string, fact_date date, account_id string, amount decimal(28,6)")
+    plan = H.with_account_state(facts, history, ("account_name",))._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "SortMergeJoin" in plan
+
+
 def test_no_fact_is_lost_and_states_equal_a_plain_lookup(spark, odd):
     got = R.facts_with_account_state(spark, odd).collect()
     history = refresh_account_history(read_table(spark, odd, "accounts"), StoredTable(spark, f"{run_dir(spark, 'test_state')}/h"))
