@@ -135,18 +135,21 @@ class PartitionedTable:
         """The distinct partition values of ``df`` (bounded by the partition count, e.g. months)."""
         return [r[0] for r in df.select(self.partition_col).distinct().collect()]
 
-    def overwrite_partitions(self, df: DataFrame, keep_others: bool = True, replaced: list | None = None) -> None:
+    def overwrite_partitions(self, df: DataFrame, keep_others: bool = True, replaced: list | None = None,
+                             arranged: bool = False) -> None:
         """Replace the partitions present in ``df``; every other partition is left as it is,
         or leaves the table when ``keep_others`` is false. Partitions named in ``replaced``
         leave it too if ``df`` has no row for them.
 
         The rows are rebalanced by partition, so that a large partition is written
-        by several tasks and a small one by a single task.
+        by several tasks and a small one by a single task. ``arranged`` rows lie together
+        by partition already and are written without moving them again.
         """
         number, content = _read_pointer(self.spark, self.path)
         version, folder_col = f"v-{uuid.uuid4().hex}", "_partition"
         value = F.coalesce(self._partition().cast("string"), F.lit("null"))
-        (df.withColumn(folder_col, value).hint("rebalance", F.col(folder_col))
+        rows = df.withColumn(folder_col, value)
+        ((rows if arranged else rows.hint("rebalance", F.col(folder_col)))
          .write.mode("errorifexists").partitionBy(folder_col).parquet(f"{self.path}/{version}"))
         fs, written = _fs(self.spark, f"{self.path}/{version}")
         prefix = f"{folder_col}="

@@ -53,25 +53,30 @@ def week_sessions(events: DataFrame) -> DataFrame:
 
     Events in the same half-hour slot always share a session. They are counted per
     slot before anything is ordered, so a user with very many events costs no
-    task more than 336 rows a week.
+    task more than 336 rows a week. The sessions lie together by week.
     """
     slots = events.groupBy("week", "user_id", F.window("ts", GAP)).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count("*").alias("events"),
         F.count_if(F.col("action") == "recipe_run").alias("recipe_runs"),
         F.collect_set("workspace_id").alias("workspaces"))
-    return link_sessions(slots.drop("window"), ["week", "user_id"])
+    return link_sessions(slots.drop("window").repartitionByRange("week", "user_id"), ["week", "user_id"])
 
 
 def merge_events(new: DataFrame, events: PartitionedTable, sessions: PartitionedTable) -> None:
-    """Store the events of ``new`` that are not stored yet, and renew the sessions of their weeks."""
+    """Store the events of ``new`` that are not stored yet, and renew the sessions of their weeks.
+
+    Rows are dealt by ranges of weeks, which serves to find repeated events, to link
+    sessions and to write the weeks, so they move once and not once for each.
+    """
     tagged = new.withColumn("week", F.trunc("ts", "week"))
     weeks = events.partitions_of(tagged)
     if not weeks:
         return
     if events.exists():
         tagged = events.read(weeks).select(tagged.columns).unionByName(tagged)
-    events.overwrite_partitions(one_row_per_key(tagged, ["event_id", "week"]))
-    sessions.overwrite_partitions(week_sessions(events.read(weeks)))
+    dealt = tagged.repartitionByRange("week", "event_id")
+    events.overwrite_partitions(one_row_per_key(dealt, ["event_id", "week"]), arranged=True)
+    sessions.overwrite_partitions(week_sessions(events.read(weeks)), arranged=True)
 
 
 def user_sessions_stream(spark: SparkSession, source: str, root: str, checkpoint: str,

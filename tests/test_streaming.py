@@ -86,3 +86,33 @@ def test_sessions_link_whatever_the_order_of_arrival(spark):
         ("u", at(sunday + "40:00"), at(monday + "40:00"), 4, 2, 3),
         ("v", at(sunday + "30:00.000001"), at(monday + "00:00"), 2, 0, 1),
         ("v", at(monday + "30:00"), at(monday + "30:00"), 1, 0, 1)]
+
+
+def test_weeks_are_written_without_moving_their_rows_again(spark):
+    """Made-up events of two weeks; the plans are those of the rows that get written."""
+    from revlens.streaming.sessions import merge_events
+    written = []
+
+    class Table:
+        def __init__(self, rows=None):
+            self.rows = rows
+
+        def partitions_of(self, df):
+            return [r[0] for r in df.select("week").distinct().collect()]
+
+        def exists(self):
+            return False
+
+        def read(self, weeks):
+            return self.rows
+
+        def overwrite_partitions(self, df, arranged=False):
+            assert arranged
+            self.rows = df
+            written.append(df._jdf.queryExecution().executedPlan().toString())
+
+    at = dt.datetime.fromisoformat
+    new = spark.createDataFrame([(i, "u", "A", "login", at(f"2024-03-{1 + i:02} 10:00:00")) for i in range(9)],
+                                "event_id long, user_id string, workspace_id string, action string, ts timestamp_ntz")
+    merge_events(new, Table(), Table())
+    assert written[0].count("Exchange") == 1 and "rangepartitioning" in written[0]
