@@ -180,7 +180,8 @@ def refresh_fct_arr(source: DataFrame, accounts: DataFrame, target: PartitionedT
         return target.read() if target.exists() else rows
     bounds = stored.agg(F.max("updated_at").alias("mark"), F.max("arr_month").alias("last")).first()
     running = target.read([bounds["last"]]).select(F.col("contract_id").alias("_rid")).distinct()
-    selected = current.join(running, current.contract_id == running._rid, "left").where(
+    # Both sides lie by contract already, so a merge moves no more rows and sends no ids through the driver.
+    selected = current.join(running.hint("merge"), current.contract_id == running._rid, "left").where(
         (F.col("updated_at") > F.lit(bounds["mark"] - dt.timedelta(days=lookback_days)))
         | (F.add_months(month_start(F.col("end_date")), -1) > F.lit(bounds["last"]))
         | F.col("_rid").isNotNull()).drop("_rid")

@@ -3,7 +3,8 @@ contract-month recurring-revenue fact, the usage fact and the wide account table
 
 All joins are equi-joins on one id. No side is broadcast by hint: accounts grow
 with the data, so the choice between broadcast and sort-merge is left to AQE,
-which sees the real sizes at run time. Per-key reductions are aggregates
+which sees the real sizes at run time; only contracts always merge with their
+accounts. Per-key reductions are aggregates
 (``latest_by_key``, ``min(struct)``), which combine on the map side and so stay
 safe when one account or workspace holds a large share of the rows.
 """
@@ -230,10 +231,14 @@ FCT_ARR_COLUMNS = ["contract_id", "arr_month", "account_id", "account_name", "ac
 
 
 def with_account_context(contracts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Contracts with the name, type and industry of their account."""
+    """Contracts with the name, type and industry of their account.
+
+    Joined without a broadcast, which would send all accounts through the driver
+    on every refresh, however few contracts it selects.
+    """
     dim = dim_accounts(accounts).select(
         F.col("account_id").alias("d_account_id"), "account_name", "account_type", "industry")
-    return contracts.join(dim, contracts.account_id == dim.d_account_id, "left").drop("d_account_id")
+    return contracts.join(dim.hint("merge"), contracts.account_id == dim.d_account_id, "left").drop("d_account_id")
 
 
 def arr_rows(contracts: DataFrame, as_of: dt.date, spine_start: dt.date = SPINE_START,

@@ -73,6 +73,13 @@ def test_arr_refresh_replaces_a_shortened_contract(spark):
     assert got.count() == 12 and {r.arr_usd for r in got.collect()} == {Decimal(100)}
 
 
+def test_accounts_are_never_broadcast_to_contracts(spark, sf001):
+    """Every refresh would send all of them through Spark's driver again."""
+    contracts, accounts = read_table(spark, sf001, "contracts"), read_table(spark, sf001, "accounts")
+    plan = M.with_account_context(contracts, accounts)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "SortMergeJoin" in plan
+
+
 def test_stored_table_switches_versions_atomically(spark):
     t = StoredTable(spark, f"{run_dir(spark, 'test_versions')}/t")
     assert not t.exists()
