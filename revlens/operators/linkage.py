@@ -142,21 +142,25 @@ def _rates(levels: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.nda
     return total
 
 
-def match_chances(levels: np.ndarray, counts: np.ndarray, other_levels: np.ndarray, other_counts: np.ndarray,
-                  all_pairs: float, passes: int = 200) -> np.ndarray:
+def match_chances(levels: np.ndarray, counts: np.ndarray, other_levels: np.ndarray | None = None,
+                  other_counts: np.ndarray | None = None, all_pairs: float = 0, passes: int = 200) -> np.ndarray:
     """The chance that a pair of each pattern is one company.
 
     ``levels`` has a row per pattern and a column per field, -1 where a value is
     missing. How often fields agree by coincidence is known from ``other_levels``; how
     often they agree among equal companies is fitted to the patterns. The more pairs
-    there are in all, the more must agree to rule out a coincidence. The first guess takes
-    pairs for equal that agree in all but one of the fields they have.
+    there are in all, the more must agree to rule out a coincidence. Without ``other_levels``
+    the patterns are all pairs there are, and coincidences are fitted to them too. The first
+    guess takes pairs for equal that agree in all but one of the fields they have.
     """
     known = levels >= 0
     chance = np.where((levels > 0).sum(1) >= np.maximum(known.sum(1) - 1, 2), 0.9, 0.01)
-    coincidence = np.log(max(all_pairs, 1)) + _rates(other_levels, other_counts, levels)
+    if other_levels is not None:
+        coincidence = np.log(max(all_pairs, 1)) + _rates(other_levels, other_counts, levels)
     for _ in range(passes):
         equal = counts * chance
+        if other_levels is None:
+            coincidence = np.log(max((counts - equal).sum(), 1e-9)) + _rates(levels, counts - equal, levels)
         odds = np.log(max(equal.sum(), 1e-9)) + _rates(levels, equal, levels) - coincidence
         new = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
         if np.abs(new - chance).max() < 1e-6:
